@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 
 def order_line(orderkey: Column, totalprice: Column, part_names: Column) -> Column:
-    """``Order #<key> $<price to two places>: <name>, <name>, ...``"""
-    return F.format_string(
-        "Order #%d $%.2f: %s", orderkey, totalprice, F.array_join(part_names, ", ")
-    )
+    """``Order #<key> $<price to two places>: <name>, <name>, ...``; null when the key or price is."""
+    line = F.format_string("Order #%d $%.2f: %s", orderkey, totalprice, F.array_join(part_names, ", "))
+    return F.when(orderkey.isNotNull() & totalprice.isNotNull(), line)
 
 
 def json_object(key: Column, value: Column) -> Column:
