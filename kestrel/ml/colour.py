@@ -107,10 +107,12 @@ def prediction_grid(spark, model: PipelineModel, lum: float = 70.0, resolution:
     clipped to 0-255 and rounded.  ``word`` is the model's prediction and
     ``display_rgb`` a fixed display colour for it.
     """
-    step = F.lit(200.0) / F.lit(float(resolution - 1))
+    last = F.lit(float(resolution - 1))
+    a_index = (F.col("id") % resolution).cast("double")
+    b_index = F.floor(F.col("id") / resolution).cast("double")
     grid = spark.range(resolution * resolution).select(
-        (F.lit(-100.0) + (F.col("id") % resolution).cast("double") * step).alias("labA"),
-        (F.lit(-100.0) + F.floor(F.col("id") / resolution).cast("double") * step).alias("labB"),
+        (F.lit(-100.0) + F.lit(200.0) * a_index / last).alias("labA"),
+        (F.lit(-100.0) + F.lit(200.0) * b_index / last).alias("labB"),
     )
     rgb = lab_to_rgb_bytes(F.lit(float(lum)), F.col("labA"), F.col("labB"))
     grid = grid.select("labA", "labB", *[c.alias(n) for n, c in rgb.items()])
