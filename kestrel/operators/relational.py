@@ -88,7 +88,7 @@ def upsert(
     """
     cols = updates.columns
     order_col = F.col(order) if isinstance(order, str) else order
-    ranked = F.struct(*([order_col] if order_col is not None else []), *[F.col(c) for c in cols])
+    ranked = F.struct(*([order_col.alias("__order")] if order_col is not None else []), *[F.col(c) for c in cols])
     latest = (
         updates.groupBy(*keys)
         .agg(F.max(ranked).alias("__latest"))
