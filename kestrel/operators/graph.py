@@ -59,16 +59,22 @@ def hop_distances(
     """(node, predecessor, distance) for nodes within ``max_hops`` of ``source``.
 
     Every predecessor at the minimum distance is kept; the source has
-    distance 0 and a null predecessor.  Each round joins only the new
-    frontier with the edges (already hash-partitioned by ``src`` and
-    checkpointed, so they are not shuffled again), removes nodes already
-    reached with an anti join, and checkpoints the result to cut lineage.
-    The search stops after the round that reaches ``target``, or when the
-    frontier is empty.  ``on_round(i, known)`` is called after round ``i``
-    (counted from 0) with every row known so far.
+    distance 0 and a null predecessor.  The edges are hash-partitioned by
+    ``src`` once and cached (the cache keeps the partitioning, and a lost
+    block is rebuilt from the short parse lineage), so each round shuffles
+    only the frontier.  Each round's candidates are checkpointed before the
+    anti join that removes nodes already reached: the checkpoint is a barrier
+    that stops the optimizer from pushing that anti join into the edge
+    table, which would re-shuffle every edge in every round.  The rows found
+    in a round are checkpointed too, so the result is a union of
+    checkpointed pieces with no lineage back to the edges.  The search stops
+    after the round that reaches ``target``, or when nothing new is found.
+    ``on_round(i, known)`` is called after round ``i`` (counted from 0)
+    with every row known so far.
     """
     spark = edges.sparkSession
-    by_src = checkpointed(edges.select("src", "dst").repartition("src"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_src = edges.select("src", "dst").repartition(partitions, "src").cache()
     known = checkpointed(
         spark.createDataFrame([(source, None, 0)], "node string, predecessor string, distance int")
     )
@@ -77,20 +83,24 @@ def hop_distances(
     for hop in range(1, max_hops + 1):
         if reached_target:
             break
-        step = frontier.join(by_src, frontier["node"] == by_src["src"]).select(
-            F.col("dst").alias("node"), F.col("src").alias("predecessor"), F.lit(hop).alias("distance")
+        candidates = checkpointed(
+            frontier.join(by_src, frontier["node"] == by_src["src"]).select(
+                F.col("dst").alias("node"), F.col("src").alias("predecessor"), F.lit(hop).alias("distance")
+            )
         )
-        new = checkpointed(step.join(known.select("node"), "node", "left_anti"))
-        if new.isEmpty():
+        new = checkpointed(candidates.join(known.select("node"), "node", "left_anti"))
+        hit = F.lit(False) if target is None else F.col("node") == F.lit(target)
+        found, hits = new.agg(F.count(F.lit(1)), F.coalesce(F.max(hit), F.lit(False))).first()
+        if found == 0:
             if on_round:
                 on_round(hop - 1, known)
             break
-        known = checkpointed(known.unionByName(new))
+        known = known.unionByName(new)
         frontier = new.select("node").distinct()
         if on_round:
             on_round(hop - 1, known)
-        if target is not None and not new.where(F.col("node") == target).isEmpty():
-            reached_target = True
+        reached_target = bool(hits)
+    by_src.unpersist()
     return known
 
 

@@ -135,15 +135,45 @@ def steps_to_threshold(
     Distinct rows only; a null value counts as zero.  Rows sharing an order
     value are taken by ascending value.  ``steps`` is null if the sum never
     reaches the threshold.
+
+    The running sum is computed in calendar-month blocks so that no task
+    holds a whole key: (1) a window per (key, month) gives each row its
+    position and running sum inside its month; (2) a per-key scan over the
+    month totals (one row per month) gives the sum and row count before each
+    month; (3) the first month whose highest in-month prefix lifts the sum
+    to the threshold holds the crossing, and only its rows are searched.
+    Tracking the highest prefix keeps this right for negative values.
     """
     v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
-    rows = df.dropDuplicates().select(key, order, v.alias("v"))
-    spec = Window.partitionBy(key).orderBy(order, "v")
-    running = rows.select(
+    month = (F.year(order) * 12 + F.month(order)).alias("block")
+    rows = df.dropDuplicates().select(key, order, month, v.alias("v"))
+    in_block = Window.partitionBy(key, "block").orderBy(order, "v")
+    rows = rows.select(
+        key,
+        "block",
+        F.row_number().over(in_block).alias("position"),
+        F.sum("v").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running"),
+    )
+    blocks = rows.groupBy(key, "block").agg(
+        F.max("position").alias("rows"),
+        F.max("running").alias("peak"),
+        F.max_by("running", "position").alias("total"),
+    )
+    earlier = Window.partitionBy(key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
         key,
-        F.row_number().over(spec).alias("position"),
-        F.sum("v").over(spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("total"),
+        "block",
+        F.coalesce(F.sum("total").over(earlier), F.lit(0.0)).alias("sum_before"),
+        F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"),
+        "peak",
     )
-    return running.groupBy(key).agg(
-        F.min(F.when(F.col("total") >= F.lit(threshold), F.col("position"))).cast("bigint").alias("steps")
+    crossing = (
+        blocks.where(F.col("sum_before") + F.col("peak") >= F.lit(threshold))
+        .groupBy(key)
+        .agg(F.min(F.struct("block", "sum_before", "rows_before")).alias("c"))
+        .select(key, "c.block", "c.sum_before", "c.rows_before")
     )
+    hits = rows.join(crossing, [key, "block"]).where(F.col("sum_before") + F.col("running") >= F.lit(threshold))
+    steps = hits.groupBy(key).agg((F.min("position") + F.min("rows_before")).cast("bigint").alias("steps"))
+    keys = rows.select(key).distinct()
+    return keys.join(steps, key, "left")

@@ -99,11 +99,14 @@ def _brute_steps(values, threshold):
     return None
 
 
-@settings(max_examples=15, deadline=None)
-@given(st.lists(st.one_of(st.none(), st.integers(-20, 60)), min_size=1, max_size=30), st.integers(1, 300))
-def test_steps_to_threshold_matches_a_running_sum(spark, values, threshold):
-    start = dt.date(2030, 1, 1)
-    data = [("S", start + dt.timedelta(days=i), 0.0, 0.0, 0.0, None if v is None else float(v)) for i, v in enumerate(values)]
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-60, 60)), min_size=1, max_size=40), st.integers(1, 300),
+       st.integers(1, 20))
+def test_steps_to_threshold_matches_a_running_sum(spark, values, threshold, gap):
+    # Rows spread over several months, so the crossing can fall in any month block.
+    start = dt.date(2030, 12, 1)
+    data = [("S", start + dt.timedelta(days=i * gap), 0.0, 0.0, 0.0, None if v is None else float(v))
+            for i, v in enumerate(values)]
     got = rows(ops.steps_to_threshold(_tmax(spark, data), threshold=float(threshold)))
     expected = _brute_steps([0.0 if v is None else float(v) for v in values], threshold)
     assert got == [("S", expected)]
