@@ -62,12 +62,13 @@ def hop_distances(
     distance 0 and a null predecessor.  The edges are hash-partitioned by
     ``src`` once and cached (the cache keeps the partitioning, and a lost
     block is rebuilt from the short parse lineage), so each round shuffles
-    only the frontier.  Each round's candidates are checkpointed before the
-    anti join that removes nodes already reached: the checkpoint is a barrier
+    only the frontier.  Each round's candidates are cached before the anti
+    join that removes nodes already reached: the cached relation is a barrier
     that stops the optimizer from pushing that anti join into the edge
     table, which would re-shuffle every edge in every round.  The rows found
-    in a round are checkpointed too, so the result is a union of
-    checkpointed pieces with no lineage back to the edges.  The search stops
+    in a round are checkpointed, so the result is a union of checkpointed
+    pieces with no lineage back to the edges, and a round's lineage never
+    reaches further back than the previous checkpoint.  The search stops
     after the round that reaches ``target``, or when nothing new is found.
     ``on_round(i, known)`` is called after round ``i`` (counted from 0)
     with every row known so far.
@@ -83,12 +84,13 @@ def hop_distances(
     for hop in range(1, max_hops + 1):
         if reached_target:
             break
-        candidates = checkpointed(
-            frontier.join(by_src, frontier["node"] == by_src["src"]).select(
-                F.col("dst").alias("node"), F.col("src").alias("predecessor"), F.lit(hop).alias("distance")
-            )
+        candidates = (
+            frontier.join(by_src, frontier["node"] == by_src["src"])
+            .select(F.col("dst").alias("node"), F.col("src").alias("predecessor"), F.lit(hop).alias("distance"))
+            .cache()
         )
         new = checkpointed(candidates.join(known.select("node"), "node", "left_anti"))
+        candidates.unpersist()
         hit = F.lit(False) if target is None else F.col("node") == F.lit(target)
         found, hits = new.agg(F.count(F.lit(1)), F.coalesce(F.max(hit), F.lit(False))).first()
         if found == 0:

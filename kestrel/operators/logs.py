@@ -88,12 +88,15 @@ def with_request_ids(logs: DataFrame) -> DataFrame:
     return logs.select(F.expr("uuid()").alias("id"), "host", "datetime", "path", "bytes")
 
 
-def keyed_layout(logs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Lay rows out by (host, id) for a table keyed on them.
-
-    Range partitioning on (host, id) splits a hot host over several files
-    (hash partitioning by host would put it all in one task), and the sort
-    inside each file lets readers skip row groups by host.
+def keyed_layout(logs: DataFrame) -> DataFrame:
+    """Lay rows out for a table keyed by (host, id): each file sorted by host and id.
+
+    There is deliberately no shuffle.  The ids are random, so a shuffle on
+    them would be indeterminate: a map task re-run after a lost executor
+    would draw new ids and route rows differently from its first attempt.
+    Sorting inside each write task keeps every attempt self-contained, a hot
+    host never lands in a single task, and the per-file order still lets
+    readers skip row groups by host.  Rebalance uneven input (such as one
+    large gzip file) when reading it.
     """
-    n = partitions or logs.sparkSession.sparkContext.defaultParallelism
-    return logs.repartitionByRange(n, "host", "id").sortWithinPartitions("host", "id")
+    return logs.sortWithinPartitions("host", "id")

@@ -33,11 +33,11 @@ def _restrict(df: DataFrame, col: str, keys: Keys) -> DataFrame:
 def part_names_by_order(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """(orderkey, part_names): the sorted distinct part names of each order's line items.
 
-    Line items are first reduced to distinct (order, part) pairs, so the join
-    with ``part`` sees each pair once; ``collect_set`` is combined map-side
-    and its size is bounded by the number of distinct names.
+    ``collect_set`` is combined map-side, so repeated parts of an order are
+    dropped before the shuffle and a set never grows past the number of
+    distinct names.
     """
-    pairs = lineitem.select(F.col("l_orderkey").alias("orderkey"), F.col("l_partkey").alias("partkey")).distinct()
+    pairs = lineitem.select(F.col("l_orderkey").alias("orderkey"), F.col("l_partkey").alias("partkey"))
     names = part.select(F.col("p_partkey").alias("partkey"), F.col("p_name").alias("name"))
     return (
         pairs.join(names, "partkey")
