@@ -35,8 +35,8 @@ from kestrel.sources.files import (
 )
 from kestrel.sources.schemas import COLOUR_SCHEMA, COMMENT_SCHEMA, DAILY_TMAX_SCHEMA, OBSERVATION_SCHEMA
 from kestrel.sources.tables import read_table, write_table
-from kestrel.streaming.runner import run_changelog
-from kestrel.streaming.sources import stream_messages
+from kestrel.streaming.runner import run_append, run_changelog
+from kestrel.streaming.sources import stream_lines, stream_messages, stream_pagecounts
 
 JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], DataFrame | None]] = {}
 PARSERS: dict[str, Callable[[argparse.ArgumentParser], None]] = {}
@@ -213,6 +213,42 @@ def _stream_regression(spark, ns):
     run_changelog(sums, ns.output, ns.checkpoint, "update", {"processingTime": ns.interval}, ns.timeout)
 
 
+STREAM_ARGS = (
+    (("output",), {"help": "output folder"}),
+    (("checkpoint",), {"help": "checkpoint folder"}),
+    (("--timeout",), {"type": float, "default": None, "help": "seconds to run; default: all available input"}),
+    (("--interval",), {"default": "10 seconds", "help": "micro-batch interval when a timeout is given"}),
+    (("--max-files",), {"type": int, "default": None, "help": "files per micro-batch"}),
+)
+
+
+def _trigger(ns) -> dict:
+    return {"processingTime": ns.interval} if ns.timeout else {"availableNow": True}
+
+
+@job("host_traffic_stream", IN, *STREAM_ARGS)
+def _host_traffic_stream(spark, ns):
+    lines = stream_lines(spark, ns.input, ns.max_files)
+    running = logs.host_traffic(logs.parse_access_log(lines))
+    run_changelog(running, ns.output, ns.checkpoint, "update", _trigger(ns), ns.timeout)
+
+
+@job("hourly_views_stream", IN, *STREAM_ARGS)
+def _hourly_views_stream(spark, ns):
+    kept = pageviews.content_pages(stream_pagecounts(spark, ns.input, ns.max_files), "exact")
+    running = kept.groupBy("hour").agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("rows"))
+    run_changelog(running, ns.output, ns.checkpoint, "update", _trigger(ns), ns.timeout)
+
+
+@job("call_record_stream", (("topic",), {}), *STREAM_ARGS, (("--format",), {"default": "kafka"}), OPT)
+def _call_record_stream(spark, ns):
+    source = stream_messages(spark, ns.format, {"subscribe": ns.topic, **_options(ns)})
+    run_append(messages.call_records(source), f"{ns.output}/records", f"{ns.checkpoint}/records",
+               _trigger(ns), ns.timeout)
+    run_append(messages.invalid_call_lines(source), f"{ns.output}/quarantine", f"{ns.checkpoint}/quarantine",
+               _trigger(ns), ns.timeout)
+
+
 @job("colour_model_comparison", IN, (("--seed",), {"type": int, "default": 42}))
 def _colour_model_comparison(spark, ns):
     samples = read_csv(spark, ns.input, COLOUR_SCHEMA)

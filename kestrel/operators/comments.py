@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from kestrel.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, checkpointed
 
 
 def group_average(df: DataFrame, key: str = "subreddit", value: str = "score",

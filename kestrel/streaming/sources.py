@@ -51,3 +51,29 @@ def stream_files(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
+
+
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files (plain or gzip) arriving in a folder, one row ``value`` per line."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path)
+
+
+def stream_pagecounts(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Page-count files arriving in a folder, with each row's ``file_name``."""
+    from pyspark.sql import functions as F
+
+    from kestrel.sources.schemas import PAGECOUNT_SCHEMA
+
+    reader = (
+        spark.readStream.schema(PAGECOUNT_SCHEMA)
+        .option("sep", " ")
+        .option("quote", "")
+        .option("escape", "")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    df = reader.csv(path)
+    return df.select(F.col("_metadata.file_name").alias("file_name"), *PAGECOUNT_SCHEMA.fieldNames())

@@ -111,3 +111,27 @@ def test_forecast_jobs_train_test_tomorrow(spark, tmp_path):
     assert tested.first()["n"] == 2 * 59
     tomorrow = main(["tmax_tomorrow", model, str(src)], spark)
     assert sorted(r["date"] for r in tomorrow.collect()) == [start + dt.timedelta(days=60)] * 2
+
+
+def test_stream_jobs_over_arriving_files(spark, tmp_path):
+    logs_in = tmp_path / "logs"
+    logs_in.mkdir()
+    # Made-up log lines for the test, arriving as two files.
+    (logs_in / "a.log").write_text('h - - [01/Aug/1995:00:00:01 -0400] "GET /x HTTP/1.0" 200 10\n')
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    main(["host_traffic_stream", str(logs_in), out, cp], spark)
+    (logs_in / "b.log").write_text('h - - [01/Aug/1995:00:00:02 -0400] "GET /y HTTP/1.0" 200 5\nbad\n')
+    main(["host_traffic_stream", str(logs_in), out, cp], spark)
+    from kestrel.streaming.runner import latest_rows
+
+    schema = "host string, requests bigint, bytes bigint"
+    from pyspark.sql.types import _parse_datatype_string
+
+    got = [tuple(r) for r in latest_rows(spark, out, ["host"], _parse_datatype_string(schema)).collect()]
+    assert got == [("h", 2, 15)]
+    pages = tmp_path / "pages"
+    pages.mkdir()
+    (pages / "pagecounts-20160801-120000").write_text("20160801-12 en A 5 1\n20160801-12 fr B 9 1\n")
+    pout, pcp = str(tmp_path / "pout"), str(tmp_path / "pcp")
+    main(["hourly_views_stream", str(pages), pout, pcp], spark)
+    assert [tuple(r) for r in spark.read.parquet(pout).select("hour", "views", "rows").collect()] == [("20160801-12", 5, 1)]
