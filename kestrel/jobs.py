@@ -148,9 +148,7 @@ def _log_correlation(spark, ns):
 @job("load_logs", IN, (("target",), {"nargs": "?", "default": None}), FMT, OPT,
      (("--truncate",), {"action": "store_true"}), (("--partitions",), {"type": int, "default": None}))
 def _load_logs(spark, ns):
-    rows = logs.with_request_ids(logs.parse_access_log(read_lines(spark, ns.input, ns.partitions)))
-    mode = "overwrite" if ns.truncate else "append"
-    write_table(logs.keyed_layout(rows), ns.target, ns.format, _options(ns), mode=mode)
+    logs.store_logs(read_lines(spark, ns.input, ns.partitions), ns.target, ns.format, _options(ns), ns.truncate)
 
 
 @job("stored_log_correlation", (("table",), {"nargs": "?", "default": None}), FMT, OPT)

@@ -50,6 +50,11 @@ def label_index(df: DataFrame, label: str = "word") -> DataFrame:
     return counts.select(label, "rows", (F.row_number().over(order) - 1).cast("double").alias("label"))
 
 
+def assemble_features(df: DataFrame, cols: list[str], output: str = "features") -> DataFrame:
+    """Packs numeric columns into one feature vector column."""
+    return VectorAssembler(inputCols=list(cols), outputCol=output).transform(df)
+
+
 def feature_stages(space: str) -> tuple[list, list[str]]:
     """Pipeline stages that add a feature space's columns, and their names."""
     if space == "rgb":

@@ -100,3 +100,22 @@ def keyed_layout(logs: DataFrame) -> DataFrame:
     large gzip file) when reading it.
     """
     return logs.sortWithinPartitions("host", "id")
+
+
+def store_logs(
+    lines: DataFrame,
+    target: str | None,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    truncate: bool = False,
+    text: str = "value",
+) -> None:
+    """Parse log lines, give each request a unique id and write them to a table keyed by (host, id).
+
+    Rows are appended by default; ``truncate`` replaces the contents of the
+    named target only.
+    """
+    from kestrel.sources.tables import write_table
+
+    rows = with_request_ids(parse_access_log(lines, text))
+    write_table(keyed_layout(rows), target, fmt, options, mode="overwrite" if truncate else "append")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.operators.relational import keep_group_max
 
@@ -129,6 +130,7 @@ def steps_to_threshold(
     order: str = "date",
     value: str = "tmax",
     threshold: float = 1000.0,
+    block_width: int = 4096,
 ) -> DataFrame:
     """(key, steps): rows in order until the running sum first reaches ``threshold``.
 
@@ -142,11 +144,17 @@ def steps_to_threshold(
     month totals (one row per month) gives the sum and row count before each
     month; (3) the first month whose highest in-month prefix lifts the sum
     to the threshold holds the crossing, and only its rows are searched.
-    Tracking the highest prefix keeps this right for negative values.
+    Tracking the highest prefix keeps this right for negative values.  A
+    numeric ``order`` is cut into blocks of ``block_width`` consecutive values
+    instead of months.
     """
     v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
-    month = (F.year(order) * 12 + F.month(order)).alias("block")
-    rows = df.dropDuplicates().select(key, order, month, v.alias("v"))
+    order_type = df.schema[order].dataType
+    if isinstance(order_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        block = F.year(order) * 12 + F.month(order)
+    else:
+        block = F.floor(F.col(order) / F.lit(block_width))
+    rows = df.dropDuplicates().select(key, order, block.alias("block"), v.alias("v"))
     in_block = Window.partitionBy(key, "block").orderBy(order, "v")
     rows = rows.select(
         key,

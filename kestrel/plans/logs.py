@@ -8,7 +8,7 @@ from kestrel.functions.logs import LOG_LINE
 from kestrel.operators import logs as ops
 from kestrel.session import scratch_path
 from kestrel.sources.files import write_lines
-from kestrel.sources.tables import load_table, read_table, write_table
+from kestrel.sources.tables import load_table, read_table
 from pyspark.sql import functions as F
 
 _MATCH = f"regexp_matches(value, '{LOG_LINE}')"
@@ -118,10 +118,9 @@ def load_logs_job(
     ``truncate`` is set; only the named target is touched).  The returned
     frame is the stored table when a target is given, else the rows to store.
     """
-    rows = ops.with_request_ids(_requests(spark, tables_dir))
     if target is None and not options:
-        return rows
-    write_table(ops.keyed_layout(rows), target, fmt, options, mode="overwrite" if truncate else "append")
+        return ops.with_request_ids(_requests(spark, tables_dir))
+    ops.store_logs(_lines(spark, tables_dir), target, fmt, options, truncate)
     return read_table(spark, target, fmt, options)
 
 

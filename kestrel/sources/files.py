@@ -33,12 +33,13 @@ def read_csv(
     return spark.read.schema(schema).option("header", str(header).lower()).csv(path)
 
 
-def read_pagecounts(spark: SparkSession, path: str) -> DataFrame:
+def read_pagecounts(spark: SparkSession, path: str, hour_from: str = "field") -> DataFrame:
     """Hourly page-count files: ``hour lang title views size`` per line.
 
-    Adds ``file_name`` from the file's own name (``pagecounts-yyyyMMdd-HHmmss``)
-    so a job can take the hour from the name instead of the first field.
-    Quotes in titles are literal characters, not CSV quoting.
+    Adds ``file_name`` from the file's own name (``pagecounts-yyyyMMdd-HHmmss``).
+    ``hour_from="file"`` replaces ``hour`` by the eleven characters after
+    ``pagecounts-`` in that name (null for other names) instead of the first
+    field.  Quotes in titles are literal characters, not CSV quoting.
     """
     df = (
         spark.read.schema(PAGECOUNT_SCHEMA)
@@ -48,7 +49,13 @@ def read_pagecounts(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *PAGECOUNT_SCHEMA.fieldNames())
+    df = df.select(F.col("_metadata.file_name").alias("file_name"), *PAGECOUNT_SCHEMA.fieldNames())
+    if hour_from == "file":
+        name = F.col("file_name")
+        return df.withColumn("hour", F.when(name.startswith("pagecounts-"), F.substring(name, 12, 11)))
+    if hour_from != "field":
+        raise ValueError(f"unknown hour_from {hour_from!r}")
+    return df
 
 
 def write_lines(df: DataFrame, path: str, line: Column, mode: str = "overwrite",

@@ -76,3 +76,10 @@ def test_raw_pagecount_files_keep_quotes_and_file_name(spark, tmp_path):
     got = sorted(rows(df))
     assert got[0] == ("pagecounts-20160801-120000", "20160801-12", "en", 'A"b', 5, 100)
     assert len(got) == 3
+
+
+def test_raw_pagecount_hour_from_file_name(spark, tmp_path):
+    folder = tmp_path / "pc"
+    folder.mkdir()
+    (folder / "pagecounts-20160801-130000").write_text("20160801-12 en A 5 100\n")
+    assert [r.hour for r in read_pagecounts(spark, str(folder), hour_from="file").collect()] == ["20160801-13"]

@@ -131,3 +131,10 @@ def test_csv_readers_and_gzip_json_writer(spark, tmp_path):
     tsrc = tmp_path / "tmax.csv"
     tsrc.write_text("S,2030-01-01,1.5,2.5,3.5,4.5\n")
     assert rows(read_csv(spark, str(tsrc), DAILY_TMAX_SCHEMA)) == [("S", dt.date(2030, 1, 1), 1.5, 2.5, 3.5, 4.5)]
+
+
+def test_steps_to_threshold_with_a_numeric_order(spark):
+    df = spark.createDataFrame([("k", i, float(v)) for i, v in enumerate([400, 400, -900, 500, 600, 300] * 3)],
+                               "key string, pos bigint, amount double")
+    got = rows(ops.steps_to_threshold(df, "key", "pos", "amount", threshold=1000.0, block_width=2))
+    assert got == [("k", _brute_steps([400, 400, -900, 500, 600, 300] * 3, 1000.0))]
