@@ -111,3 +111,19 @@ def daily_activity(df: DataFrame) -> DataFrame:
         F.countDistinct(named).alias("authors"),
         F.coalesce(F.sum("score"), F.lit(0)).cast("bigint").alias("total_score"),
     )
+
+
+def thread_activity(df: DataFrame) -> DataFrame:
+    """(link_id, comments, authors, top_level) per thread, over distinct comments.
+
+    ``authors`` counts named authors (not null, not ``[deleted]``);
+    ``top_level`` counts comments replying to the post itself rather than to
+    another comment.
+    """
+    unique = distinct_comments(df, ["link_id", "parent_id", "author"])
+    named = F.when(F.col("author") != F.lit("[deleted]"), F.col("author"))
+    return unique.groupBy("link_id").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.countDistinct(named).alias("authors"),
+        F.sum(F.when(F.col("parent_id") == F.col("link_id"), 1).otherwise(0)).cast("bigint").alias("top_level"),
+    )

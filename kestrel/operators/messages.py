@@ -123,3 +123,16 @@ def call_seconds() -> list[Column]:
     """Per-customer aggregates: calls and total (end - start) seconds."""
     secs = F.timestamp_diff("SECOND", F.col("start"), F.col("end"))
     return [F.count(F.lit(1)).alias("calls"), F.sum(secs).cast("bigint").alias("seconds")]
+
+
+def tower_pair_calls(records: DataFrame, towers: DataFrame) -> DataFrame:
+    """(origin_tower, destination_tower, calls, seconds): calls between cell towers.
+
+    Both ends are looked up in the (small, size-checked by the caller) tower
+    table; an end that matches no tower stays null.
+    """
+    lookup = towers.select("CellTower_Id", "nodeId")
+    origin = lookup.select(F.col("nodeId").alias("origin"), F.col("CellTower_Id").alias("origin_tower"))
+    dest = lookup.select(F.col("nodeId").alias("destination"), F.col("CellTower_Id").alias("destination_tower"))
+    joined = records.join(origin, "origin", "left").join(dest, "destination", "left")
+    return joined.groupBy("origin_tower", "destination_tower").agg(*call_seconds())

@@ -82,3 +82,16 @@ def lookup_orders(denormalized: DataFrame, keys: Keys = None) -> DataFrame:
     return _restrict(denormalized, "o_orderkey", keys).select(
         F.col("o_orderkey").alias("orderkey"), F.col("o_totalprice").alias("totalprice"), "part_names"
     )
+
+
+def part_name_order_counts(denormalized: DataFrame) -> DataFrame:
+    """(part_name, orders): how many orders list each part name, from the denormalized table alone.
+
+    Names in an order's array are distinct, so exploding and counting gives
+    the number of orders per name; the count is combined map-side.
+    """
+    return (
+        denormalized.select(F.explode("part_names").alias("part_name"))
+        .groupBy("part_name")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )

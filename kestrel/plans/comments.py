@@ -59,6 +59,15 @@ FROM u GROUP BY 1
 """
 
 
+THREAD_ACTIVITY_SQL = """
+WITH u AS (SELECT DISTINCT ON (id) id, link_id, parent_id, author FROM comments)
+SELECT link_id, count(*)::BIGINT AS comments,
+       count(DISTINCT CASE WHEN author <> '[deleted]' THEN author END)::BIGINT AS authors,
+       sum(CASE WHEN parent_id = link_id THEN 1 ELSE 0 END)::BIGINT AS top_level
+FROM u GROUP BY link_id
+"""
+
+
 def _comments(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     return load_table(spark, tables_dir, "comments", columns)
 
@@ -111,3 +120,8 @@ def top_comments_per_subreddit(spark: SparkSession, tables_dir: str) -> DataFram
 def daily_comment_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of creation: distinct comments, named authors and total score."""
     return ops.daily_activity(_comments(spark, tables_dir, ["id", "author", "score", "created_utc"]))
+
+
+def thread_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per thread: distinct comments, named authors and replies to the post itself."""
+    return ops.thread_activity(_comments(spark, tables_dir, ["id", "link_id", "parent_id", "author"]))

@@ -92,6 +92,16 @@ SELECT date_trunc('hour', "start") AS window_start, count(*)::BIGINT AS calls FR
 """
 
 
+TOWER_PAIR_CALLS_SQL = _RECORDS + """
+SELECT o.CellTower_Id AS origin_tower, d.CellTower_Id AS destination_tower, count(*)::BIGINT AS calls,
+       sum(epoch(v."end") - epoch(v."start"))::BIGINT AS seconds
+FROM valid v
+LEFT JOIN cell_towers o ON v.origin = o.nodeId
+LEFT JOIN cell_towers d ON v.destination = d.nodeId
+GROUP BY 1, 2
+"""
+
+
 def _xy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "xy_messages", ["partition", "offset", "value"])
 
@@ -126,3 +136,10 @@ def call_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_callers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct callers per calendar day of call start."""
     return ops.approx_callers_per_day(call_records(spark, tables_dir))
+
+
+def tower_pair_calls(spark: SparkSession, tables_dir: str,
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Calls and call seconds between origin and destination cell towers (unknown ends under null)."""
+    towers, _ = broadcast_if_small(load_table(spark, tables_dir, "cell_towers"), max_broadcast_rows)
+    return ops.tower_pair_calls(call_records(spark, tables_dir), towers)

@@ -31,6 +31,13 @@ SELECT o.*, names.part_names FROM orders o JOIN names ON o.o_orderkey = names.or
 """
 
 
+PART_NAME_ORDER_COUNTS_SQL = _NAMES + """
+SELECT part_name, count(*)::BIGINT AS orders
+FROM (SELECT unnest(names.part_names) AS part_name FROM orders o JOIN names ON o.o_orderkey = names.orderkey)
+GROUP BY part_name
+"""
+
+
 def _tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
     orders = load_table(spark, tables_dir, "orders")
     lineitem = load_table(spark, tables_dir, "lineitem", ["l_orderkey", "l_partkey"])
@@ -73,3 +80,15 @@ def denormalized_orders_report_job(spark: SparkSession, tables_dir: str, keys: o
     if output:
         write_lines(result, output, F.col("line"))
     return result
+
+
+def part_name_order_counts(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Number of orders listing each part name, read from the denormalized orders table.
+
+    Without ``table`` the denormalized table is first written to a fresh
+    folder in the shared checkpoint folder.
+    """
+    if table is None:
+        table = scratch_path(spark, "denormalized-orders")
+        denormalize_orders_job(spark, tables_dir, table)
+    return ops.part_name_order_counts(read_table(spark, table))

@@ -20,6 +20,9 @@ CASES = [
     (comments.author_score_summary, comments.AUTHOR_SCORE_SUMMARY_SQL),
     (comments.top_comments_per_subreddit, comments.TOP_COMMENTS_PER_SUBREDDIT_SQL),
     (comments.daily_comment_activity, comments.DAILY_COMMENT_ACTIVITY_SQL),
+    (comments.thread_activity, comments.THREAD_ACTIVITY_SQL),
+    (orders.part_name_order_counts, orders.PART_NAME_ORDER_COUNTS_SQL),
+    (messages.tower_pair_calls, messages.TOWER_PAIR_CALLS_SQL),
     (pageviews.hourly_peak_views_job, pageviews.HOURLY_PEAK_VIEWS_SQL),
     (pageviews.hourly_top_page_job, pageviews.HOURLY_TOP_PAGE_SQL),
     (pageviews.hourly_top_pages_ties_job, pageviews.HOURLY_TOP_PAGES_TIES_SQL),
@@ -73,8 +76,7 @@ def test_query_matches_sql(spark, sf001, duck_sf001, query, sql):
     assert_same_rows(query(spark, sf001), duck_sf001, sql)
 
 
-@pytest.mark.parametrize("query,sql", [CASES[i] for i in (0, 9, 15, 20, 27, 36, 44, 49)],
-                         ids=lambda c: getattr(c, "__name__", "sql"))
+@pytest.mark.parametrize("query,sql", CASES, ids=[f"{q.__module__.split('.')[-1]}.{q.__name__}" for q, _ in CASES])
 def test_query_matches_sql_on_odd_rows(spark, data_root, query, sql):
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
     odd = os.path.join(data_root, "odd")
