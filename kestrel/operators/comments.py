@@ -64,8 +64,14 @@ def split_by_sign(df: DataFrame, contains: str = "e") -> DataFrame:
 
 
 def distinct_comments(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per comment id; rows sharing an id are copies of one comment."""
-    return df.select("id", *[c for c in columns if c != "id"]).dropDuplicates(["id"])
+    """One row per comment id.
+
+    Rows sharing an id are copies of one comment, so a plain ``distinct`` over
+    the selected columns keeps one row per id.  It plans as a hash aggregate
+    combined map-side, where ``dropDuplicates(["id"])`` would need a sort-based
+    aggregate to carry the other string columns.
+    """
+    return df.select("id", *[c for c in columns if c != "id"]).distinct()
 
 
 def author_summary(df: DataFrame) -> DataFrame:
