@@ -36,12 +36,14 @@ def relative_score(
     ``broadcast`` the (size-checked) table of means is shipped to every task so
     the comments are never shuffled by group; a group holding a large share
     of the comments then costs nothing extra.  Without it the planner picks the
-    strategy and adaptive execution splits skewed partitions.
+    strategy and adaptive execution splits skewed partitions.  The means are
+    checkpointed before they are counted and shipped, so the comments are
+    aggregated once and a lost executor does not recompute them.
     """
     scored = df.where(F.col("score").isNotNull()).select(key, "score", "author")
     means = positive_means(scored, key)
     if broadcast:
-        means, _ = broadcast_if_small(means.cache(), max_broadcast_rows)
+        means, _ = broadcast_if_small(checkpointed(means), max_broadcast_rows)
     joined = scored.join(means, key)
     return joined.select(
         (F.col("score") / F.col("mean")).alias("relative_score"), "author"
