@@ -161,7 +161,7 @@ def _stored_log_correlation(spark, ns):
 
 @job("shortest_path", IN, OUT, (("source",), {}), (("target",), {}), (("--max-hops",), {"type": int, "default": 6}))
 def _shortest_path(spark, ns):
-    edges = graph.parse_adjacency(read_lines(spark, ns.input))
+    edges = graph.parse_adjacency(read_lines(spark, ns.input), distinct=False)
 
     def write_round(i: int, known: DataFrame) -> None:
         known.write.mode("overwrite").json(f"{ns.output}/iteration={i}")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from kestrel.session import checkpointed
 
 
-def parse_adjacency(lines: DataFrame, text: str = "value") -> DataFrame:
-    """(src, dst) edges from ``node: n1 n2 ...`` lines; ids stay text, edges are distinct.
+def parse_adjacency(lines: DataFrame, text: str = "value", distinct: bool = True) -> DataFrame:
+    """(src, dst) edges from ``node: n1 n2 ...`` lines; ids stay text.
 
     A line without a colon, or with no neighbour after it, gives no edge.
+    Repeated edges are removed unless ``distinct`` is false (the search
+    removes them itself, without an extra shuffle).
     """
     line = F.col(text)
     after_colon = F.expr(f"substr(`{text}`, instr(`{text}`, ':') + 1)")
@@ -21,7 +23,7 @@ def parse_adjacency(lines: DataFrame, text: str = "value") -> DataFrame:
     rows = lines.where(line.contains(":")).select(
         F.trim(F.substring_index(line, ":", 1), F.lit(" ")).alias("src"), F.explode(dsts).alias("dst")
     )
-    return rows.distinct()
+    return rows.distinct() if distinct else rows
 
 
 def line_nodes(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -59,8 +61,8 @@ def hop_distances(
     """(node, predecessor, distance) for nodes within ``max_hops`` of ``source``.
 
     Every predecessor at the minimum distance is kept; the source has
-    distance 0 and a null predecessor.  The edges are hash-partitioned by
-    ``src`` once and cached (the cache keeps the partitioning, and a lost
+    distance 0 and a null predecessor.  Repeated edges count once.  The
+    edges are hash-partitioned by ``src`` once and cached (the cache keeps the partitioning, and a lost
     block is rebuilt from the short parse lineage), so each round shuffles
     only the frontier.  Each round's candidates are cached before the anti
     join that removes nodes already reached: the cached relation is a barrier
@@ -75,7 +77,8 @@ def hop_distances(
     """
     spark = edges.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_src = edges.select("src", "dst").repartition(partitions, "src").cache()
+    # Hash-partitioned by src, deduplicating inside each partition needs no second shuffle.
+    by_src = edges.select("src", "dst").repartition(partitions, "src").distinct().cache()
     known = checkpointed(
         spark.createDataFrame([(source, None, 0)], "node string, predecessor string, distance int")
     )

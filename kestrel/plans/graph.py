@@ -83,7 +83,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.parse_adjacency(_lines(spark, tables_dir))
+    # The search removes repeated edges itself while partitioning them by source.
+    return ops.parse_adjacency(_lines(spark, tables_dir), distinct=False)
 
 
 def _endpoints(edges: DataFrame) -> tuple[str | None, str | None]:
