@@ -46,32 +46,70 @@ def daily_range(obs: DataFrame) -> DataFrame:
 def widest_range(obs: DataFrame) -> DataFrame:
     """(date, station, range): the pairings at each date's greatest range, sorted by date.
 
-    Ranked on the integer difference so that ties are exact.
+    The greatest pairing of a station-day is its highest TMAX against its
+    lowest TMIN, so the pairs are never materialised for the whole table:
+    each element is reduced to its extreme value and the number of distinct
+    readings holding it (a map-side combined aggregate), the two sides are
+    joined once per station-day, the date maxima are kept, and only those
+    winners are expanded back to one row per pairing.  Ranked on the integer
+    difference so that ties are exact.
     """
-    widest = keep_group_max(daily_range_pairs(obs), ["date"], "diff")
-    return widest.select("date", "station", (F.col("diff") / F.lit(10.0)).alias("range")).orderBy("date")
+    distinct = _unflagged_distinct(obs, ["TMAX", "TMIN"])
+    hi = _extreme_count(distinct.where(F.col("observation") == "TMAX"), "hi", "n_hi", lowest=False)
+    lo = _extreme_count(distinct.where(F.col("observation") == "TMIN"), "lo", "n_lo", lowest=True)
+    days = hi.join(lo, ["station", "date"]).select(
+        "date", "station", (F.col("hi") - F.col("lo")).alias("diff"), (F.col("n_hi") * F.col("n_lo")).alias("n")
+    )
+    widest = keep_group_max(days, ["date"], "diff")
+    expanded = widest.select(
+        "date", "station", "diff", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_")
+    )
+    return expanded.select("date", "station", (F.col("diff") / F.lit(10.0)).alias("range")).orderBy("date")
+
+
+def _extreme_count(rows: DataFrame, value_name: str, count_name: str, lowest: bool) -> DataFrame:
+    """Per (station, date): the extreme value and how many rows hold it.
+
+    Rows are first counted per value, then each station-day keeps its
+    extreme value with that value's count; both steps are partial
+    aggregates.
+    """
+    per_value = rows.groupBy("station", "date", "value").agg(F.count(F.lit(1)).alias("c"))
+    pick = F.min_by if lowest else F.max_by
+    ext = F.min if lowest else F.max
+    return per_value.groupBy("station", "date").agg(
+        ext("value").alias(value_name), pick("c", "value").alias(count_name)
+    )
 
 
 # The widest-range query as SQL text over a view named ``obs``.
 WIDEST_RANGE_SQL = """
-WITH distinct_obs AS (
-    SELECT DISTINCT * FROM {obs}
+WITH readings AS (
+    SELECT DISTINCT * FROM {obs} WHERE qflag IS NULL AND observation IN ('TMAX', 'TMIN')
+),
+per_value AS (
+    SELECT station, date, observation, value, count(*) AS c
+    FROM readings GROUP BY station, date, observation, value
+),
+highest AS (
+    SELECT station, date, max(value) AS hi, max_by(c, value) AS n_hi
+    FROM per_value WHERE observation = 'TMAX' GROUP BY station, date
 ),
-unflagged AS (
-    SELECT * FROM distinct_obs WHERE qflag IS NULL
+lowest AS (
+    SELECT station, date, min(value) AS lo, min_by(c, value) AS n_lo
+    FROM per_value WHERE observation = 'TMIN' GROUP BY station, date
 ),
-pairs AS (
-    SELECT hi.date, hi.station, hi.value - lo.value AS diff
-    FROM unflagged hi
-    JOIN unflagged lo ON hi.station = lo.station AND hi.date = lo.date
-    WHERE hi.observation = 'TMAX' AND lo.observation = 'TMIN'
+days AS (
+    SELECT h.date, h.station, h.hi - l.lo AS diff, h.n_hi * l.n_lo AS n
+    FROM highest h JOIN lowest l ON h.station = l.station AND h.date = l.date
 ),
 widest AS (
-    SELECT date, max(diff) AS diff FROM pairs GROUP BY date
+    SELECT date, max(diff) AS diff FROM days GROUP BY date
 )
-SELECT pairs.date, pairs.station, pairs.diff / 10.0D AS range
-FROM pairs JOIN widest ON pairs.date = widest.date AND pairs.diff = widest.diff
-ORDER BY pairs.date
+SELECT d.date, d.station, d.diff / 10.0D AS range
+FROM days d JOIN widest w ON d.date = w.date AND d.diff = w.diff
+LATERAL VIEW explode(array_repeat(1, CAST(d.n AS INT))) pairing AS one
+ORDER BY d.date
 """
 
 
