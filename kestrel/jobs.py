@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.formatting import json_array, json_object
 from kestrel.ml import colour as colour_ml
 from kestrel.ml import forecast as forecast_ml
-from kestrel.ml.metrics import regression_metrics, weighted_f1
-from kestrel.ml.split import train_validation_split
+from kestrel.ml.metrics import regression_metrics
 from kestrel.operators import comments, graph, logs, messages, orders, pageviews, text, weather
 from kestrel.operators.relational import distinct_rows
 from kestrel.sources.files import (
@@ -233,8 +232,7 @@ def _host_traffic_stream(spark, ns):
 
 @job("hourly_views_stream", IN, *STREAM_ARGS)
 def _hourly_views_stream(spark, ns):
-    kept = pageviews.content_pages(stream_pagecounts(spark, ns.input, ns.max_files), "exact")
-    running = kept.groupBy("hour").agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("rows"))
+    running = pageviews.hourly_views(stream_pagecounts(spark, ns.input, ns.max_files))
     run_changelog(running, ns.output, ns.checkpoint, "update", _trigger(ns), ns.timeout)
 
 
@@ -249,15 +247,7 @@ def _call_record_stream(spark, ns):
 
 @job("colour_model_comparison", IN, (("--seed",), {"type": int, "default": 42}))
 def _colour_model_comparison(spark, ns):
-    samples = read_csv(spark, ns.input, COLOUR_SCHEMA)
-    n_labels = colour_ml.count_labels(samples).first()["n"]
-    train, validation = (d.cache() for d in train_validation_split(samples, 0.75, ns.seed))
-    scores = []
-    for name, space, model in (("RGB-MLP", "rgb", "mlp"), ("RGB-Forest", "rgb", "forest"),
-                               ("LAB-MLP", "lab", "mlp"), ("LAB-Forest", "lab", "forest")):
-        fitted = colour_ml.fit_classifier(train, space, model, n_labels, ns.seed)
-        scores.append((name, weighted_f1(fitted.transform(validation))))
-    result = spark.createDataFrame(scores, "model string, f1 double")
+    result = colour_ml.compare_classifiers(read_csv(spark, ns.input, COLOUR_SCHEMA), ns.seed)
     result.show(truncate=False)
     return result
 

@@ -127,3 +127,28 @@ def prediction_grid(spark, model: PipelineModel, lum: float = 70.0, resolution:
         F.col("predicted_word").alias("word"),
         display_colour(F.col("predicted_word")).alias("display_rgb"),
     )
+
+
+MODELS = (("RGB-MLP", "rgb", "mlp"), ("RGB-Forest", "rgb", "forest"), ("LAB-MLP", "lab", "mlp"), ("LAB-Forest", "lab", "forest"))
+
+
+def compare_classifiers(samples: DataFrame, seed: int = 42, fraction: float = 0.75) -> DataFrame:
+    """(model, f1): weighted F1 of RGB and LAB perceptrons and forests on one split.
+
+    The output layer is sized by the exact number of distinct labels; all
+    four pipelines are fitted on the same cached training side and scored on
+    the same validation side.
+    """
+    from kestrel.ml.metrics import weighted_f1
+    from kestrel.ml.split import train_validation_split
+
+    spark = samples.sparkSession
+    n_labels = count_labels(samples).first()["n"]
+    train, validation = (d.cache() for d in train_validation_split(samples, fraction, seed))
+    scores = []
+    for name, space, model in MODELS:
+        fitted = fit_classifier(train, space, model, n_labels, seed)
+        scores.append((name, weighted_f1(fitted.transform(validation))))
+    train.unpersist()
+    validation.unpersist()
+    return spark.createDataFrame(scores, "model string, f1 double")

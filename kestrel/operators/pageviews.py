@@ -94,3 +94,10 @@ def approx_views_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return df.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "lang", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")
     )
+
+
+def hourly_views(df: DataFrame) -> DataFrame:
+    """(hour, views, rows) over English content pages (exact filter); runs on a table or a stream."""
+    return content_pages(df, "exact").groupBy("hour").agg(
+        F.sum("views").cast("bigint").alias("views"), F.count(F.lit(1)).alias("rows")
+    )

@@ -119,22 +119,7 @@ def colour_prediction_grid(spark: SparkSession, tables_dir: str, lum: float = 70
 
 def colour_model_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted F1 of RGB and LAB perceptrons and forests fitted on one cached split."""
-    samples = _samples(spark, tables_dir)
-    n_labels = ml.count_labels(samples).first()["n"]
-    train, validation = train_validation_split(samples, 0.75, SEED)
-    train, validation = train.cache(), validation.cache()
-    scores = []
-    for name, space, model in (
-        ("RGB-MLP", "rgb", "mlp"),
-        ("RGB-Forest", "rgb", "forest"),
-        ("LAB-MLP", "lab", "mlp"),
-        ("LAB-Forest", "lab", "forest"),
-    ):
-        fitted = ml.fit_classifier(train, space, model, n_labels, SEED)
-        scores.append((name, weighted_f1(fitted.transform(validation))))
-    train.unpersist()
-    validation.unpersist()
-    return spark.createDataFrame(scores, "model string, f1 double")
+    return ml.compare_classifiers(_samples(spark, tables_dir), SEED)
 
 
 def majority_baseline_f1(spark: SparkSession, tables_dir: str) -> float:

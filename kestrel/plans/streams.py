@@ -34,20 +34,12 @@ def _changelog(spark, stream: DataFrame, keys, name, output, checkpoint, trigger
     return latest_rows(spark, changes, keys, stream.schema)
 
 
-def hourly_views_running(pagecounts: DataFrame) -> DataFrame:
-    """Running (hour, views, rows) over English content pages; works on a stream or a table."""
-    kept = page_ops.content_pages(pagecounts, "exact")
-    return kept.groupBy("hour").agg(
-        F.sum("views").cast("bigint").alias("views"), F.count(F.lit(1)).alias("rows")
-    )
-
-
 def hourly_views_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                         checkpoint: str | None = None, trigger: dict | None = None,
                         timeout: float | None = None) -> DataFrame:
     """Running English content-page views per hour over page-count files as they arrive."""
     stream = stream_table(spark, tables_dir, "pagecounts").select("hour", "lang", "title", "views")
-    return _changelog(spark, hourly_views_running(stream), ["hour"], "hourly-views", output, checkpoint,
+    return _changelog(spark, page_ops.hourly_views(stream), ["hour"], "hourly-views", output, checkpoint,
                       trigger, timeout)
 
 
