@@ -6,6 +6,9 @@ changelog (or appends records to a file sink).  The returned DataFrame is
 the final state read back from that output.  Pass ``output`` and
 ``checkpoint`` to resume a previous run; by default a fresh folder under
 the shared checkpoint folder is used and all available input is processed.
+The message queries also take ``messages``, any stream with the topic
+columns (for example :func:`kestrel.streaming.sources.stream_messages`),
+in place of the stored table.
 """
 
 from __future__ import annotations
@@ -34,6 +37,11 @@ def _changelog(spark, stream: DataFrame, keys, name, output, checkpoint, trigger
     return latest_rows(spark, changes, keys, stream.schema)
 
 
+def _messages(spark, tables_dir, name, messages):
+    source = messages if messages is not None else stream_table(spark, tables_dir, name)
+    return source.select("partition", "offset", "value")
+
+
 def hourly_views_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                         checkpoint: str | None = None, trigger: dict | None = None,
                         timeout: float | None = None) -> DataFrame:
@@ -61,8 +69,7 @@ def stream_regression_job(spark: SparkSession, tables_dir: str, output: str | No
     :func:`kestrel.streaming.sources.stream_messages`); by default the
     stored ``xy_messages`` table is streamed.
     """
-    source = messages if messages is not None else stream_table(spark, tables_dir, "xy_messages")
-    sums = msg_ops.stream_points(source.select("partition", "offset", "value")).agg(*msg_ops.regression_sums())
+    sums = msg_ops.stream_points(_messages(spark, tables_dir, "xy_messages", messages)).agg(*msg_ops.regression_sums())
     out, cp = _folders(spark, "regression", output, checkpoint)
     changes = f"{out.rstrip('/')}/changes"
     run_changelog(sums, changes, cp, "update", trigger, timeout)
@@ -71,9 +78,9 @@ def stream_regression_job(spark: SparkSession, tables_dir: str, output: str | No
 
 def stream_points(spark: SparkSession, tables_dir: str, output: str | None = None,
                   checkpoint: str | None = None, trigger: dict | None = None,
-                  timeout: float | None = None) -> DataFrame:
+                  timeout: float | None = None, messages: DataFrame | None = None) -> DataFrame:
     """Decoded points of every message as they arrive; malformed messages go to ``output/quarantine``."""
-    source = stream_table(spark, tables_dir, "xy_messages").select("partition", "offset", "value")
+    source = _messages(spark, tables_dir, "xy_messages", messages)
     out, cp = _folders(spark, "points", output, checkpoint)
     run_append(msg_ops.stream_points(source), f"{out}/points", f"{cp}/points", trigger, timeout)
     run_append(msg_ops.malformed_points(source), f"{out}/quarantine", f"{cp}/quarantine", trigger, timeout)
@@ -82,9 +89,10 @@ def stream_points(spark: SparkSession, tables_dir: str, output: str | None = Non
 
 def call_record_stream_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                            checkpoint: str | None = None, trigger: dict | None = None,
-                           timeout: float | None = None) -> DataFrame:
+                           timeout: float | None = None,
+        messages: DataFrame | None = None) -> DataFrame:
     """Typed call records from each message as it arrives; invalid lines go to ``output/quarantine``."""
-    source = stream_table(spark, tables_dir, "call_messages").select("partition", "offset", "value")
+    source = _messages(spark, tables_dir, "call_messages", messages)
     out, cp = _folders(spark, "call-records", output, checkpoint)
     run_append(msg_ops.call_records(source), f"{out}/records", f"{cp}/records", trigger, timeout)
     run_append(msg_ops.invalid_call_lines(source), f"{out}/quarantine", f"{cp}/quarantine", trigger, timeout)
@@ -93,18 +101,20 @@ def call_record_stream_job(spark: SparkSession, tables_dir: str, output: str | N
 
 def call_seconds_per_customer_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                                      checkpoint: str | None = None, trigger: dict | None = None,
-                                     timeout: float | None = None) -> DataFrame:
+                                     timeout: float | None = None,
+        messages: DataFrame | None = None) -> DataFrame:
     """Running calls and call seconds per customer over the call-record stream."""
-    source = stream_table(spark, tables_dir, "call_messages").select("partition", "offset", "value")
+    source = _messages(spark, tables_dir, "call_messages", messages)
     running = msg_ops.call_records(source).groupBy("customer_id").agg(*msg_ops.call_seconds())
     return _changelog(spark, running, ["customer_id"], "call-seconds", output, checkpoint, trigger, timeout)
 
 
 def calls_per_hour_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                           checkpoint: str | None = None, trigger: dict | None = None,
-                          timeout: float | None = None) -> DataFrame:
+                          timeout: float | None = None,
+        messages: DataFrame | None = None) -> DataFrame:
     """Calls per starting clock hour; no watermark, so late records are still counted."""
-    source = stream_table(spark, tables_dir, "call_messages").select("partition", "offset", "value")
+    source = _messages(spark, tables_dir, "call_messages", messages)
     running = msg_ops.call_records(source).groupBy(hour_start(F.col("start")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("calls")
     )
