@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import colorsys
+import math
 
 import pytest
 from hypothesis import given, settings
@@ -100,3 +101,40 @@ def test_prediction_grid_shape(spark, sample_split):
     assert {r[0] for r in got} == {-100 + 200 * j / 7 for j in range(8)}
     words = {r[0] for r in rows(train.select("word").distinct())}
     assert {r[5] for r in got} <= words and all(r[6].startswith("#") for r in got)
+
+
+def _python_lab_to_rgb(lum, a, b):
+    """Plain-Python inverse of the LAB conversion, for checking the column expressions."""
+    import numpy as np
+
+    from kestrel.functions.colour import LAB_EPSILON, LAB_KAPPA, RGB_TO_XYZ, SRGB_THRESHOLD, WHITE_X, WHITE_Z
+
+    fy = (lum + 16.0) / 116.0
+    fx, fz = fy + a / 500.0, fy - b / 200.0
+
+    def f_inv(t):
+        return t ** 3 if t ** 3 > LAB_EPSILON else (t - 16.0 / 116.0) / LAB_KAPPA
+
+    xyz = np.array([f_inv(fx) * WHITE_X, f_inv(fy), f_inv(fz) * WHITE_Z])
+    out = []
+    for lin in np.linalg.solve(np.array(RGB_TO_XYZ), xyz):
+        c = 1.055 * lin ** (1 / 2.4) - 0.055 if lin > SRGB_THRESHOLD / 12.92 else lin * 12.92
+        out.append(int(math.floor(min(max(c * 255.0, 0.0), 255.0) + 0.5)))
+    return tuple(out)
+
+
+def test_prediction_grid_rgb_matches_a_plain_inverse(spark, sample_split):
+    _, train, _ = sample_split
+    grid = rows(ml.prediction_grid(spark, ml.fit_classifier(train, "rgb", "forest"), 70, 16))
+    for a, b, r, g, bb, _, _ in grid:
+        assert (r, g, bb) == _python_lab_to_rgb(70.0, a, b)
+
+
+def test_every_compared_classifier_beats_the_majority_word(spark, sample_split, sf001):
+    from kestrel.plans.colour import majority_baseline_f1
+
+    samples, _, _ = sample_split
+    got = dict(rows(ml.compare_classifiers(samples, 42)))
+    assert set(got) == {"RGB-MLP", "RGB-Forest", "LAB-MLP", "LAB-Forest"}
+    baseline = majority_baseline_f1(spark, sf001)
+    assert all(baseline < f1 <= 1.0 for f1 in got.values())

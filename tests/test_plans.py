@@ -43,3 +43,11 @@ def test_order_keys_reach_both_scans_and_broadcast_is_planned(spark, sf001):
 def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
     plan = _plan(pageviews.daily_top_titles(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_broadcast_form_never_shuffles_comments_by_subreddit(spark, sf001):
+    plain = _plan(comments.relative_score_job(spark, sf001))
+    bcast = _plan(comments.relative_score_broadcast_job(spark, sf001))
+    # The means are checkpointed before the join, so no shuffle on subreddit is left in the plan.
+    assert bcast.count("Exchange hashpartitioning(subreddit") == 0
+    assert plain.count("Exchange hashpartitioning(subreddit") >= 1
