@@ -200,11 +200,11 @@ def _denormalized_orders_report(spark, ns):
     write_lines(report.orderBy("orderkey"), ns.output, F.col("line"))
 
 
-@job("stream_regression", (("topic",), {}), (("output",), {}), (("checkpoint",), {}),
+@job("stream_regression", (("topic",), {"help": "topic name, or a folder of captured messages for a file format"}), (("output",), {}), (("checkpoint",), {}),
      (("--format",), {"default": "kafka"}), OPT, (("--timeout",), {"type": float, "default": 600.0}),
      (("--interval",), {"default": "10 seconds"}))
 def _stream_regression(spark, ns):
-    opts = {"subscribe": ns.topic, **_options(ns)}
+    opts = {"subscribe": ns.topic, **_options(ns)} if ns.format == "kafka" else {"path": ns.topic, **_options(ns)}
     source = stream_messages(spark, ns.format, opts)
     sums = messages.stream_points(source).agg(*messages.regression_sums())
     run_changelog(sums, ns.output, ns.checkpoint, "update", {"processingTime": ns.interval}, ns.timeout)
@@ -236,9 +236,10 @@ def _hourly_views_stream(spark, ns):
     run_changelog(running, ns.output, ns.checkpoint, "update", _trigger(ns), ns.timeout)
 
 
-@job("call_record_stream", (("topic",), {}), *STREAM_ARGS, (("--format",), {"default": "kafka"}), OPT)
+@job("call_record_stream", (("topic",), {"help": "topic name, or a folder of captured messages for a file format"}), *STREAM_ARGS, (("--format",), {"default": "kafka"}), OPT)
 def _call_record_stream(spark, ns):
-    source = stream_messages(spark, ns.format, {"subscribe": ns.topic, **_options(ns)})
+    opts = {"subscribe": ns.topic, **_options(ns)} if ns.format == "kafka" else {"path": ns.topic, **_options(ns)}
+    source = stream_messages(spark, ns.format, opts)
     run_append(messages.call_records(source), f"{ns.output}/records", f"{ns.checkpoint}/records",
                _trigger(ns), ns.timeout)
     run_append(messages.invalid_call_lines(source), f"{ns.output}/quarantine", f"{ns.checkpoint}/quarantine",

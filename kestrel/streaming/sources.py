@@ -9,14 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.sources.tables import table_path
 
 
-def stream_messages(spark: SparkSession, fmt: str = "kafka", options: Mapping[str, str] | None = None) -> DataFrame:
+def stream_messages(spark: SparkSession, fmt: str = "kafka", options: Mapping[str, str] | None = None,
+                    schema=None) -> DataFrame:
     """Subscribe to a topic through a streaming connector.
 
     With the Kafka connector pass ``kafka.bootstrap.servers`` and
     ``subscribe``; the rows carry ``topic, partition, offset, timestamp,
-    key, value`` with a binary ``value``.
+    key, value`` with a binary ``value``.  A file format (for example
+    Parquet files of captured messages, with a ``path`` option) is read with
+    the same columns unless another ``schema`` is given.
     """
-    return spark.readStream.format(fmt).options(**dict(options or {})).load()
+    from kestrel.sources.schemas import MESSAGE_SCHEMA
+
+    reader = spark.readStream.format(fmt).options(**dict(options or {}))
+    if fmt != "kafka":
+        reader = reader.schema(schema or MESSAGE_SCHEMA)
+    return reader.load()
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -135,3 +135,23 @@ def test_stream_jobs_over_arriving_files(spark, tmp_path):
     pout, pcp = str(tmp_path / "pout"), str(tmp_path / "pcp")
     main(["hourly_views_stream", str(pages), pout, pcp], spark)
     assert [tuple(r) for r in spark.read.parquet(pout).select("hour", "views", "rows").collect()] == [("20160801-12", 5, 1)]
+
+
+def test_message_stream_jobs_over_captured_topic_files(spark, tmp_path):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from kestrel.operators.messages import batch_regression
+    from kestrel.sources.schemas import MESSAGE_SCHEMA
+    from kestrel.streaming.runner import latest_rows
+
+    folder = str(tmp_path / "xy")
+    t = dt.datetime(2031, 1, 1)
+    msgs = spark.createDataFrame(
+        [("xy", 0, i, t, None, v.encode()) for i, v in enumerate(["0 1", "1 3", "2 5", "oops"])], MESSAGE_SCHEMA)
+    msgs.write.parquet(folder)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    main(["stream_regression", folder, out, cp, "--format", "parquet", "--timeout", "8", "--interval", "1 second"], spark)
+    sums_schema = _parse_datatype_string(
+        "sumx double, sumy double, sumxy double, sumx2 double, n bigint, minx double, maxx double")
+    got = latest_rows(spark, out, [], sums_schema).first()
+    assert got["n"] == 3 and got["sumxy"] == batch_regression(msgs).first()["sumxy"]
