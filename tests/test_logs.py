@@ -65,6 +65,8 @@ def test_correlation_null_when_counts_are_equal(spark):
     assert rows(ops.traffic_correlation(traffic)) == [(2, None, None)]
     empty = spark.createDataFrame([], "host string, requests bigint, bytes bigint")
     assert rows(ops.traffic_correlation(empty)) == [(0, None, None)]
+    single = spark.createDataFrame([("a", 3, 5)], "host string, requests bigint, bytes bigint")
+    assert rows(ops.traffic_correlation(single)) == [(1, None, None)]
 
 
 def test_correlation_matches_pearson(spark):

@@ -37,6 +37,8 @@ def test_regression_is_null_for_constant_x_and_exact_for_a_line(spark):
     line = ops.batch_regression(_messages(spark, ["0 1", "1 3", "2 5"]))
     (n, slope, intercept), = rows(line.select("n", "slope", "intercept"))
     assert n == 3 and slope == pytest.approx(2.0) and intercept == pytest.approx(1.0)
+    one = ops.batch_regression(_messages(spark, ["4 9"]))
+    assert rows(one) == [(4.0, 9.0, 36.0, 16.0, 1, None, None)]
     empty = ops.batch_regression(_messages(spark, ["junk"]))
     assert rows(empty.select("n", "slope")) == [(0, None)]
 
