@@ -79,6 +79,11 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def score_saved_model(path: str, raw: DataFrame) -> DataFrame:
+    """Reload a saved forecaster and score raw daily rows (it builds its own pairs)."""
+    return load_model(path).transform(raw)
+
+
 def next_day_inputs(raw: DataFrame) -> DataFrame:
     """Per station, its latest row with a tmax plus a placeholder for the following day.
 

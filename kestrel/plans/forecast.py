@@ -65,8 +65,10 @@ def tmax_test_job(spark: SparkSession, tables_dir: str, model_path: str | None =
     Without ``model_path`` a model is first trained and saved to a fresh
     folder under the shared checkpoint folder.
     """
-    model = _model(spark, tables_dir, model_path, max_iter)
-    scored = model.transform(_raw(spark, tables_dir))
+    if model_path is None:
+        model_path = scratch_path(spark, "tmax-model")
+        tmax_train_job(spark, tables_dir, model_path, max_iter)
+    scored = ml.score_saved_model(model_path, _raw(spark, tables_dir))
     kept = scored.where(F.col("tmax").isNotNull() & F.col("yesterday_tmax").isNotNull())
     return regression_metrics(kept, "tmax", "prediction")
 
