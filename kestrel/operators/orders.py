@@ -56,6 +56,9 @@ def order_parts(orders: DataFrame, lineitem: DataFrame, part: DataFrame, keys: K
         F.col("o_orderkey").alias("orderkey"), F.col("o_totalprice").alias("totalprice")
     )
     li = _restrict(lineitem, "l_orderkey", keys)
+    if keys is None or isinstance(keys, DataFrame):
+        # Both sides grow with the data: never broadcast them on a compressed-size estimate.
+        o = o.hint("merge")
     return o.join(part_names_by_order(li, part), "orderkey")
 
 
@@ -70,11 +73,18 @@ def denormalize_orders(orders: DataFrame, lineitem: DataFrame, part: DataFrame)
     """``orders.*`` plus ``part_names``; orders without a matching part are dropped.
 
     The names are aggregated per order key first, then joined to ``orders``
-    once; the aggregate is already partitioned by the order key, so only
-    ``orders`` is shuffled for that join.
+    once with a sort-merge join: the aggregate is already partitioned by the
+    order key, so only ``orders`` is shuffled.  Both sides grow with the data,
+    so neither is broadcast on the strength of its compressed file size
+    (a well-compressed ``orders`` can look small on disk and still not fit
+    in memory).
     """
     names = part_names_by_order(lineitem, part)
-    return orders.join(names, orders["o_orderkey"] == names["orderkey"]).select(*orders.columns, "part_names")
+    return (
+        orders.hint("merge")
+        .join(names, orders["o_orderkey"] == names["orderkey"])
+        .select(*orders.columns, "part_names")
+    )
 
 
 def lookup_orders(denormalized: DataFrame, keys: Keys = None) -> DataFrame:

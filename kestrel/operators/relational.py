@@ -95,5 +95,5 @@ def upsert(
         .select(*[F.col(f"__latest.{c}").alias(c) for c in cols])
     )
     cond = _null_safe_keys("stored", "incoming", keys)
-    kept = base.alias("stored").join(latest.select(*keys).alias("incoming"), cond, "left_anti")
+    kept = base.alias("stored").hint("merge").join(latest.select(*keys).alias("incoming"), cond, "left_anti")
     return kept.select(*base.columns).unionByName(latest.select(*base.columns))

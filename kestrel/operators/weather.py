@@ -33,7 +33,8 @@ def daily_range_pairs(obs: DataFrame) -> DataFrame:
     distinct = _unflagged_distinct(obs, ["TMAX", "TMIN"])
     tmax = distinct.where(F.col("observation") == "TMAX").select("station", "date", F.col("value").alias("hi"))
     tmin = distinct.where(F.col("observation") == "TMIN").select("station", "date", F.col("value").alias("lo"))
-    return tmax.join(tmin, ["station", "date"]).select(
+    # Both sides grow with the data: a sort-merge join, never a broadcast guessed from file size.
+    return tmax.hint("merge").join(tmin, ["station", "date"]).select(
         "date", "station", (F.col("hi") - F.col("lo")).alias("diff")
     )
 
@@ -57,7 +58,8 @@ def widest_range(obs: DataFrame) -> DataFrame:
     distinct = _unflagged_distinct(obs, ["TMAX", "TMIN"])
     hi = _extreme_count(distinct.where(F.col("observation") == "TMAX"), "hi", "n_hi", lowest=False)
     lo = _extreme_count(distinct.where(F.col("observation") == "TMIN"), "lo", "n_lo", lowest=True)
-    days = hi.join(lo, ["station", "date"]).select(
+    # Both aggregates are already partitioned by (station, date): the merge join needs no shuffle.
+    days = hi.hint("merge").join(lo, ["station", "date"]).select(
         "date", "station", (F.col("hi") - F.col("lo")).alias("diff"), (F.col("n_hi") * F.col("n_lo")).alias("n")
     )
     widest = keep_group_max(days, ["date"], "diff")
@@ -136,12 +138,14 @@ def previous_day_features(df: DataFrame) -> DataFrame:
 
     An equi-join on (station, date) against the table shifted by one day; a
     day after a gap finds no partner and is dropped, and repeated rows
-    multiply.  Adds ``day`` (day of year).
+    multiply.  Adds ``day`` (day of year).  Both sides are the whole table,
+    so the join is a sort-merge join rather than a broadcast guessed from
+    the compressed file size.
     """
     yesterday = df.select(
         "station", F.date_add("date", 1).alias("date"), F.col("tmax").alias("yesterday_tmax")
     )
-    return df.join(yesterday, ["station", "date"]).select(
+    return df.hint("merge").join(yesterday, ["station", "date"]).select(
         "station",
         "date",
         "latitude",
