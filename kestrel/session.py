@@ -59,3 +59,15 @@ def broadcast_if_small(
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False
+
+
+def broadcast_or_merge(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when a count proves it small, else ask for a sort-merge join.
+
+    For a side that grows with the data, the planner's own broadcast choice
+    rests on compressed file sizes, and a well-compressed table can look
+    small on disk yet not fit in memory.  Counting first (answered from
+    Parquet footers for a plain scan) replaces that guess with a bound.
+    """
+    hinted, small = broadcast_if_small(df, max_rows)
+    return hinted if small else df.hint("merge")
