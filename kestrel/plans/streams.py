@@ -44,18 +44,18 @@ def _messages(spark, tables_dir, name, messages):
 
 def hourly_views_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                         checkpoint: str | None = None, trigger: dict | None = None,
-                        timeout: float | None = None) -> DataFrame:
+                        timeout: float | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running English content-page views per hour over page-count files as they arrive."""
-    stream = stream_table(spark, tables_dir, "pagecounts").select("hour", "lang", "title", "views")
+    stream = stream_table(spark, tables_dir, "pagecounts", max_files_per_trigger).select("hour", "lang", "title", "views")
     return _changelog(spark, page_ops.hourly_views(stream), ["hour"], "hourly-views", output, checkpoint,
                       trigger, timeout)
 
 
 def host_traffic_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                         checkpoint: str | None = None, trigger: dict | None = None,
-                        timeout: float | None = None) -> DataFrame:
+                        timeout: float | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running requests and bytes per host over log lines as they arrive; late lines count."""
-    lines = stream_table(spark, tables_dir, "access_log").select("value")
+    lines = stream_table(spark, tables_dir, "access_log", max_files_per_trigger).select("value")
     running = log_ops.host_traffic(log_ops.parse_access_log(lines))
     return _changelog(spark, running, ["host"], "host-traffic", output, checkpoint, trigger, timeout)
 

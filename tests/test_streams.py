@@ -76,6 +76,13 @@ def test_host_traffic_stream_matches_batch_with_many_micro_batches(spark, tmp_pa
     got = sorted(rows(streams.host_traffic_stream(spark, folder, trigger={"availableNow": True})))
     batch = sorted(rows(host_traffic(parse_access_log(spark.read.parquet(f"{folder}/access_log.parquet")))))
     assert got == batch == [("a", 3, 19), ("b", 1, 6)]
+    # One file per micro-batch: as many micro-batches as files, same final state.
+    import os
+
+    out = str(tmp_path / "one-by-one")
+    assert sorted(rows(streams.host_traffic_stream(spark, folder, output=out, max_files_per_trigger=1))) == batch
+    files = [f for f in os.listdir(f"{folder}/access_log.parquet") if f.endswith(".parquet")]
+    assert len([d for d in os.listdir(f"{out}/changes") if d.startswith("batch=")]) == len(files) >= 5
 
 
 def test_call_records_stream_and_hourly_counts(spark, tmp_path):
