@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.logs import hour_start, is_log_line, parsed_log_columns
@@ -119,3 +119,44 @@ def store_logs(
 
     rows = with_request_ids(parse_access_log(lines, text))
     write_table(keyed_layout(rows), target, fmt, options, mode="overwrite" if truncate else "append")
+
+
+def host_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(host, session_start, session_end, requests, bytes): each host's requests split into
+    sessions wherever more than ``gap_minutes`` pass between consecutive requests.
+
+    Sessions are found in two levels so that a busy host is never sorted
+    whole in one task: first inside each (host, day), in parallel, giving
+    per-day session pieces; then the pieces (far fewer than requests) are
+    ordered per host and a piece joins the previous one when the gap
+    between them is short enough.  Requests with no valid time are left out.
+    """
+    gap = F.lit(gap_minutes * 60)
+    rows = logs.where(F.col("datetime").isNotNull()).select(
+        "host", "datetime", "bytes", F.to_date("datetime").alias("day")
+    )
+    in_day = Window.partitionBy("host", "day").orderBy("datetime")
+    prev = F.lag("datetime").over(in_day)
+    starts = rows.withColumn(
+        "new", F.when(prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("datetime")) > gap), 1).otherwise(0)
+    )
+    numbered = starts.withColumn(
+        "piece", F.sum("new").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    pieces = numbered.groupBy("host", "day", "piece").agg(
+        F.min("datetime").alias("start"),
+        F.max("datetime").alias("end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("bytes").alias("bytes"),
+    )
+    by_host = Window.partitionBy("host").orderBy("start")
+    prev_end = F.lag("end").over(by_host)
+    stitched = pieces.withColumn(
+        "new", F.when(prev_end.isNull() | (F.timestamp_diff("SECOND", prev_end, F.col("start")) > gap), 1).otherwise(0)
+    ).withColumn("session", F.sum("new").over(by_host.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return stitched.groupBy("host", "session").agg(
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
+    ).drop("session")

@@ -53,6 +53,22 @@ SELECT day, path, requests, rank FROM (
 ) WHERE rank <= 10
 """
 
+HOST_SESSIONS_SQL = _PARSED + """,
+timed AS (
+    SELECT host, datetime, bytes,
+           CASE WHEN lag(datetime) OVER w IS NULL
+                  OR datetime - lag(datetime) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+    FROM parsed WHERE datetime IS NOT NULL
+    WINDOW w AS (PARTITION BY host ORDER BY datetime)
+),
+numbered AS (
+    SELECT *, sum(new) OVER (PARTITION BY host ORDER BY datetime ROWS UNBOUNDED PRECEDING) AS session FROM timed
+)
+SELECT host, min(datetime) AS session_start, max(datetime) AS session_end, count(*)::BIGINT AS requests,
+       sum(bytes)::BIGINT AS bytes
+FROM numbered GROUP BY host, session
+"""
+
 MALFORMED_LOG_LINES_SQL = f"""
 SELECT value FROM access_log WHERE value IS NULL OR NOT {_MATCH}
 """
@@ -136,3 +152,8 @@ def stored_log_correlation_job(spark: SparkSession, tables_dir: str, table: str
         load_logs_job(spark, tables_dir, table, fmt)
     stored = read_table(spark, table, fmt, options)
     return ops.traffic_correlation(ops.host_traffic(stored))
+
+
+def host_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each host's requests split into sessions at gaps longer than ``gap_minutes``."""
+    return ops.host_sessions(_requests(spark, tables_dir), gap_minutes)

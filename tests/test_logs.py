@@ -99,3 +99,28 @@ def test_load_logs_appends_and_truncates_only_the_target(spark, sf001, tmp_path)
     first = load_logs_job(spark, sf001, target).count()
     assert load_logs_job(spark, sf001, target).count() == 2 * first
     assert load_logs_job(spark, sf001, target, truncate=True).count() == first
+
+
+def _python_sessions(events, gap):
+    out = {}
+    for host, t, b in sorted(events):
+        cur = out.setdefault(host, [])
+        if cur and (t - cur[-1][1]).total_seconds() <= gap:
+            s, _, n, total = cur[-1]
+            cur[-1] = (s, t, n + 1, total + b)
+        else:
+            cur.append((t, t, 1, b))
+    return sorted((h, s, e, n, b) for h, lst in out.items() for s, e, n, b in lst)
+
+
+def test_host_sessions_match_a_plain_sessionizer(spark):
+    import random
+
+    rnd = random.Random(7)
+    start = dt.datetime(2031, 4, 1, 23, 0)
+    # Made-up requests for the test, with gaps around 30 minutes and across midnight.
+    events = [(f"h{rnd.randint(0, 2)}", start + dt.timedelta(minutes=rnd.choice([0, 5, 29, 30, 31, 45, 90]) * i // 3), rnd.randint(0, 9))
+              for i in range(60)]
+    df = spark.createDataFrame(events, "host string, datetime timestamp_ntz, bytes bigint")
+    got = sorted(rows(ops.host_sessions(df, 30)))
+    assert got == _python_sessions(events, 30 * 60)

@@ -48,6 +48,7 @@ CASES = [
     (logs.top_paths_per_day, logs.TOP_PATHS_PER_DAY_SQL),
     (logs.malformed_log_lines, logs.MALFORMED_LOG_LINES_SQL),
     (streams.host_traffic_stream, logs.HOST_TRAFFIC_SQL),
+    (logs.host_sessions, logs.HOST_SESSIONS_SQL),
     (graph.shortest_path_job, graph.SHORTEST_PATH_SQL),
     (graph.hop_distances, graph.HOP_DISTANCES_SQL),
     (graph.search_trace, graph.SEARCH_TRACE_SQL),
