@@ -101,3 +101,16 @@ def hourly_views(df: DataFrame) -> DataFrame:
     return content_pages(df, "exact").groupBy("hour").agg(
         F.sum("views").cast("bigint").alias("views"), F.count(F.lit(1)).alias("rows")
     )
+
+
+def language_share(df: DataFrame) -> DataFrame:
+    """(hour, lang, views, share): each language's views and share of all views in its hour.
+
+    The hour totals come from the per-(hour, lang) aggregate, so the window
+    runs over one row per language of an hour, never over the page rows.
+    """
+    from pyspark.sql import Window
+
+    per_lang = df.groupBy("hour", "lang").agg(F.sum("views").alias("views"))
+    total = F.sum("views").over(Window.partitionBy("hour"))
+    return per_lang.select("hour", "lang", "views", F.try_divide(F.col("views"), total).cast("double").alias("share"))

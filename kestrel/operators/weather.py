@@ -227,3 +227,23 @@ def steps_to_threshold(
     steps = hits.groupBy(key).agg((F.min("position") + F.min("rows_before")).cast("bigint").alias("steps"))
     keys = rows.select(key).distinct()
     return keys.join(steps, key, "left")
+
+
+def yearly_widest_range(obs: DataFrame) -> DataFrame:
+    """(station, year, range, days): each station's widest daily range in a year and how many
+    days reached it.
+
+    A day's widest pairing is its highest unflagged TMAX against its lowest
+    unflagged TMIN, so the days are reduced to those extremes (partial
+    aggregates) and no pairs are built.
+    """
+    distinct = _unflagged_distinct(obs, ["TMAX", "TMIN"])
+    hi = distinct.where(F.col("observation") == "TMAX").groupBy("station", "date").agg(F.max("value").alias("hi"))
+    lo = distinct.where(F.col("observation") == "TMIN").groupBy("station", "date").agg(F.min("value").alias("lo"))
+    days = hi.hint("merge").join(lo, ["station", "date"]).select(
+        "station", F.substring("date", 1, 4).alias("year"), (F.col("hi") - F.col("lo")).alias("diff")
+    )
+    widest = keep_group_max(days, ["station", "year"], "diff")
+    return widest.groupBy("station", "year", "diff").agg(F.count(F.lit(1)).alias("days")).select(
+        "station", "year", (F.col("diff") / F.lit(10.0)).alias("range"), "days"
+    )

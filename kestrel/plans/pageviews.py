@@ -63,6 +63,13 @@ SELECT * FROM (SELECT *, {_FILE_HOUR} AS file_hour FROM pagecounts)
 WHERE file_hour IS NULL OR hour <> file_hour
 """
 
+HOURLY_LANGUAGE_SHARE_SQL = """
+WITH per_lang AS (SELECT hour, lang, sum(views)::BIGINT AS views FROM pagecounts GROUP BY hour, lang)
+SELECT hour, lang, views, CASE WHEN sum(views) OVER (PARTITION BY hour) = 0 THEN NULL
+                               ELSE views / sum(views) OVER (PARTITION BY hour) END::DOUBLE AS share
+FROM per_lang
+"""
+
 HOURLY_VIEWS_SQL = f"""
 SELECT hour, sum(views)::BIGINT AS views, count(*)::BIGINT AS rows
 FROM pagecounts WHERE {_EXACT} GROUP BY hour
@@ -131,3 +138,8 @@ def approx_distinct_titles_per_hour(spark: SparkSession, tables_dir: str) -> Dat
 def approx_views_quantiles_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact row counts and approximate median and 95th percentile of views per language."""
     return ops.approx_views_quantiles(_pagecounts(spark, tables_dir, ["lang", "views"]))
+
+
+def hourly_language_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language code's views and share of all views in each hour."""
+    return ops.language_share(_pagecounts(spark, tables_dir, ["hour", "lang", "views"]))

@@ -34,6 +34,17 @@ FROM pairs JOIN widest ON pairs.date = widest.date AND pairs.diff = widest.diff
 ORDER BY pairs.date
 """
 
+STATION_YEARLY_RANGE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM weather_obs WHERE qflag IS NULL),
+hi AS (SELECT station, date, max(value) AS hi FROM d WHERE observation = 'TMAX' GROUP BY station, date),
+lo AS (SELECT station, date, min(value) AS lo FROM d WHERE observation = 'TMIN' GROUP BY station, date),
+days AS (SELECT hi.station, substr(hi.date, 1, 4) AS year, hi - lo AS diff FROM hi JOIN lo USING (station, date))
+SELECT station, year, max(diff) / 10.0::DOUBLE AS range,
+       count(*) FILTER (WHERE diff = max_diff)::BIGINT AS days
+FROM (SELECT *, max(diff) OVER (PARTITION BY station, year) AS max_diff FROM days)
+GROUP BY station, year
+"""
+
 STATION_MONTHLY_TMAX_SQL = """
 WITH d AS (SELECT DISTINCT * FROM weather_obs WHERE observation = 'TMAX' AND qflag IS NULL AND value IS NOT NULL)
 SELECT station, substr(date, 1, 6) AS month, count(*)::BIGINT AS readings,
@@ -129,3 +140,8 @@ def approx_median_tmax_by_station(spark: SparkSession, tables_dir: str) -> DataF
 def steps_to_threshold(spark: SparkSession, tables_dir: str, threshold: float = 1000.0) -> DataFrame:
     """Days until each station's running sum of daily maxima reaches ``threshold``."""
     return ops.steps_to_threshold(_tmax(spark, tables_dir), threshold=threshold)
+
+
+def station_yearly_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's widest daily temperature range per year and the days that reached it."""
+    return ops.yearly_widest_range(_obs(spark, tables_dir))

@@ -31,6 +31,8 @@ CASES = [
     (pageviews.daily_top_titles, pageviews.DAILY_TOP_TITLES_SQL),
     (pageviews.pagecount_hour_mismatches, pageviews.PAGECOUNT_HOUR_MISMATCHES_SQL),
     (streams.hourly_views_stream, pageviews.HOURLY_VIEWS_SQL),
+    (pageviews.hourly_language_share, pageviews.HOURLY_LANGUAGE_SHARE_SQL),
+    (weather.station_yearly_range, weather.STATION_YEARLY_RANGE_SQL),
     (weather.weather_etl_job, weather.WEATHER_ETL_SQL),
     (weather.widest_range_job, weather.WIDEST_RANGE_SQL),
     (weather.widest_range_sql_job, weather.WIDEST_RANGE_SQL),
