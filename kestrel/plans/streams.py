@@ -112,10 +112,26 @@ def call_seconds_per_customer_stream(spark: SparkSession, tables_dir: str, outpu
 def calls_per_hour_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                           checkpoint: str | None = None, trigger: dict | None = None,
                           timeout: float | None = None,
-        messages: DataFrame | None = None) -> DataFrame:
-    """Calls per starting clock hour; no watermark, so late records are still counted."""
+        messages: DataFrame | None = None, watermark: str | None = None) -> DataFrame:
+    """Calls per starting clock hour.
+
+    Without ``watermark`` (the default) every record counts however late it
+    arrives, and the state keeps one row per hour seen.  With a watermark
+    such as ``"2 hours"`` the state of hours older than the watermark is
+    dropped and records arriving later than that are ignored: bounded state
+    in exchange for very late data.
+    """
     source = _messages(spark, tables_dir, "call_messages", messages)
-    running = msg_ops.call_records(source).groupBy(hour_start(F.col("start")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("calls")
-    )
+    records = msg_ops.call_records(source)
+    if watermark:
+        # Watermarks need an instant: read the zone-free start as UTC, so hour windows stay
+        # aligned to wall-clock hours whatever the session time zone.
+        epoch = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("start"))
+        timed = records.withColumn("event_time", F.timestamp_seconds(epoch)).withWatermark("event_time", watermark)
+        hourly = timed.groupBy(F.window("event_time", "1 hour"), hour_start(F.col("start")).alias("window_start"))
+        running = hourly.agg(F.count(F.lit(1)).alias("calls")).select("window_start", "calls")
+    else:
+        running = records.groupBy(hour_start(F.col("start")).alias("window_start")).agg(
+            F.count(F.lit(1)).alias("calls")
+        )
     return _changelog(spark, running, ["window_start"], "calls-per-hour", output, checkpoint, trigger, timeout)

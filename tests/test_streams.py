@@ -102,3 +102,15 @@ def test_call_records_stream_and_hourly_counts(spark, tmp_path):
     assert secs == [("AAAAAAAA00", 1, 362), ("CCCCCCCC02", 1, -10)]
     hours = sorted(rows(streams.calls_per_hour_stream(spark, folder)))
     assert hours == [(dt.datetime(2031, 1, 14, 17), 1), (dt.datetime(2031, 1, 14, 18), 1)]
+
+
+def test_calls_per_hour_with_a_watermark_counts_on_time_records(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    # Made-up call records for the test, all within the watermark.
+    payload = "".join(
+        f"C{i:09d}, 20310114 1{h}0000, 20310114 1{h}0500, 1|2, 3|4, 1, 2, 0, 0\n" for i, h in enumerate([7, 7, 8])
+    )
+    spark.createDataFrame([("calls", 0, 0, dt.datetime(2031, 2, 1), None, payload.encode())], MSG).write.parquet(
+        f"{folder}/call_messages.parquet")
+    got = sorted(rows(streams.calls_per_hour_stream(spark, folder, watermark="2 hours")))
+    assert got == [(dt.datetime(2031, 1, 14, 17), 2), (dt.datetime(2031, 1, 14, 18), 1)]
