@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from kestrel.operators import logs as ops
 from kestrel.plans.logs import stored_log_correlation_job
@@ -124,3 +126,25 @@ def test_host_sessions_match_a_plain_sessionizer(spark):
     df = spark.createDataFrame(events, "host string, datetime timestamp_ntz, bytes bigint")
     got = sorted(rows(ops.host_sessions(df, 30)))
     assert got == _python_sessions(events, 30 * 60)
+
+
+_PIECES = st.sampled_from([
+    "h1", "a.b.c", " - - ", "[01/Aug/1995:00:00:01 -0400]", "[1/Aug/1995:00:00:01 -0400]", " ", '"GET', '"get',
+    " /x", " /it's", " HTTP/1.0\"", " HTTP/1.0", '"', " 200", " 12", " -", "\t", "x",
+])
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(_PIECES, min_size=1, max_size=12))
+@example(["h1", " - - ", "[01/Aug/1995:00:00:01 -0400]", " ", '"GET', " /x", ' HTTP/1.0"', " 200", " 12"])
+@example(["a.b.c", " - - ", "[01/Aug/1995:00:00:01 -0400]", " ", '"GET', " /it's", ' HTTP/1.0"', " 200", " -"])
+def test_log_grammar_matches_python(spark, pieces):
+    import re
+
+    line = "".join(pieces)
+    python_re = re.compile(
+        r'[^ \t\n\x0b\f\r]+ - - \[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\] '
+        r'"[A-Z]+ [^ \t\n\x0b\f\r]+ HTTP/[0-9]\.[0-9]" [0-9]+ [0-9]+'
+    )
+    df = spark.createDataFrame([(line,)], "value string")
+    assert (ops.parse_access_log(df).count() == 1) == bool(python_re.fullmatch(line))

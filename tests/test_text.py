@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import gzip
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from kestrel.operators.text import top_words, word_count, word_count_raw
 from kestrel.sources.files import read_lines, write_lines
 from kestrel.operators.text import word_count_line
@@ -61,3 +64,21 @@ def test_gzip_lines_round_trip(spark, tmp_path):
     write_lines(counts, str(out), word_count_line(counts))
     written = sorted(r.value for r in spark.read.text(str(out)).collect())
     assert written == ["a 2", "b 1"]
+
+
+def _python_word_counts(lines):
+    import re
+    from collections import Counter
+
+    separators = re.compile(r"[\t\n\x0b\x0c\r !-/:-@\[-`{-~]+")
+    return Counter(w for line in lines for w in separators.split(line.lower()) if w)
+
+
+_ALPHABET = st.sampled_from(list("abcXYZ019 _-'\".,!?\t") + ["é", "ß", " ", "Ä"])
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet=_ALPHABET, max_size=30), min_size=1, max_size=8))
+def test_word_count_matches_python(spark, lines):
+    got = dict(rows(word_count(_lines(spark, lines))))
+    assert got == dict(_python_word_counts(lines))
