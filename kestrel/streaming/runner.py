@@ -86,7 +86,8 @@ def latest_rows(spark: SparkSession, output_dir: str, keys: Sequence[str], schem
         return spark.createDataFrame([], schema)
     changes = spark.read.option("basePath", output_dir).parquet(output_dir)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COL]
-    latest = F.max(F.struct(F.col(BATCH_COL), *[F.col(c) for c in values])).alias("__latest")
+    # Order by the batch number as a number, whatever type partition discovery gave it.
+    latest = F.max(F.struct(F.col(BATCH_COL).cast("bigint"), *[F.col(c) for c in values])).alias("__latest")
     grouped = changes.groupBy(*keys) if keys else changes.groupBy()
     result = grouped.agg(latest).select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
     return result.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
