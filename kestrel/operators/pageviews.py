@@ -114,3 +114,21 @@ def language_share(df: DataFrame) -> DataFrame:
     per_lang = df.groupBy("hour", "lang").agg(F.sum("views").alias("views"))
     total = F.sum("views").over(Window.partitionBy("hour"))
     return per_lang.select("hour", "lang", "views", F.try_divide(F.col("views"), total).cast("double").alias("share"))
+
+
+def title_trend_by_day(df: DataFrame) -> DataFrame:
+    """(day, title, views, change): daily views per title and the change from the title's previous day.
+
+    ``change`` compares with the calendar day before; it is null when the
+    title had no views that day.  The previous day comes from joining the
+    daily totals with themselves shifted by one day on (day, title), after
+    aggregation, so a busy title is one row per day, not its page-count rows.
+    """
+    daily = df.groupBy(F.substring("hour", 1, 8).alias("day"), "title").agg(F.sum("views").alias("views"))
+    as_date = F.to_date(F.col("day"), "yyyyMMdd")
+    yesterday = daily.select(
+        F.date_format(F.date_add(as_date, 1), "yyyyMMdd").alias("day"), "title", F.col("views").alias("before")
+    )
+    return daily.join(yesterday, ["day", "title"], "left").select(
+        "day", "title", "views", (F.col("views") - F.col("before")).alias("change")
+    )

@@ -70,6 +70,17 @@ SELECT hour, lang, views, CASE WHEN sum(views) OVER (PARTITION BY hour) = 0 THEN
 FROM per_lang
 """
 
+TITLE_TREND_BY_DAY_SQL = f"""
+WITH daily AS (
+    SELECT substr(hour, 1, 8) AS day, title, sum(views)::BIGINT AS views
+    FROM pagecounts WHERE {_EXACT} GROUP BY 1, 2
+)
+SELECT d.day, d.title, d.views, d.views - y.views AS change
+FROM daily d LEFT JOIN daily y
+  ON d.title = y.title
+ AND y.day = strftime(strptime(d.day, '%Y%m%d') - INTERVAL 1 DAY, '%Y%m%d')
+"""
+
 HOURLY_VIEWS_SQL = f"""
 SELECT hour, sum(views)::BIGINT AS views, count(*)::BIGINT AS rows
 FROM pagecounts WHERE {_EXACT} GROUP BY hour
@@ -143,3 +154,9 @@ def approx_views_quantiles_by_language(spark: SparkSession, tables_dir: str) ->
 def hourly_language_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language code's views and share of all views in each hour."""
     return ops.language_share(_pagecounts(spark, tables_dir, ["hour", "lang", "views"]))
+
+
+def title_trend_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily views of each English content page and the change from its previous day."""
+    kept = ops.content_pages(_pagecounts(spark, tables_dir, ["hour", "lang", "title", "views"]), "exact")
+    return ops.title_trend_by_day(kept)

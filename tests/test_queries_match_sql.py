@@ -32,6 +32,7 @@ CASES = [
     (pageviews.pagecount_hour_mismatches, pageviews.PAGECOUNT_HOUR_MISMATCHES_SQL),
     (streams.hourly_views_stream, pageviews.HOURLY_VIEWS_SQL),
     (pageviews.hourly_language_share, pageviews.HOURLY_LANGUAGE_SHARE_SQL),
+    (pageviews.title_trend_by_day, pageviews.TITLE_TREND_BY_DAY_SQL),
     (weather.station_yearly_range, weather.STATION_YEARLY_RANGE_SQL),
     (weather.weather_etl_job, weather.WEATHER_ETL_SQL),
     (weather.widest_range_job, weather.WIDEST_RANGE_SQL),
