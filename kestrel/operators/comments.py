@@ -135,3 +135,82 @@ def thread_activity(df: DataFrame) -> DataFrame:
         F.countDistinct(named).alias("authors"),
         F.sum(F.when(F.col("parent_id") == F.col("link_id"), 1).otherwise(0)).cast("bigint").alias("top_level"),
     )
+
+
+def reply_depth(df: DataFrame) -> DataFrame:
+    """(id, link_id, depth): how many comments lie on the path from each comment up to its post.
+
+    A comment replying to the post has depth 1, a reply to it depth 2, and
+    so on; a chain that reaches a comment missing from the table, or loops
+    without reaching a post, gives a null depth.
+
+    Depths are found by pointer jumping: every comment keeps a pointer to an
+    ancestor and the number of steps to it, and each round replaces the
+    pointer by that ancestor's own pointer.  Pointers double in length, so
+    ``ceil(log2(depth))`` self-joins suffice however deep the threads are.
+    A pointer that comes back to its own comment closes the chain as a loop
+    at once; any other loop is closed when its pointer grows longer than the
+    number of comments.  Each round is written as a table in the shared
+    checkpoint folder and read back, which cuts lineage and gives the next
+    round's planner the real size instead of an estimate compounded by the
+    self-joins.
+    """
+    from functools import reduce
+
+    from kestrel.session import scratch_path
+
+    spark = df.sparkSession
+    base = scratch_path(spark, "reply-depth")
+    unique = distinct_comments(df, ["name", "parent_id", "link_id"])
+    is_open = ~F.col("done") & ~F.col("broken")
+
+    def written(frame: DataFrame, round_no: int) -> DataFrame:
+        path = f"{base}/round={round_no}"
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    first = written(
+        unique.select(
+            "id", "name", "link_id",
+            F.col("parent_id").alias("anc"),
+            F.lit(1).cast("bigint").alias("hops"),
+            F.col("parent_id").startswith("t3_").alias("done"),
+            # A comment naming itself as parent never reaches its post.
+            (F.col("parent_id") == F.col("name")).alias("broken"),
+        ),
+        0,
+    )
+    total = first.count()
+    closed = [first.where(~is_open)]
+    open_rows = first.where(is_open)
+    round_no, length = 0, 1
+    while not open_rows.isEmpty():
+        round_no += 1
+        length *= 2
+        # Every comment's current pointer: closed rows' pointers are final.
+        pointers = reduce(DataFrame.unionByName, closed, open_rows).select(
+            F.col("name").alias("p_name"), F.col("anc").alias("p_anc"), F.col("hops").alias("p_hops"),
+            F.col("done").alias("p_done"), F.col("broken").alias("p_broken"),
+        )
+        stepped = open_rows.join(pointers, open_rows["anc"] == pointers["p_name"], "left").select(
+            "id", "name", "link_id",
+            F.coalesce(F.col("p_anc"), F.col("anc")).alias("anc"),
+            (F.col("hops") + F.coalesce(F.col("p_hops"), F.lit(0))).alias("hops"),
+            F.coalesce(F.col("p_done"), F.lit(False)).alias("done"),
+            (
+                F.col("p_name").isNull()
+                | F.coalesce(F.col("p_broken"), F.lit(False))
+                | (~F.coalesce(F.col("p_done"), F.lit(False)) & (F.col("p_anc") == F.col("name")))
+            ).alias("broken"),
+        )
+        if length > total:
+            # Still open after following more links than there are comments: the chain loops.
+            stepped = stepped.withColumn("broken", F.col("broken") | ~F.col("done"))
+        stepped = written(stepped, round_no)
+        closed.append(stepped.where(~is_open))
+        open_rows = stepped.where(is_open)
+    state = reduce(DataFrame.unionByName, closed)
+    return state.select(
+        "id", "link_id",
+        F.when(F.col("done") & ~F.col("broken"), F.col("hops")).cast("int").alias("depth"),
+    )

@@ -68,6 +68,19 @@ FROM u GROUP BY link_id
 """
 
 
+COMMENT_REPLY_DEPTH_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT id, name, parent_id, link_id FROM comments),
+walk(id, cur, steps) AS (
+    SELECT id, parent_id, 1 FROM c
+    UNION ALL
+    SELECT w.id, p.parent_id, w.steps + 1 FROM walk w JOIN c p ON p.name = w.cur
+    WHERE NOT starts_with(w.cur, 't3_') AND w.steps < 100000
+)
+SELECT c.id, c.link_id, w.steps::INTEGER AS depth
+FROM c LEFT JOIN walk w ON w.id = c.id AND starts_with(w.cur, 't3_')
+"""
+
+
 def _comments(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     return load_table(spark, tables_dir, "comments", columns)
 
@@ -125,3 +138,8 @@ def daily_comment_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def thread_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per thread: distinct comments, named authors and replies to the post itself."""
     return ops.thread_activity(_comments(spark, tables_dir, ["id", "link_id", "parent_id", "author"]))
+
+
+def comment_reply_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each comment's depth in its thread (replies to the post have depth 1); null when the chain breaks."""
+    return ops.reply_depth(_comments(spark, tables_dir, ["id", "name", "parent_id", "link_id"]))

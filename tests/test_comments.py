@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kestrel.operators import comments as ops
 from kestrel.sources.files import read_json, write_csv
@@ -103,3 +105,29 @@ def test_json_records_with_declared_schema_and_csv_output(spark, tmp_path):
     out = tmp_path / "avg"
     write_csv(ops.group_average(df), str(out))
     assert [r.value for r in spark.read.text(str(out)).collect()] == ["x,1.5"]
+
+
+def _python_depths(parents):
+    out = {}
+    for node in parents:
+        seen, cur, steps = set(), parents[node], 1
+        while not cur.startswith("t3_"):
+            if cur not in parents or cur in seen:
+                steps = None
+                break
+            seen.add(cur)
+            cur, steps = parents[cur], steps + 1
+        out[node] = steps
+    return out
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.integers(-3, 25), min_size=1, max_size=25))
+def test_reply_depth_matches_a_plain_walk(spark, links):
+    # Made-up reply links for the test: negative numbers reply to a post, others to comment k
+    # (which may be missing, the comment itself, or part of a loop).
+    parents = {f"t1_{i}": (f"t3_{-k}" if k < 0 else f"t1_{k}") for i, k in enumerate(links)}
+    data = [(name[3:], name, parent, "t3_x") for name, parent in parents.items()]
+    df = spark.createDataFrame(data, "id string, name string, parent_id string, link_id string")
+    got = {f"t1_{i}": d for i, _, d in rows(ops.reply_depth(df))}
+    assert got == _python_depths(parents)

@@ -21,6 +21,7 @@ CASES = [
     (comments.top_comments_per_subreddit, comments.TOP_COMMENTS_PER_SUBREDDIT_SQL),
     (comments.daily_comment_activity, comments.DAILY_COMMENT_ACTIVITY_SQL),
     (comments.thread_activity, comments.THREAD_ACTIVITY_SQL),
+    (comments.comment_reply_depth, comments.COMMENT_REPLY_DEPTH_SQL),
     (orders.part_name_order_counts, orders.PART_NAME_ORDER_COUNTS_SQL),
     (messages.tower_pair_calls, messages.TOWER_PAIR_CALLS_SQL),
     (pageviews.hourly_peak_views_job, pageviews.HOURLY_PEAK_VIEWS_SQL),
