@@ -55,7 +55,9 @@ def broadcast_if_small(
     larger side is returned unhinted so the planner falls back to a shuffle
     join instead of exhausting executor memory.
     """
-    n = df.limit(max_rows + 1).count()
+    # A plain count: Parquet scans answer it from file footers, and the
+    # aggregates this guards are checkpointed before they are counted.
+    n = df.count()
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False
