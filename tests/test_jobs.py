@@ -155,3 +155,17 @@ def test_message_stream_jobs_over_captured_topic_files(spark, tmp_path):
         "sumx double, sumy double, sumxy double, sumx2 double, n bigint, minx double, maxx double")
     got = latest_rows(spark, out, [], sums_schema).first()
     assert got["n"] == 3 and got["sumxy"] == batch_regression(msgs).first()["sumxy"]
+
+
+def test_call_record_stream_job_over_captured_topic_files(spark, tmp_path):
+    from kestrel.sources.schemas import MESSAGE_SCHEMA
+
+    folder = str(tmp_path / "calls")
+    # Made-up call records for the test: one valid record and one truncated line.
+    payload = "AAAAAAAA00, 20310114 174939, 20310114 175541, 1|2, 3|4, 111, 222, 1, 0\nBBBBBBBB01, 2031\n"
+    spark.createDataFrame([("calls", 0, 0, dt.datetime(2031, 2, 1), None, payload.encode())], MESSAGE_SCHEMA) \
+        .write.parquet(folder)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    main(["call_record_stream", folder, out, cp, "--format", "parquet"], spark)
+    assert [r.customer_id for r in spark.read.parquet(f"{out}/records").collect()] == ["AAAAAAAA00"]
+    assert [r.line for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["BBBBBBBB01, 2031"]
