@@ -92,28 +92,26 @@ def _endpoints(edges: DataFrame) -> tuple[str | None, str | None]:
     return row["source"], row["target"]
 
 
-def _distances(spark, tables_dir, source, target=None, max_hops=MAX_HOPS, on_round=None):
+def _search(spark: SparkSession, tables_dir: str, source: str | None, max_hops: int) -> DataFrame:
+    """Distances from ``source`` (default: the smallest source id) with no target."""
     edges = _edges(spark, tables_dir)
-    default_source, default_target = _endpoints(edges)
-    source = source if source is not None else default_source
     if source is None:
-        empty = spark.createDataFrame([], "node string, predecessor string, distance int")
-        return empty, source, target
-    dist = ops.hop_distances(edges, source, target, max_hops, on_round)
-    return dist, source, default_target
+        source = _endpoints(edges)[0]
+    if source is None:
+        return spark.createDataFrame([], "node string, predecessor string, distance int")
+    return ops.hop_distances(edges, source, None, max_hops)
 
 
 def hop_distances(spark: SparkSession, tables_dir: str, source: str | None = None,
                   max_hops: int = MAX_HOPS) -> DataFrame:
     """Nodes within ``max_hops`` of the source, with distance and every shortest-path predecessor."""
-    return _distances(spark, tables_dir, source, None, max_hops)[0]
+    return _search(spark, tables_dir, source, max_hops)
 
 
 def search_trace(spark: SparkSession, tables_dir: str, source: str | None = None,
                  max_hops: int = MAX_HOPS, output: str | None = None) -> DataFrame:
     """The known rows after each round; written one folder per iteration to ``output``."""
-    dist = _distances(spark, tables_dir, source, None, max_hops)[0]
-    trace = ops.search_trace(dist, max_hops)
+    trace = ops.search_trace(_search(spark, tables_dir, source, max_hops), max_hops)
     if output:
         trace.write.mode("overwrite").partitionBy("iteration").json(output)
     return trace
@@ -122,7 +120,7 @@ def search_trace(spark: SparkSession, tables_dir: str, source: str | None = None
 def reachable_count_by_hop(spark: SparkSession, tables_dir: str, source: str | None = None,
                            max_hops: int = MAX_HOPS) -> DataFrame:
     """Distinct nodes first reached at each distance."""
-    return ops.reachable_count_by_hop(_distances(spark, tables_dir, source, None, max_hops)[0])
+    return ops.reachable_count_by_hop(_search(spark, tables_dir, source, max_hops))
 
 
 def shortest_path_job(spark: SparkSession, tables_dir: str, source: str | None = None,
