@@ -92,14 +92,19 @@ def hop_distances(
             .select(F.col("dst").alias("node"), F.col("src").alias("predecessor"), F.lit(hop).alias("distance"))
             .cache()
         )
-        new = checkpointed(candidates.join(known.select("node"), "node", "left_anti"))
-        candidates.unpersist()
+        # Compute the round once: count it from the cache, then checkpoint from the cache.
+        fresh = candidates.join(known.select("node"), "node", "left_anti").cache()
         hit = F.lit(False) if target is None else F.col("node") == F.lit(target)
-        found, hits = new.agg(F.count(F.lit(1)), F.coalesce(F.max(hit), F.lit(False))).first()
+        found, hits = fresh.agg(F.count(F.lit(1)), F.coalesce(F.max(hit), F.lit(False))).first()
         if found == 0:
+            fresh.unpersist()
+            candidates.unpersist()
             if on_round:
                 on_round(hop - 1, known)
             break
+        new = checkpointed(fresh)
+        fresh.unpersist()
+        candidates.unpersist()
         known = known.unionByName(new)
         frontier = new.select("node").distinct()
         if on_round:
