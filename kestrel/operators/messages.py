@@ -136,3 +136,9 @@ def tower_pair_calls(records: DataFrame, towers: DataFrame) -> DataFrame:
     dest = lookup.select(F.col("nodeId").alias("destination"), F.col("CellTower_Id").alias("destination_tower"))
     joined = records.join(origin, "origin", "left").join(dest, "destination", "left")
     return joined.groupBy("origin_tower", "destination_tower").agg(*call_seconds())
+
+
+def customer_call_partners(records: DataFrame) -> DataFrame:
+    """(customer_id, calls, receivers, seconds): calls, distinct receivers and total call seconds per customer."""
+    calls, seconds = call_seconds()
+    return records.groupBy("customer_id").agg(calls, F.countDistinct("receiver").alias("receivers"), seconds)

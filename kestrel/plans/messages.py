@@ -87,6 +87,12 @@ SELECT customer_id, count(*)::BIGINT AS calls,
 FROM valid GROUP BY customer_id
 """
 
+CUSTOMER_CALL_PARTNERS_SQL = _RECORDS + """
+SELECT customer_id, count(*)::BIGINT AS calls, count(DISTINCT receiver)::BIGINT AS receivers,
+       sum(epoch("end") - epoch("start"))::BIGINT AS seconds
+FROM valid GROUP BY customer_id
+"""
+
 CALLS_PER_HOUR_SQL = _RECORDS + """
 SELECT date_trunc('hour', "start") AS window_start, count(*)::BIGINT AS calls FROM valid GROUP BY 1
 """
@@ -143,3 +149,8 @@ def tower_pair_calls(spark: SparkSession, tables_dir: str,
     """Calls and call seconds between origin and destination cell towers (unknown ends under null)."""
     towers, _ = broadcast_if_small(load_table(spark, tables_dir, "cell_towers"), max_broadcast_rows)
     return ops.tower_pair_calls(call_records(spark, tables_dir), towers)
+
+
+def customer_call_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: calls, distinct receivers called and total call seconds."""
+    return ops.customer_call_partners(call_records(spark, tables_dir))

@@ -24,6 +24,7 @@ CASES = [
     (comments.comment_reply_depth, comments.COMMENT_REPLY_DEPTH_SQL),
     (orders.part_name_order_counts, orders.PART_NAME_ORDER_COUNTS_SQL),
     (messages.tower_pair_calls, messages.TOWER_PAIR_CALLS_SQL),
+    (messages.customer_call_partners, messages.CUSTOMER_CALL_PARTNERS_SQL),
     (pageviews.hourly_peak_views_job, pageviews.HOURLY_PEAK_VIEWS_SQL),
     (pageviews.hourly_top_page_job, pageviews.HOURLY_TOP_PAGE_SQL),
     (pageviews.hourly_top_pages_ties_job, pageviews.HOURLY_TOP_PAGES_TIES_SQL),
