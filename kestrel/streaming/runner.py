@@ -69,6 +69,30 @@ def run_append(
     return _start(writer, trigger, timeout)
 
 
+def run_stream(
+    df: DataFrame,
+    sink: str,
+    checkpoint_dir: str,
+    output_mode: str = "update",
+    options: dict | None = None,
+    trigger: dict | None = None,
+    timeout: float | None = None,
+) -> StreamingQuery:
+    """Run a streaming query into any sink format (``kafka``, ``parquet``, ``console``, ...).
+
+    Emits the changed rows of each micro-batch in ``update`` mode; stops
+    after ``timeout`` seconds when one is given.  ``console`` brings every
+    row to the Spark driver and suits only small debugging streams.
+    """
+    writer = (
+        df.writeStream.format(sink)
+        .outputMode(output_mode)
+        .options(**dict(options or {}))
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    return _start(writer, trigger, timeout)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -114,3 +114,16 @@ def test_calls_per_hour_with_a_watermark_counts_on_time_records(spark, tmp_path)
         f"{folder}/call_messages.parquet")
     got = sorted(rows(streams.calls_per_hour_stream(spark, folder, watermark="2 hours")))
     assert got == [(dt.datetime(2031, 1, 14, 17), 2), (dt.datetime(2031, 1, 14, 18), 1)]
+
+
+def test_generic_runner_writes_any_file_sink(spark, tmp_path):
+    from kestrel.streaming.runner import run_stream
+    from kestrel.streaming.sources import stream_messages
+    from kestrel.sources.schemas import MESSAGE_SCHEMA
+
+    folder = str(tmp_path / "xy")
+    _messages(spark, ["1 2", "3 4", "bad"]).write.parquet(folder)
+    points = ops.stream_points(stream_messages(spark, "parquet", {"path": folder}, MESSAGE_SCHEMA))
+    out = str(tmp_path / "json")
+    run_stream(points, "json", str(tmp_path / "cp"), "append", {"path": out})
+    assert sorted((r.x, r.y) for r in spark.read.json(out).collect()) == [(1.0, 2.0), (3.0, 4.0)]
