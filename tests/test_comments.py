@@ -131,3 +131,11 @@ def test_reply_depth_matches_a_plain_walk(spark, links):
     df = spark.createDataFrame(data, "id string, name string, parent_id string, link_id string")
     got = {f"t1_{i}": d for i, _, d in rows(ops.reply_depth(df))}
     assert got == _python_depths(parents)
+
+
+def test_json_encodings(spark):
+    from kestrel.functions.formatting import encode_json
+
+    df = spark.createDataFrame([("askscience", 12.5, "al")], "subreddit string, average double, author string")
+    assert [r.value for r in encode_json(df, "object", ["subreddit", "average"]).collect()] == ['{"askscience":12.5}']
+    assert [r.value for r in encode_json(df, "array", ["average", "author"]).collect()] == ['[12.5,"al"]']
