@@ -60,12 +60,14 @@ def widest_range(obs: DataFrame) -> DataFrame:
     lo = _extreme_count(distinct.where(F.col("observation") == "TMIN"), "lo", "n_lo", lowest=True)
     # Both aggregates are already partitioned by (station, date): the merge join needs no shuffle.
     days = hi.hint("merge").join(lo, ["station", "date"]).select(
-        "date", "station", (F.col("hi") - F.col("lo")).alias("diff"), (F.col("n_hi") * F.col("n_lo")).alias("n")
+        "date", "station", (F.col("hi") - F.col("lo")).alias("diff"), "n_hi", "n_lo"
     )
     widest = keep_group_max(days, ["date"], "diff")
+    # One row per pairing: expand each side's count separately, so no array is longer than the
+    # number of readings of one element.
     expanded = widest.select(
-        "date", "station", "diff", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_")
-    )
+        "date", "station", "diff", "n_lo", F.explode(F.array_repeat(F.lit(1), F.col("n_hi").cast("int"))).alias("_")
+    ).select("date", "station", "diff", F.explode(F.array_repeat(F.lit(1), F.col("n_lo").cast("int"))).alias("_"))
     return expanded.select("date", "station", (F.col("diff") / F.lit(10.0)).alias("range")).orderBy("date")
 
 
@@ -102,7 +104,7 @@ lowest AS (
     FROM per_value WHERE observation = 'TMIN' GROUP BY station, date
 ),
 days AS (
-    SELECT h.date, h.station, h.hi - l.lo AS diff, h.n_hi * l.n_lo AS n
+    SELECT h.date, h.station, h.hi - l.lo AS diff, h.n_hi, l.n_lo
     FROM highest h JOIN lowest l ON h.station = l.station AND h.date = l.date
 ),
 widest AS (
@@ -110,7 +112,8 @@ widest AS (
 )
 SELECT d.date, d.station, d.diff / 10.0D AS range
 FROM days d JOIN widest w ON d.date = w.date AND d.diff = w.diff
-LATERAL VIEW explode(array_repeat(1, CAST(d.n AS INT))) pairing AS one
+LATERAL VIEW explode(array_repeat(1, CAST(d.n_hi AS INT))) highs AS high
+LATERAL VIEW explode(array_repeat(1, CAST(d.n_lo AS INT))) lows AS low
 ORDER BY d.date
 """
 
