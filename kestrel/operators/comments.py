@@ -110,6 +110,19 @@ def epoch_day(created_utc: str = "created_utc"):
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
+def epoch_hour_of_day(created_utc: str = "created_utc"):
+    """UTC hour of day (0-23) of whole epoch seconds held as text; null when not an integer."""
+    text = F.col(created_utc)
+    seconds = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.pmod(F.floor(seconds / F.lit(3600)), F.lit(24)).cast("int")
+
+
+def hourly_activity(df: DataFrame) -> DataFrame:
+    """(subreddit, hour, comments): distinct comments per subreddit and UTC hour of day."""
+    unique = distinct_comments(df, ["subreddit", "created_utc"])
+    return unique.groupBy("subreddit", epoch_hour_of_day().alias("hour")).agg(F.count(F.lit(1)).alias("comments"))
+
+
 def daily_activity(df: DataFrame) -> DataFrame:
     """(day, comments, authors, total_score) per UTC day of creation, over distinct comments."""
     unique = distinct_comments(df, ["created_utc", "author", "score"])

@@ -81,6 +81,16 @@ FROM c LEFT JOIN walk w ON w.id = c.id AND starts_with(w.cur, 't3_')
 """
 
 
+SUBREDDIT_HOURLY_ACTIVITY_SQL = """
+WITH u AS (SELECT DISTINCT ON (id) id, subreddit, created_utc FROM comments)
+SELECT subreddit,
+       CASE WHEN regexp_full_match(created_utc, '[+-]?[0-9]+')
+            THEN CAST(((floor(CAST(created_utc AS BIGINT) / 3600) % 24) + 24) % 24 AS INTEGER) END AS hour,
+       count(*)::BIGINT AS comments
+FROM u GROUP BY 1, 2
+"""
+
+
 def _comments(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     return load_table(spark, tables_dir, "comments", columns)
 
@@ -143,3 +153,8 @@ def thread_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def comment_reply_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each comment's depth in its thread (replies to the post have depth 1); null when the chain breaks."""
     return ops.reply_depth(_comments(spark, tables_dir, ["id", "name", "parent_id", "link_id"]))
+
+
+def subreddit_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct comments per subreddit and UTC hour of day, to see when each community is active."""
+    return ops.hourly_activity(_comments(spark, tables_dir, ["id", "subreddit", "created_utc"]))

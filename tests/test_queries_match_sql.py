@@ -22,6 +22,7 @@ CASES = [
     (comments.daily_comment_activity, comments.DAILY_COMMENT_ACTIVITY_SQL),
     (comments.thread_activity, comments.THREAD_ACTIVITY_SQL),
     (comments.comment_reply_depth, comments.COMMENT_REPLY_DEPTH_SQL),
+    (comments.subreddit_hourly_activity, comments.SUBREDDIT_HOURLY_ACTIVITY_SQL),
     (orders.part_name_order_counts, orders.PART_NAME_ORDER_COUNTS_SQL),
     (messages.tower_pair_calls, messages.TOWER_PAIR_CALLS_SQL),
     (messages.customer_call_partners, messages.CUSTOMER_CALL_PARTNERS_SQL),
