@@ -119,17 +119,23 @@ def shortest_path(distances: DataFrame, source: str, target: str, max_hops: int
 
     Walking back from the target, each node's predecessor is the smallest
     (text order) one at distance one less.  No rows when the target was not
-    reached; one row when source equals target.  At most ``max_hops`` small
-    joins against the per-node best predecessor.
+    reached; one row when source equals target.  The best predecessor of
+    every reached node is computed once and checkpointed; the walk then
+    looks up at most ``max_hops`` single rows, so only the path itself (a
+    bounded number of rows) reaches the Spark driver.
     """
-    best = distances.groupBy("node").agg(F.min("predecessor").alias("prev"), F.min("distance").alias("distance"))
-    end = best.where(F.col("node") == target).select("node", "prev", "distance")
-    path = end.select("node", "distance")
-    current = end
-    for _ in range(max_hops):
-        current = current.select(F.col("prev").alias("node")).join(best, "node").select("node", "prev", "distance")
-        path = path.unionByName(current.select("node", "distance"))
-    return path.select(F.col("distance").cast("int").alias("step"), "node").orderBy("step")
+    spark = distances.sparkSession
+    best = checkpointed(
+        distances.groupBy("node").agg(F.min("predecessor").alias("prev"), F.min("distance").alias("distance"))
+    )
+    path = []
+    current = best.where(F.col("node") == F.lit(target)).first()
+    while current is not None and len(path) <= max_hops:
+        path.append((int(current["distance"]), current["node"]))
+        if current["prev"] is None:
+            break
+        current = best.where(F.col("node") == F.lit(current["prev"])).first()
+    return spark.createDataFrame(sorted(path), "step int, node string")
 
 
 def search_trace(distances: DataFrame, max_hops: int = 6) -> DataFrame:
