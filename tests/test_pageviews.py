@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kestrel.operators import pageviews as ops
 from kestrel.sources.files import read_pagecounts
@@ -83,3 +85,17 @@ def test_raw_pagecount_hour_from_file_name(spark, tmp_path):
     folder.mkdir()
     (folder / "pagecounts-20160801-130000").write_text("20160801-12 en A 5 100\n")
     assert [r.hour for r in read_pagecounts(spark, str(folder), hour_from="file").collect()] == ["20160801-13"]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["h1", "h2"]), st.sampled_from(["A", "B", "b", "Ä"]), st.integers(0, 4)),
+                min_size=1, max_size=20))
+def test_winner_and_ties_match_python(spark, data):
+    df = spark.createDataFrame([(h, t, v) for h, t, v in data], "hour string, title string, views bigint")
+    peak = {}
+    for h, t, v in data:
+        peak[h] = max(peak.get(h, -1), v)
+    ties = sorted({(h, t, v) for h, t, v in data if v == peak[h]})
+    winners = {h: max(t.encode("utf-8") for hh, t, v in data if hh == h and v == peak[h]).decode("utf-8") for h in peak}
+    assert rows(ops.top_pages_with_ties(df)) == ties
+    assert sorted(rows(ops.top_page(df))) == sorted((h, peak[h], winners[h]) for h in peak)
