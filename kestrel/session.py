@@ -51,16 +51,16 @@ def broadcast_if_small(
 ) -> tuple[DataFrame, bool]:
     """Hint ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    Returns the (possibly hinted) frame and whether the hint was applied.  A
-    larger side is returned unhinted so the planner falls back to a shuffle
-    join instead of exhausting executor memory.
+    Returns the hinted frame and whether it will be broadcast.  A larger side
+    gets a sort-merge hint instead, so neither this hint nor the planner's
+    own estimate from compressed file sizes ships it to every task.
     """
     # A plain count: Parquet scans answer it from file footers, and the
     # aggregates this guards are checkpointed before they are counted.
     n = df.count()
     if n <= max_rows:
         return F.broadcast(df), True
-    return df, False
+    return df.hint("merge"), False
 
 
 def broadcast_or_merge(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -71,5 +71,4 @@ def broadcast_or_merge(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     small on disk yet not fit in memory.  Counting first (answered from
     Parquet footers for a plain scan) replaces that guess with a bound.
     """
-    hinted, small = broadcast_if_small(df, max_rows)
-    return hinted if small else df.hint("merge")
+    return broadcast_if_small(df, max_rows)[0]
