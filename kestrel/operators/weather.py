@@ -250,3 +250,25 @@ def yearly_widest_range(obs: DataFrame) -> DataFrame:
     return widest.groupBy("station", "year", "diff").agg(F.count(F.lit(1)).alias("days")).select(
         "station", "year", (F.col("diff") / F.lit(10.0)).alias("range"), "days"
     )
+
+
+def week_anomaly(df: DataFrame) -> DataFrame:
+    """(station, year, week, mean_tmax, anomaly): each ISO week's mean daily maximum and its
+    difference from the station's long-run mean for the same week number.
+
+    ``year`` is the ISO week-numbering year, so the days around New Year
+    belong to the week they fall in.  Rows with a null tmax are left out;
+    repeated rows count each time.  Both means are partial aggregates, and
+    they are joined on (station, week), one row per side per key.
+    """
+    days = df.where(F.col("tmax").isNotNull()).select(
+        "station",
+        F.expr("extract(YEAROFWEEK FROM date)").cast("int").alias("year"),
+        F.weekofyear("date").alias("week"),
+        F.col("tmax").cast("double").alias("t"),
+    )
+    weekly = days.groupBy("station", "year", "week").agg(F.avg("t").alias("mean_tmax"))
+    usual = days.groupBy("station", "week").agg(F.avg("t").alias("usual"))
+    return weekly.join(usual, ["station", "week"]).select(
+        "station", "year", "week", "mean_tmax", (F.col("mean_tmax") - F.col("usual")).alias("anomaly")
+    )

@@ -45,6 +45,17 @@ FROM (SELECT *, max(diff) OVER (PARTITION BY station, year) AS max_diff FROM day
 GROUP BY station, year
 """
 
+STATION_WEEK_ANOMALY_SQL = """
+WITH days AS (
+    SELECT station, isoyear(date)::INTEGER AS year, weekofyear(date)::INTEGER AS week, tmax::DOUBLE AS t
+    FROM daily_tmax WHERE tmax IS NOT NULL
+),
+weekly AS (SELECT station, year, week, avg(t) AS mean_tmax FROM days GROUP BY 1, 2, 3),
+usual AS (SELECT station, week, avg(t) AS usual FROM days GROUP BY 1, 2)
+SELECT w.station, w.year, w.week, w.mean_tmax, w.mean_tmax - u.usual AS anomaly
+FROM weekly w JOIN usual u ON w.station = u.station AND w.week = u.week
+"""
+
 STATION_MONTHLY_TMAX_SQL = """
 WITH d AS (SELECT DISTINCT * FROM weather_obs WHERE observation = 'TMAX' AND qflag IS NULL AND value IS NOT NULL)
 SELECT station, substr(date, 1, 6) AS month, count(*)::BIGINT AS readings,
@@ -145,3 +156,8 @@ def steps_to_threshold(spark: SparkSession, tables_dir: str, threshold: float =
 def station_yearly_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's widest daily temperature range per year and the days that reached it."""
     return ops.yearly_widest_range(_obs(spark, tables_dir))
+
+
+def station_week_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's weekly mean daily maximum and its difference from the usual value for that week."""
+    return ops.week_anomaly(_tmax(spark, tables_dir))
