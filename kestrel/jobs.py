@@ -42,6 +42,8 @@ PARSERS: dict[str, Callable[[argparse.ArgumentParser], None]] = {}
 
 
 def job(name: str, *args: tuple):
+    """Register a command: its name, its argparse arguments, and the function that runs it."""
+
     def register(fn):
         JOBS[name] = fn
 
@@ -69,13 +71,13 @@ def _options(ns) -> dict[str, str]:
 @job("word_count", IN, OUT)
 def _word_count(spark, ns):
     counts = text.word_count(read_lines(spark, ns.input)).orderBy("word")
-    write_lines(counts, ns.output, text.word_count_line(counts))
+    write_lines(counts, ns.output, text.word_count_line())
 
 
 @job("word_count_raw", IN, OUT)
 def _word_count_raw(spark, ns):
     counts = text.word_count_raw(read_lines(spark, ns.input)).orderBy("word")
-    write_lines(counts, ns.output, text.word_count_line(counts))
+    write_lines(counts, ns.output, text.word_count_line())
 
 
 @job("subreddit_average", IN, OUT, (("--as-json",), {"action": "store_true"}))

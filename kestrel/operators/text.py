@@ -30,6 +30,6 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top_ranked(counts, [], "count", k).select("word", "count", F.col("rank").cast("int").alias("rank"))
 
 
-def word_count_line(counts: DataFrame):
+def word_count_line():
     """``word count`` text lines."""
     return F.concat_ws(" ", F.col("word"), F.col("count").cast("string"))

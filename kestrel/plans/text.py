@@ -45,7 +45,7 @@ def word_count_job(spark: SparkSession, tables_dir: str, output: str | None = No
     """Normalized word counts, sorted by word; writes ``word count`` lines to ``output``."""
     counts = word_count(_lines(spark, tables_dir)).orderBy("word")
     if output:
-        write_lines(counts, output, word_count_line(counts))
+        write_lines(counts, output, word_count_line())
     return counts
 
 
@@ -53,7 +53,7 @@ def word_count_raw_job(spark: SparkSession, tables_dir: str, output: str | None
     """Raw whitespace-token counts, sorted by token; writes ``word count`` lines to ``output``."""
     counts = word_count_raw(_lines(spark, tables_dir)).orderBy("word")
     if output:
-        write_lines(counts, output, word_count_line(counts))
+        write_lines(counts, output, word_count_line())
     return counts
 
 

@@ -61,7 +61,7 @@ def test_gzip_lines_round_trip(spark, tmp_path):
         f.write("b a\na\n")
     counts = word_count(read_lines(spark, str(src), partitions=2)).orderBy("word")
     out = tmp_path / "out"
-    write_lines(counts, str(out), word_count_line(counts))
+    write_lines(counts, str(out), word_count_line())
     written = sorted(r.value for r in spark.read.text(str(out)).collect())
     assert written == ["a 2", "b 1"]
 
