@@ -62,15 +62,16 @@ def hop_distances(
 
     Every predecessor at the minimum distance is kept; the source has
     distance 0 and a null predecessor.  Repeated edges count once.  The
-    edges are hash-partitioned by ``src`` once and cached (the cache keeps the partitioning, and a lost
-    block is rebuilt from the short parse lineage), so each round shuffles
-    only the frontier.  Each round's candidates are cached before the anti
-    join that removes nodes already reached: the cached relation is a barrier
-    that stops the optimizer from pushing that anti join into the edge
-    table, which would re-shuffle every edge in every round.  The rows found
-    in a round are checkpointed, so the result is a union of checkpointed
-    pieces with no lineage back to the edges, and a round's lineage never
-    reaches further back than the previous checkpoint.  The search stops
+    edges are hash-partitioned by ``src`` once and cached (the cache keeps
+    the partitioning, and a lost block is rebuilt from the short parse
+    lineage), so each round shuffles only the frontier.  Each round's
+    candidates are cached before the anti join that removes nodes already
+    reached: the cached relation is a barrier that stops the optimizer from
+    pushing that anti join into the edge table, which would re-shuffle every
+    edge in every round.  The rows found in a round are computed once into a
+    cache, counted, and checkpointed from it, so the result is a union of
+    checkpointed pieces with no lineage back to the edges, and a round's
+    lineage never reaches further back than the previous checkpoint.  The search stops
     after the round that reaches ``target``, or when nothing new is found.
     ``on_round(i, known)`` is called after round ``i`` (counted from 0)
     with every row known so far.
