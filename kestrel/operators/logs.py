@@ -23,6 +23,21 @@ def parse_access_log(lines: DataFrame, text: str = "value", replace_quotes: bool
     return lines.where(is_log_line(line)).select(*[c.alias(n) for n, c in cols.items()])
 
 
+def path_status(lines: DataFrame, text: str = "value") -> DataFrame:
+    """(path, status_class, requests, bytes): matching requests per path and status class (``2xx``, ``4xx``...)."""
+    from kestrel.functions.logs import log_field
+
+    line = F.col(text)
+    requests = lines.where(is_log_line(line)).select(
+        log_field(line, 5).alias("path"),
+        F.concat(F.substring(log_field(line, 6), 1, 1), F.lit("xx")).alias("status_class"),
+        log_field(line, 7).try_cast("bigint").alias("bytes"),
+    )
+    return requests.groupBy("path", "status_class").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")
+    )
+
+
 def malformed_lines(lines: DataFrame, text: str = "value") -> DataFrame:
     """Every line that does not match the grammar, unchanged."""
     return lines.where(~is_log_line(F.col(text))).select(text)

@@ -69,6 +69,15 @@ SELECT host, min(datetime) AS session_start, max(datetime) AS session_end, count
 FROM numbered GROUP BY host, session
 """
 
+PATH_REQUESTS_BY_STATUS_SQL = f"""
+SELECT regexp_extract(value, '{LOG_LINE}', 5) AS path,
+       substr(regexp_extract(value, '{LOG_LINE}', 6), 1, 1) || 'xx' AS status_class,
+       count(*)::BIGINT AS requests,
+       sum(TRY_CAST(regexp_extract(value, '{LOG_LINE}', 7) AS BIGINT))::BIGINT AS bytes
+FROM access_log WHERE {_MATCH}
+GROUP BY 1, 2
+"""
+
 MALFORMED_LOG_LINES_SQL = f"""
 SELECT value FROM access_log WHERE value IS NULL OR NOT {_MATCH}
 """
@@ -157,3 +166,8 @@ def stored_log_correlation_job(spark: SparkSession, tables_dir: str, table: str
 def host_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each host's requests split into sessions at gaps longer than ``gap_minutes``."""
     return ops.host_sessions(_requests(spark, tables_dir), gap_minutes)
+
+
+def path_requests_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and bytes per path and HTTP status class."""
+    return ops.path_status(_lines(spark, tables_dir))

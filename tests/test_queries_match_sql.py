@@ -56,6 +56,7 @@ CASES = [
     (logs.malformed_log_lines, logs.MALFORMED_LOG_LINES_SQL),
     (streams.host_traffic_stream, logs.HOST_TRAFFIC_SQL),
     (logs.host_sessions, logs.HOST_SESSIONS_SQL),
+    (logs.path_requests_by_status, logs.PATH_REQUESTS_BY_STATUS_SQL),
     (graph.shortest_path_job, graph.SHORTEST_PATH_SQL),
     (graph.hop_distances, graph.HOP_DISTANCES_SQL),
     (graph.search_trace, graph.SEARCH_TRACE_SQL),
