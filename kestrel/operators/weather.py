@@ -272,3 +272,42 @@ def week_anomaly(df: DataFrame) -> DataFrame:
     return weekly.join(usual, ["station", "week"]).select(
         "station", "year", "week", "mean_tmax", (F.col("mean_tmax") - F.col("usual")).alias("anomaly")
     )
+
+
+def dry_spells(obs: DataFrame) -> DataFrame:
+    """(station, longest_spell, spell_start): each station's longest run of consecutive dry days.
+
+    A day is dry when it has unflagged PRCP readings and all of them are 0;
+    a day without a reading ends a run.  Ties go to the earliest run.  Runs
+    are found in two levels so that a station with many rows is never one
+    task: inside each (station, month) in parallel, then the month pieces
+    (a few per month) are stitched per station where they touch.
+    """
+    readings = _unflagged_distinct(obs, ["PRCP"]).where(F.col("value").isNotNull())
+    dry = (
+        readings.groupBy("station", "date")
+        .agg(F.max("value").alias("wettest"))
+        .where(F.col("wettest") == 0)
+        .select("station", F.to_date("date", "yyyyMMdd").alias("day"))
+    )
+    dry = dry.withColumn("month", F.trunc("day", "month"))
+    in_month = Window.partitionBy("station", "month").orderBy("day")
+    prev = F.lag("day").over(in_month)
+    pieces = (
+        dry.withColumn("new", F.when(prev.isNull() | (F.datediff("day", prev) > 1), 1).otherwise(0))
+        .withColumn("piece", F.sum("new").over(in_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("station", "month", "piece")
+        .agg(F.min("day").alias("start"), F.max("day").alias("end"), F.count(F.lit(1)).alias("days"))
+    )
+    by_station = Window.partitionBy("station").orderBy("start")
+    prev_end = F.lag("end").over(by_station)
+    runs = (
+        pieces.withColumn("new", F.when(prev_end.isNull() | (F.datediff("start", prev_end) > 1), 1).otherwise(0))
+        .withColumn("run", F.sum("new").over(by_station.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("station", "run")
+        .agg(F.min("start").alias("start"), F.sum("days").alias("days"))
+    )
+    longest = keep_group_max(runs, ["station"], "days")
+    return longest.groupBy("station", "days").agg(F.min("start").alias("spell_start")).select(
+        "station", F.col("days").cast("bigint").alias("longest_spell"), "spell_start"
+    )

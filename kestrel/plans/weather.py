@@ -56,6 +56,24 @@ SELECT w.station, w.year, w.week, w.mean_tmax, w.mean_tmax - u.usual AS anomaly
 FROM weekly w JOIN usual u ON w.station = u.station AND w.week = u.week
 """
 
+STATION_DRY_SPELLS_SQL = """
+WITH d AS (
+    SELECT DISTINCT * FROM weather_obs WHERE observation = 'PRCP' AND qflag IS NULL AND value IS NOT NULL
+),
+dry AS (
+    SELECT station, strptime(date, '%Y%m%d')::DATE AS day FROM d GROUP BY station, date HAVING max(value) = 0
+),
+islands AS (
+    SELECT station, day, day - CAST(row_number() OVER (PARTITION BY station ORDER BY day) AS INTEGER) AS grp
+    FROM dry
+),
+runs AS (SELECT station, min(day) AS start, count(*) AS days FROM islands GROUP BY station, grp),
+best AS (SELECT station, max(days) AS days FROM runs GROUP BY station)
+SELECT r.station, r.days::BIGINT AS longest_spell, min(r.start) AS spell_start
+FROM runs r JOIN best b ON r.station = b.station AND r.days = b.days
+GROUP BY r.station, r.days
+"""
+
 STATION_MONTHLY_TMAX_SQL = """
 WITH d AS (SELECT DISTINCT * FROM weather_obs WHERE observation = 'TMAX' AND qflag IS NULL AND value IS NOT NULL)
 SELECT station, substr(date, 1, 6) AS month, count(*)::BIGINT AS readings,
@@ -161,3 +179,8 @@ def station_yearly_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_week_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's weekly mean daily maximum and its difference from the usual value for that week."""
     return ops.week_anomaly(_tmax(spark, tables_dir))
+
+
+def station_dry_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's longest run of consecutive dry days and when it started."""
+    return ops.dry_spells(_obs(spark, tables_dir))

@@ -38,6 +38,7 @@ CASES = [
     (pageviews.title_trend_by_day, pageviews.TITLE_TREND_BY_DAY_SQL),
     (weather.station_yearly_range, weather.STATION_YEARLY_RANGE_SQL),
     (weather.station_week_anomaly, weather.STATION_WEEK_ANOMALY_SQL),
+    (weather.station_dry_spells, weather.STATION_DRY_SPELLS_SQL),
     (weather.weather_etl_job, weather.WEATHER_ETL_SQL),
     (weather.widest_range_job, weather.WIDEST_RANGE_SQL),
     (weather.widest_range_sql_job, weather.WIDEST_RANGE_SQL),

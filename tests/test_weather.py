@@ -137,3 +137,14 @@ def test_steps_to_threshold_with_a_numeric_order(spark):
                                "key string, pos bigint, amount double")
     got = rows(ops.steps_to_threshold(df, "key", "pos", "amount", threshold=1000.0, block_width=2))
     assert got == [("k", _brute_steps([400, 400, -900, 500, 600, 300] * 3, 1000.0))]
+
+
+def test_dry_spells_cross_month_boundaries_and_need_all_readings_dry(spark):
+    data = [("S", d, "PRCP", v, None, None, "a", None) for d, v in [
+        ("20300129", 0), ("20300130", 0), ("20300131", 0), ("20300201", 0), ("20300202", 5),
+        ("20300203", 0), ("20300204", 0)]]
+    data += [("S", "20300130", "PRCP", 3, None, "X", "b", None),   # flagged: ignored
+             ("S", "20300203", "PRCP", 1, None, None, "b", None),   # a second reading makes the day wet
+             ("T", "20300101", "PRCP", 0, None, None, "a", None)]
+    got = sorted(rows(ops.dry_spells(_obs(spark, data))))
+    assert got == [("S", 4, dt.date(2030, 1, 29)), ("T", 1, dt.date(2030, 1, 1))]
