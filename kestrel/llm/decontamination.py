@@ -21,7 +21,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.text_batches import with_columns
@@ -107,6 +107,18 @@ def _scan(texts: pa.Array, windows: tuple[tuple[bytes, str], ...]) -> dict[str,
     }
 
 
+def _merged_spans(spans: Column) -> Column:
+    """Join overlapping ranges of a sorted array."""
+    last = lambda a: F.element_at(a, -1)
+    joined = lambda a, s: F.struct(last(a)["start"].alias("start"), F.greatest(last(a)["end"], s["end"]).alias("end"))
+    return F.aggregate(
+        spans, F.array().cast("array<struct<start:int, end:int>>"),
+        lambda a, s: F.when(F.size(a) == 0, F.array(s))
+        .when(last(a)["end"] < s["start"], F.concat(a, F.array(s)))
+        .otherwise(F.concat(F.slice(a, 1, F.size(a) - 1), F.array(joined(a, s)))),
+    )
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: list[str] | None = None,
     size: int = WINDOW_WORDS, max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
@@ -134,9 +146,10 @@ def find_contamination(
     folder = scratch_path(docs.sparkSession, "contamination")
     for block in range(blocks):
         scanned(collected(block), [doc_id]).where("size(item_ids) > 0").write.parquet(f"{folder}/block={block}")
-    merged = docs.sparkSession.read.parquet(folder).groupBy(F.col(doc_id).alias("__id")).agg(
+    found = docs.sparkSession.read.parquet(folder)
+    merged = found.groupBy(F.col(doc_id).alias("__id")).agg(
         *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(f"__{c}") for c in ("hit_words", "item_ids", "spans")]
-    )
+    ).withColumn("__spans", _merged_spans("__spans"))
     plain = scanned((), keep)
     return plain.join(merged, plain[doc_id].eqNullSafe(merged["__id"]), "left").select(
         *[F.coalesce(f"__{c}", c).alias(c) if c in ("hit_words", "item_ids", "spans") else f"`{c}`" for c in plain.columns]

@@ -108,6 +108,12 @@ def byte_sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[offsets])
 
 
+def _sizes(values: pa.Array) -> list[int]:
+    """Length of each text in bytes, or of each array in elements."""
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return length(values).fill_null(0).to_pylist()
+
+
 def text_slices(sizes: Sequence[int]) -> Iterator[tuple[int, int]]:
     """Row ranges of at most BATCH_BYTES in all, or of one longer text."""
     start, held = 0, 0
@@ -127,7 +133,7 @@ def with_columns(
     text: str = "text",
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add the columns that ``compute`` derives from batches of the text column.
+    """Add the columns that ``compute`` derives from batches of the text (or array) column.
 
     ``fields`` declares them (``"n_words long, ..."``).  A column of ``df`` with
     the name of a new one is replaced; ``keep`` names the other columns to
@@ -141,8 +147,7 @@ def with_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            sizes = pc.binary_length(whole.column("__text")).fill_null(0).to_pylist()
-            for start, stop in text_slices(sizes):
+            for start, stop in text_slices(_sizes(whole.column("__text"))):
                 batch = whole.slice(start, stop - start)
                 made = compute(batch.column("__text"))
                 columns = [batch.column(c) for c in kept] + [
