@@ -109,7 +109,9 @@ def byte_sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _sizes(values: pa.Array) -> list[int]:
-    """Length of each text in bytes, or of each array in elements."""
+    """Length of each text in bytes, or of each array in elements; for other values their mean size."""
+    if pa.types.is_struct(values.type):
+        return [values.nbytes // max(1, len(values))] * len(values)
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return length(values).fill_null(0).to_pylist()
 
