@@ -40,6 +40,34 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class ScratchTables:
+    """Intermediate tables of one computation, in a folder of their own under the shared checkpoint root.
+
+    A stored table cuts lineage and survives lost executors.  Drop those that
+    the result does not read; the rest lives as long as the result is needed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = scratch_path(spark, purpose)
+        self.names: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and return the table read back."""
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        self.names.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables stored here (default: all of them)."""
+        for name in names or tuple(self.names):
+            if name in self.names:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                self.names.discard(name)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
