@@ -10,6 +10,7 @@ keep their ids for later batches of the same task.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 import re
@@ -20,9 +21,9 @@ from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.llm.text_batches import with_columns
 from kestrel.sources.tables import load_table
@@ -53,7 +54,7 @@ _NEWER = re.compile(f"[{NEW_LETTERS}{NEW_DIGITS}]")
 _PIECES_WITHOUT_NEWER = _split_pattern(rf"[\p{{L}}--[{NEW_LETTERS}]]", rf"[\p{{N}}--[{NEW_DIGITS}]]")
 
 #: Pieces whose ids a task remembers between batches.
-MAX_KNOWN_PIECES = 400_000
+MAX_KNOWN_PIECES = 200_000
 #: Pieces whose merges are replayed in one go; more of them leave the processor's cache.
 MERGED_TOGETHER = 4_000
 
@@ -63,17 +64,17 @@ def split_pieces(text: str) -> list[str]:
     return (_PIECES_WITHOUT_NEWER if _NEWER.search(text) else _PIECES).findall(text)
 
 
+def _read_ranks(rank_lines: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+
+
 class BytePairs:
     """A table of ranks, and the ids of pieces encoded so far."""
 
     def __init__(self, rank_lines: bytes):
-        self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_lines.splitlines()) if t}
-        size = max(self.ranks.values()) + 1
-        self.tokens = [b""] * size
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
+        self.ranks = _read_ranks(rank_lines)
         #: Rank of the token that two neighbours make, by left * base + right.
-        self.base = size + 2
+        self.base = max(self.ranks.values()) + 3
         self.pairs = {
             self.ranks[token[:i]] * self.base + self.ranks[token[i:]]: rank
             for token, rank in self.ranks.items()
@@ -196,20 +197,30 @@ def encode_texts(docs: DataFrame, rank_lines: bytes, text: str = "text", keep: l
     return with_columns(docs, encode, "token_ids array<int>", text, keep)
 
 
+@lru_cache(maxsize=1)
+def _tokens(rank_lines: bytes) -> pa.Array:
+    """The bytes of every token, at its rank."""
+    ranks = _read_ranks(rank_lines)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.large_binary())
+
+
+def decode_batch(lists: pa.Array, rank_lines: bytes) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    lists = lists.fill_null([]) if lists.null_count else lists
+    data = _tokens(rank_lines).take(lists.flatten())
+    _, at, content = data.buffers()
+    at = np.frombuffer(at, dtype=np.int64)[: len(data) + 1] if len(data) else np.zeros(1, dtype=np.int64)
+    offsets = at[np.concatenate([[0], np.cumsum(np.diff(np.asarray(lists.offsets)))])]
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets.astype(np.int32)), content])
+
+
 def decode_ids(tokens: DataFrame, rank_lines: bytes, ids: str = "token_ids", keep: list[str] | None = None) -> DataFrame:
     """Add ``decoded``, the bytes that the token ids stand for; null ids decode to no bytes."""
     ranks = tokens.sparkSession.sparkContext.broadcast(rank_lines)
-
-    def decode(lists: pa.Array) -> dict[str, object]:
-        lists = lists.fill_null([]) if lists.null_count else lists
-        lengths = np.diff(np.asarray(lists.offsets))
-        data = pa.array(_table(ranks.value).tokens, pa.large_binary()).take(lists.flatten())
-        _, at, content = data.buffers()
-        at = np.frombuffer(at, dtype=np.int64)[: len(data) + 1] if len(data) else np.zeros(1, dtype=np.int64)
-        offsets = at[np.concatenate([[0], np.cumsum(lengths)])]
-        return {"decoded": pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets.astype(np.int32)), content])}
-
-    return with_columns(tokens, decode, "decoded binary", ids, keep)
+    return with_columns(tokens, lambda lists: {"decoded": decode_batch(lists, ranks.value)}, "decoded binary", ids, keep)
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -217,8 +228,15 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
         rank_lines = file.read()
     encoded = encode_texts(load_table(spark, tables_dir, "documents", ["doc_id", "text"]), rank_lines, keep=["doc_id"])
-    return decode_ids(encoded, rank_lines).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ranks = spark.sparkContext.broadcast(rank_lines)
+    digest = lambda values: [hashlib.sha256(v.as_buffer()).hexdigest() for v in values]
+
+    def digests(ids: pa.Array) -> dict[str, object]:
+        # Digests are taken where the ids are, so neither they nor the decoded bytes travel on.
+        return {
+            "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
+            "ids_sha256": digest(pc.binary_join(ids.cast(pa.list_(pa.string())), ",")),
+            "decoded_sha256": digest(decode_batch(ids, ranks.value)),
+        }
+
+    return with_columns(encoded, digests, "n_tokens long, ids_sha256 string, decoded_sha256 string", "token_ids", ["doc_id"])
