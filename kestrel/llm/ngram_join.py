@@ -29,14 +29,16 @@ from pyspark.sql.window import Window
 
 from kestrel.llm.text_batches import Words, scrambled, text_slices, window_hashes, with_columns
 from kestrel.operators.components import connected_components
-from kestrel.session import ScratchTables
+from kestrel.session import ScratchTables, broadcast_or_merge
 from kestrel.sources.tables import load_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 80  # per cent
 BUCKETS = 1 << 18
 #: Hubs that each member of a crowd is compared with at most, for any number of shared shingles.
-HUB_CHOICES = 3
+HUB_CHOICES = 8
+#: Words of 64 bits in a set's signature.
+SIGNATURE_WORDS = 8
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +66,16 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
     return values, np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
+def signatures(shingles: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """Per set, for each of 512 bits, whether an odd number of its shingles fall on it.
+
+    Two sets differ in at least as many shingles as their signatures in bits.
+    """
+    width = 64 * SIGNATURE_WORDS
+    hits = np.bincount(row * width + (shingles >> np.uint64(40)).astype(np.int64) % width, minlength=rows * width)
+    return np.packbits((hits & 1).astype(bool).reshape(rows, width), axis=1).view(np.int64)
+
+
 def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(20)) % np.uint64(BUCKETS)
 
@@ -113,12 +125,13 @@ def with_prefixes(docs: DataFrame, counts: np.ndarray, text: str, keep: list[str
         digest = lambda values, borders: [xxhash.xxh3_128_digest(values[a:b].tobytes()) for a, b in zip(borders[:-1], borders[1:])]
         prefix = pa.StructArray.from_arrays([pa.array(tokens), pa.array(frequency[chosen] > common)], ["token", "common"])
         return {
-            "n_shingles": sizes, "set_key": pa.array(digest(shingles, first), pa.binary()),
+            "n_shingles": sizes, "signature": pa.array(list(signatures(shingles, row, len(texts))), pa.list_(pa.int64())),
+            "set_key": pa.array(digest(shingles, first), pa.binary()),
             "prefix_key": pa.array(digest(tokens, ends), pa.binary()),
             "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), prefix),
         }
 
-    fields = "n_shingles long, set_key binary, prefix_key binary, prefix array<struct<token:long, common:boolean>>"
+    fields = "n_shingles long, signature array<long>, set_key binary, prefix_key binary, prefix array<struct<token:long, common:boolean>>"
     return with_columns(docs, sort_sets, fields, text, keep)
 
 
@@ -126,12 +139,40 @@ def _similar_sizes(a: str, b: str, similarity: int) -> str:
     return f"100 * least({a}, {b}) >= {similarity} * greatest({a}, {b})"
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    common, both = F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y")
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= similarity * (both - common)).select("a", "b")
+def _may_be_similar(n: str, m: str, x: list[str], y: list[str], similarity: int) -> str:
+    """Whether sets of sizes n and m can be similar enough, given the words of their signatures."""
+    bits = " + ".join(f"bit_count({a} ^ {b})" for a, b in zip(x, y))
+    return f"{100 - similarity} * ({n} + {m}) >= {100 + similarity} * ({bits})"
+
+
+class SetComparison:
+    """Compares the shingle sets of given pairs of documents, reading only the texts it needs."""
+
+    def __init__(self, docs: DataFrame, members: DataFrame, similarity: int, scratch: ScratchTables):
+        self.docs, self.members, self.similarity, self.scratch = docs, members, similarity, scratch
+
+    def linked(self, pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (a, b) that are similar enough.  Signatures rule out most others before any text is read."""
+        side = lambda *names: self.members.select(*[F.col(c).alias(n) for c, n in zip(("class", "n", "signature"), names)])
+        words = lambda column: [f"{column}[{i}]" for i in range(SIGNATURE_WORDS)]
+        likely = (
+            pairs.join(side("a", "n", "s"), "a").join(side("b", "m", "t"), "b")
+            .where(_may_be_similar("n", "m", words("s"), words("t"), self.similarity)).select("a", "b")
+        )
+        likely = self.scratch.store(likely, f"{name}-likely")
+        needed = self.scratch.store(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), f"{name}-ids")
+        texts = self.docs.join(broadcast_or_merge(needed), "id", "left_semi")
+
+        def list_sets(column: pa.Array) -> dict[str, object]:
+            shingles, first = shingle_sets(column)
+            return {"shingles": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))}
+
+        sets = self.scratch.store(with_columns(texts, list_sets, "shingles array<long>", "text", ["id"]), f"{name}-sets")
+        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
+        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+        common, both = F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y")
+        similar = likely.join(left, "a").join(right, "b").where(100 * common >= self.similarity * (both - common))
+        return self.scratch.store(similar.select("a", "b"), name)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: int = MIN_SIMILARITY) -> DataFrame:
@@ -146,12 +187,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     prefixes = with_prefixes(docs, bucket_counts(docs, "text"), "text", ["id"], similarity)
 
     # Documents by class (equal sets) and group (equal prefixes and sizes), each named by its smallest id.
-    keys = scratch.store(prefixes.select("id", "n_shingles", "set_key", "prefix_key"), "keys")
+    keys = scratch.store(prefixes.select("id", "n_shingles", "signature", "set_key", "prefix_key"), "keys")
     classes = keys.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("id").alias("class"), F.first("n_shingles").alias("n"), F.first("prefix_key").alias("prefix_key")
+        F.min("id").alias("class"), F.first("n_shingles").alias("n"), F.first("prefix_key").alias("prefix_key"),
+        F.first("signature").alias("signature"),
     )
     groups = classes.groupBy("prefix_key", "n").agg(F.min("class").alias("group"))
-    members = scratch.store(classes.join(groups, ["prefix_key", "n"]).select("class", "group", "n"), "members")
+    members = scratch.store(classes.join(groups, ["prefix_key", "n"]).select("class", "group", "n", "signature"), "members")
 
     # Prefix shingles that more than one group has.  Rare ones are few enough to be looked at side by side.
     postings = prefixes.select("id", F.explode("prefix").alias("p")).select("id", "p.token", "p.common")
@@ -163,18 +205,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     # Members of a group share all of its prefix, so the group itself counts as one more common shingle.
     crowds = members.groupBy("group").agg(F.count("*").alias("c")).where("c > 1").select("group")
-    shared = postings.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
-
-    # Shingle sets of all documents that will be compared.
-    compared = postings.join(shared, "token").select(F.col("id").alias("group")).union(crowds).distinct()
-    needed = members.join(compared, "group", "left_semi").select(F.col("class").alias("id"))
-    texts = docs.join(needed.hint("shuffle_hash"), "id", "left_semi")
-
-    def list_sets(column: pa.Array) -> dict[str, object]:
-        shingles, first = shingle_sets(column)
-        return {"shingles": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))}
-
-    sets = scratch.store(with_columns(texts, list_sets, "shingles array<long>", "text", ["id"]), "sets")
+    compare = SetComparison(docs, members, similarity, scratch)
 
     # First comparisons: members with the first of their group, groups with a few hubs per crowd.
     choice = F.pmod("token", F.lit(HUB_CHOICES))
@@ -184,27 +215,30 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"))
     )
     in_group = members.where("class <> group").select(F.col("class").alias("a"), F.col("group").alias("b"))
-    links = scratch.store(_linked(to_hubs.unionByName(in_group).distinct(), sets, similarity), "links")
+    links = compare.linked(to_hubs.unionByName(in_group).distinct(), "links")
 
     # All comparisons left: between components that share a shingle, each member of one with each of the other.
     joined = connected_components(links, "a", "b")
+    # Every other word of a signature folded into one: still a bound, and short enough to travel with each shingle.
+    folded = [F.expr(" ^ ".join(f"signature[{i}]" for i in range(k, SIGNATURE_WORDS, 2))).alias(f"s{k}") for k in (0, 1)]
     place = members.join(joined, members["class"] == joined["node"], "left").select(
-        "class", "group", "n", F.coalesce("component", "class").alias("component")
+        "class", "group", "n", F.coalesce("component", "class").alias("component"), *folded
     )
-    by_token = postings.select("token", F.col("id").alias("group")).join(place, "group")
-    by_group = place.join(crowds, "group").select("group", F.xxhash64("group").alias("token"), "class", "n", "component")
+    by_token = postings.select("token", F.col("id").alias("group")).join(place, "group").drop("group")
+    by_group = place.join(crowds, "group").select(F.xxhash64("group").alias("token"), "class", "n", "component", "s0", "s1")
     listed = by_token.unionByName(by_group)
     mixed = listed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("token")
-    listed = scratch.store(listed.join(mixed, "token").select("token", "class", "n", "component"), "unjoined")
+    listed = scratch.store(listed.join(mixed, "token").select("token", "class", "n", "component", "s0", "s1"), "unjoined")
     sides = listed.select("token", "component").distinct()
-    left = listed.select("token", "component", F.col("class").alias("a"), "n")
-    right = listed.select("token", F.col("component").alias("other"), F.col("class").alias("b"), F.col("n").alias("m"))
+    left = listed.select("token", "component", F.col("class").alias("a"), "n", "s0", "s1")
+    right = listed.toDF("token", "b", "m", "other", "t0", "t1")
     between = (
         sides.join(sides.withColumnRenamed("component", "other"), "token").where("component < other")
         .join(left, ["token", "component"]).join(right, ["token", "other"])
-        .where(_similar_sizes("n", "m", similarity)).select("a", "b").distinct()
+        .where(_similar_sizes("n", "m", similarity)).where(_may_be_similar("n", "m", ["s0", "s1"], ["t0", "t1"], similarity))
+        .select("a", "b").distinct()
     )
-    more = scratch.store(_linked(between, sets, similarity), "more-links")
+    more = compare.linked(between, "more-links")
     final = connected_components(links.unionByName(more), "a", "b")
     labels = scratch.store(
         classes.select("set_key", "class").join(final.withColumnRenamed("node", "class"), "class", "left")
