@@ -38,7 +38,7 @@ BUCKETS = 1 << 18
 #: Hubs that each member of a crowd is compared with at most, for any number of shared shingles.
 HUB_CHOICES = 8
 #: Words of 64 bits in a set's signature.
-SIGNATURE_WORDS = 8
+SIGNATURE_WORDS = 32
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -66,14 +66,19 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray
     return values, np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
-def signatures(shingles: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """Per set, for each of 512 bits, whether an odd number of its shingles fall on it.
+def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Per set, for each of 64 * SIGNATURE_WORDS bits, whether an odd number of its shingles fall on it.
 
     Two sets differ in at least as many shingles as their signatures in bits.
     """
-    width = 64 * SIGNATURE_WORDS
-    hits = np.bincount(row * width + (shingles >> np.uint64(40)).astype(np.int64) % width, minlength=rows * width)
-    return np.packbits((hits & 1).astype(bool).reshape(rows, width), axis=1).view(np.int64)
+    width, out = 64 * SIGNATURE_WORDS, []
+    for at in range(0, len(first) - 1, 1000):
+        borders = first[at : at + 1001]
+        row = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
+        bit = (shingles[borders[0] : borders[-1]] >> np.uint64(40)).astype(np.int64) % width
+        odd = np.bincount(row * width + bit, minlength=(len(borders) - 1) * width) & 1
+        out.append(np.packbits(odd.astype(bool).reshape(-1, width), axis=1).view(np.int64))
+    return np.concatenate(out)
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -125,7 +130,7 @@ def with_prefixes(docs: DataFrame, counts: np.ndarray, text: str, keep: list[str
         digest = lambda values, borders: [xxhash.xxh3_128_digest(values[a:b].tobytes()) for a, b in zip(borders[:-1], borders[1:])]
         prefix = pa.StructArray.from_arrays([pa.array(tokens), pa.array(frequency[chosen] > common)], ["token", "common"])
         return {
-            "n_shingles": sizes, "signature": pa.array(list(signatures(shingles, row, len(texts))), pa.list_(pa.int64())),
+            "n_shingles": sizes, "signature": pa.array(list(signatures(shingles, first)), pa.list_(pa.int64())),
             "set_key": pa.array(digest(shingles, first), pa.binary()),
             "prefix_key": pa.array(digest(tokens, ends), pa.binary()),
             "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), prefix),
@@ -229,13 +234,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     listed = by_token.unionByName(by_group)
     mixed = listed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("token")
     listed = scratch.store(listed.join(mixed, "token").select("token", "class", "n", "component", "s0", "s1"), "unjoined")
-    sides = listed.select("token", "component").distinct()
-    left = listed.select("token", "component", F.col("class").alias("a"), "n", "s0", "s1")
+    left = listed.toDF("token", "a", "n", "component", "s0", "s1")
     right = listed.toDF("token", "b", "m", "other", "t0", "t1")
     between = (
-        sides.join(sides.withColumnRenamed("component", "other"), "token").where("component < other")
-        .join(left, ["token", "component"]).join(right, ["token", "other"])
-        .where(_similar_sizes("n", "m", similarity)).where(_may_be_similar("n", "m", ["s0", "s1"], ["t0", "t1"], similarity))
+        # All of this is part of the join condition, so only likely pairs leave the join.
+        left.join(right, "token").where("component < other").where(_similar_sizes("n", "m", similarity))
+        .where(_may_be_similar("n", "m", ["s0", "s1"], ["t0", "t1"], similarity))
         .select("a", "b").distinct()
     )
     more = compare.linked(between, "more-links")
