@@ -167,7 +167,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             kept.append(b" ".join(words[i] for i in np.flatnonzero(keep).tolist()) if ranges else b" ".join(words))
         return {"n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(kept, pa.binary()).cast(pa.string())}
 
-    joined = docs.join(broadcast_or_merge(covered), "id", "left").select(F.col("id").alias(doc_id), F.struct("text", "covered").alias("document"))
+    joined = docs.join(covered.hint("merge"), "id", "left").select(F.col("id").alias(doc_id), F.struct("text", "covered").alias("document"))
     return with_columns(joined, remove, "n_words long, n_removed long, kept_text string", "document", [doc_id])
 
 
