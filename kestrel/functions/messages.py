@@ -29,8 +29,13 @@ CALL_FIELDS = (
 
 
 def payload_text(value: Column) -> Column:
-    """A binary payload decoded as UTF-8 text."""
-    return F.decode(value, "UTF-8")
+    """A binary payload as text; null if it is not UTF-8."""
+    return F.try_validate_utf8(value.cast("string"))
+
+
+def repaired_text(value: Column) -> Column:
+    """A binary payload as text, with a replacement character for every byte that is not UTF-8."""
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def finite_number(text: Column) -> Column:

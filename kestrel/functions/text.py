@@ -26,4 +26,4 @@ def raw_tokens(text: Column) -> Column:
 
 def normalized_words(text: Column, pattern: str = WORD_SEPARATORS) -> Column:
     """Lower-cased words between runs of ``pattern`` (Unicode case mapping)."""
-    return split_tokens(F.lower(text), pattern)
+    return F.transform(split_tokens(text, pattern), F.lower)

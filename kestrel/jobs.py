@@ -34,7 +34,7 @@ from kestrel.sources.files import (
 )
 from kestrel.sources.schemas import COLOUR_SCHEMA, COMMENT_SCHEMA, DAILY_TMAX_SCHEMA, OBSERVATION_SCHEMA
 from kestrel.sources.tables import read_table, write_table
-from kestrel.streaming.runner import run_append, run_changelog
+from kestrel.streaming.runner import run_split, run_changelog
 from kestrel.streaming.sources import stream_lines, stream_messages, stream_pagecounts
 
 JOBS: dict[str, Callable[[SparkSession, argparse.Namespace], DataFrame | None]] = {}
@@ -242,10 +242,8 @@ def _hourly_views_stream(spark, ns):
 def _call_record_stream(spark, ns):
     opts = {"subscribe": ns.topic, **_options(ns)} if ns.format == "kafka" else {"path": ns.topic, **_options(ns)}
     source = stream_messages(spark, ns.format, opts)
-    run_append(messages.call_records(source), f"{ns.output}/records", f"{ns.checkpoint}/records",
-               _trigger(ns), ns.timeout)
-    run_append(messages.invalid_call_lines(source), f"{ns.output}/quarantine", f"{ns.checkpoint}/quarantine",
-               _trigger(ns), ns.timeout)
+    outputs = {f"{ns.output}/records": messages.call_records, f"{ns.output}/quarantine": messages.invalid_call_lines}
+    run_split(source, outputs, ns.checkpoint, _trigger(ns), ns.timeout)
 
 
 @job("colour_model_comparison", IN, (("--seed",), {"type": int, "default": 42}))

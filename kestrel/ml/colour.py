@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.colour import (
     as_columns,
-    display_colour,
     hsv_sql,
     lab_sql,
     lab_to_rgb_bytes,
@@ -88,7 +87,10 @@ def fit_classifier(
     else:
         raise ValueError(f"unknown model {model!r}")
     to_word = IndexToString(inputCol="prediction", outputCol="predicted_word", labels=indexer.labels)
-    return Pipeline(stages=[*stages, indexer, assembler, clf, to_word]).fit(train)
+    fitted = Pipeline(stages=[*stages, indexer, assembler, clf, to_word]).fit(train)
+    # A word that training never saw gets a label of its own, which no prediction meets.
+    indexer.setHandleInvalid("keep")
+    return fitted
 
 
 def scoring_model(model: PipelineModel) -> PipelineModel:
@@ -104,29 +106,32 @@ def predict_words(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.select("R", "G", "B", "word", F.col("predicted_word").alias("prediction"))
 
 
-def prediction_grid(spark, model: PipelineModel, lum: float = 70.0, resolution: int = 256) -> DataFrame:
+def word_colours(samples: DataFrame) -> DataFrame:
+    """(word, display_rgb): the mean colour of each word's samples, as ``#rrggbb``."""
+    mean = [F.round(F.avg(c)).cast("int") for c in RGB]
+    return samples.where(F.col("word").isNotNull()).groupBy("word").agg(F.format_string("#%02x%02x%02x", *mean).alias("display_rgb"))
+
+
+def prediction_grid(model: PipelineModel, samples: DataFrame, lum: float = 70.0, resolution: int = 256) -> DataFrame:
     """(labA, labB, R, G, B, word, display_rgb) over a LAB slice at luminance ``lum``.
 
     labA and labB each take ``resolution`` evenly spaced values from -100 to
     100 inclusive; R, G, B are the exact inverse of the LAB conversion,
     clipped to 0-255 and rounded.  ``word`` is the model's prediction and
-    ``display_rgb`` a fixed display colour for it.
+    ``display_rgb`` the mean colour of that word's ``samples``.
     """
     last = F.lit(float(resolution - 1))
     a_index = (F.col("id") % resolution).cast("double")
     b_index = F.floor(F.col("id") / resolution).cast("double")
-    grid = spark.range(resolution * resolution).select(
+    grid = samples.sparkSession.range(resolution * resolution).select(
         (F.lit(-100.0) + F.lit(200.0) * a_index / last).alias("labA"),
         (F.lit(-100.0) + F.lit(200.0) * b_index / last).alias("labB"),
     )
     rgb = lab_to_rgb_bytes(F.lit(float(lum)), F.col("labA"), F.col("labB"))
     grid = grid.select("labA", "labB", *[c.alias(n) for n, c in rgb.items()])
     scored = scoring_model(model).transform(grid)
-    return scored.select(
-        "labA", "labB", "R", "G", "B",
-        F.col("predicted_word").alias("word"),
-        display_colour(F.col("predicted_word")).alias("display_rgb"),
-    )
+    scored = scored.select("labA", "labB", "R", "G", "B", F.col("predicted_word").alias("word"))
+    return scored.join(word_colours(samples), "word", "left").select("labA", "labB", "R", "G", "B", "word", "display_rgb")
 
 
 MODELS = (("RGB-MLP", "rgb", "mlp"), ("RGB-Forest", "rgb", "forest"), ("LAB-MLP", "lab", "mlp"), ("LAB-Forest", "lab", "forest"))

@@ -107,7 +107,9 @@ def epoch_day(created_utc: str = "created_utc"):
     """UTC calendar day of whole epoch seconds held as text; null when not an integer."""
     text = F.col(created_utc)
     seconds = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    # A day number beyond the calendar of four-digit years is no creation date.
+    day = F.floor(seconds / F.lit(86400))
+    return F.when(day.between(-719162, 2932896), F.date_from_unix_date(day.try_cast("int")))
 
 
 def epoch_hour_of_day(created_utc: str = "created_utc"):
@@ -187,9 +189,9 @@ def reply_depth(df: DataFrame) -> DataFrame:
             "id", "name", "link_id",
             F.col("parent_id").alias("anc"),
             F.lit(1).cast("bigint").alias("hops"),
-            F.col("parent_id").startswith("t3_").alias("done"),
-            # A comment naming itself as parent never reaches its post.
-            (F.col("parent_id") == F.col("name")).alias("broken"),
+            F.coalesce(F.col("parent_id").startswith("t3_"), F.lit(False)).alias("done"),
+            # A comment that names no parent, or itself, never reaches its post.
+            (F.col("parent_id").isNull() | F.col("parent_id").eqNullSafe(F.col("name"))).alias("broken"),
         ),
         0,
     )

@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.messages import CALL_FIELDS, call_record_columns, payload_text, point_fields
-
-
-def message_text(messages: DataFrame) -> DataFrame:
-    """Messages with ``value`` decoded from UTF-8 bytes to text; other columns kept."""
-    return messages.withColumn("value", payload_text(F.col("value")))
+from kestrel.functions.messages import CALL_FIELDS, call_record_columns, payload_text, point_fields, repaired_text
 
 
 def _point_cols(messages: DataFrame) -> DataFrame:
@@ -26,11 +21,9 @@ def stream_points(messages: DataFrame) -> DataFrame:
 
 
 def malformed_points(messages: DataFrame) -> DataFrame:
-    """(partition, offset, value) of the messages that are not points."""
+    """(partition, offset, value) of the messages that are not points, with their bytes as received."""
     parsed = _point_cols(messages)
-    return parsed.where(F.col("x").isNull() | F.col("y").isNull()).select(
-        "partition", "offset", payload_text(F.col("value")).alias("value")
-    )
+    return parsed.where(F.col("x").isNull() | F.col("y").isNull()).select("partition", "offset", "value")
 
 
 def regression_sums() -> list[Column]:
@@ -42,30 +35,27 @@ def regression_sums() -> list[Column]:
         F.sum(x * y).alias("sumxy"),
         F.sum(x * x).alias("sumx2"),
         F.count(F.lit(1)).alias("n"),
-        F.min(x).alias("minx"),
-        F.max(x).alias("maxx"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
     ]
 
 
 def regression_line(sums: DataFrame) -> DataFrame:
     """(sumx, sumy, sumxy, sumx2, n, slope, intercept) from the running sums.
 
-    slope = (Σxy − ΣxΣy/n) / (Σx² − (Σx)²/n) and intercept = (Σy − slope·Σx)/n;
-    both are null when there are no points or every x is equal.
+    The line comes from running means and central moments, which stay exact
+    enough for x values that are large next to their spread (such as epoch
+    seconds); it is null when there are no points or every x is equal.
     """
-    n = F.col("n").cast("double")
     sx, sy, sxy, sx2 = (F.col(c) for c in ("sumx", "sumy", "sumxy", "sumx2"))
-    defined = (F.col("n") > 0) & (F.col("minx") < F.col("maxx"))
-    slope = F.when(defined, (sxy - sx * sy / n) / (sx2 - sx * sx / n))
-    intercept = F.when(defined, (sy - slope * sx) / n)
     return sums.select(
         F.coalesce(sx, F.lit(0.0)).alias("sumx"),
         F.coalesce(sy, F.lit(0.0)).alias("sumy"),
         F.coalesce(sxy, F.lit(0.0)).alias("sumxy"),
         F.coalesce(sx2, F.lit(0.0)).alias("sumx2"),
         F.col("n"),
-        slope.alias("slope"),
-        intercept.alias("intercept"),
+        "slope",
+        "intercept",
     )
 
 
@@ -88,7 +78,7 @@ def invalid_call_lines(messages: DataFrame) -> DataFrame:
 
 def _call_lines(messages: DataFrame) -> tuple[Column, DataFrame]:
     lines = messages.select(
-        "partition", "offset", F.explode(F.split(payload_text(F.col("value")), "\n")).alias("line")
+        "partition", "offset", F.explode(F.split(repaired_text(F.col("value")), "\n")).alias("line")
     ).where(F.col("line") != F.lit(""))
     valid, typed = call_record_columns(F.col("line"))
     out = lines.select("partition", "offset", "line", valid.alias("__valid"), *[c.alias(n) for n, c in typed.items()])

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.formatting import order_line
-from kestrel.session import DEFAULT_BROADCAST_ROWS, broadcast_or_merge
 
 Keys = Iterable[int] | DataFrame | None
 
@@ -47,20 +46,18 @@ def part_names_by_order(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     )
 
 
-def order_parts(orders: DataFrame, lineitem: DataFrame, part: DataFrame, keys: Keys = None,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def order_parts(orders: DataFrame, lineitem: DataFrame, part: DataFrame, keys: Keys = None) -> DataFrame:
     """(orderkey, totalprice, part_names) for listed orders with at least one matching part.
 
     The key filter is applied to both ``orders`` and ``lineitem`` before the
-    joins, so it reaches both scans.  The (filtered) orders are broadcast
-    only when counted below ``max_broadcast_rows``; otherwise both sides meet
-    in a sort-merge join.
+    joins, so it reaches both scans.  Both sides hold one row per order and
+    meet in a sort-merge join.
     """
     o = _restrict(orders, "o_orderkey", keys).select(
         F.col("o_orderkey").alias("orderkey"), F.col("o_totalprice").alias("totalprice")
     )
     li = _restrict(lineitem, "l_orderkey", keys)
-    return broadcast_or_merge(o, max_broadcast_rows).join(part_names_by_order(li, part), "orderkey")
+    return o.hint("merge").join(part_names_by_order(li, part), "orderkey")
 
 
 def order_report(df: DataFrame) -> DataFrame:
@@ -70,18 +67,15 @@ def order_report(df: DataFrame) -> DataFrame:
     )
 
 
-def denormalize_orders(orders: DataFrame, lineitem: DataFrame, part: DataFrame,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def denormalize_orders(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """``orders.*`` plus ``part_names``; orders without a matching part are dropped.
 
     The names are aggregated per order key first, then joined to ``orders``
-    once.  ``orders`` is broadcast only when counted below
-    ``max_broadcast_rows``; beyond that the join is a sort-merge join in which
-    only ``orders`` is shuffled (the aggregate is already partitioned by the
-    order key).
+    once, in a sort-merge join in which only ``orders`` is shuffled (the
+    aggregate is already partitioned by the order key).
     """
     names = part_names_by_order(lineitem, part)
-    side = broadcast_or_merge(orders, max_broadcast_rows)
+    side = orders.hint("merge")
     return side.join(names, side["o_orderkey"] == names["orderkey"]).select(*orders.columns, "part_names")
 
 

@@ -78,7 +78,7 @@ def daily_top_titles(df: DataFrame, k: int = 10) -> DataFrame:
 def hour_mismatches(df: DataFrame) -> DataFrame:
     """Rows whose first-field hour differs from the hour in their file name."""
     with_hour = df.withColumn("file_hour", file_hour())
-    return with_hour.where(F.col("file_hour").isNull() | (F.col("hour") != F.col("file_hour")))
+    return with_hour.where(F.col("file_hour").isNull() | ~F.col("hour").eqNullSafe(F.col("file_hour")))
 
 
 def approx_titles_per_hour(df: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -120,12 +120,12 @@ def title_trend_by_day(df: DataFrame) -> DataFrame:
     """(day, title, views, change): daily views per title and the change from the title's previous day.
 
     ``change`` compares with the calendar day before; it is null when the
-    title had no views that day.  The previous day comes from joining the
+    title had no views that day or the day is not a date.  The previous day comes from joining the
     daily totals with themselves shifted by one day on (day, title), after
     aggregation, so a busy title is one row per day, not its page-count rows.
     """
     daily = df.groupBy(F.substring("hour", 1, 8).alias("day"), "title").agg(F.sum("views").alias("views"))
-    as_date = F.to_date(F.col("day"), "yyyyMMdd")
+    as_date = F.try_to_date(F.col("day"), "yyyyMMdd")
     yesterday = daily.select(
         F.date_format(F.date_add(as_date, 1), "yyyyMMdd").alias("day"), "title", F.col("views").alias("before")
     )

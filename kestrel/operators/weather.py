@@ -136,28 +136,23 @@ def monthly_tmax(obs: DataFrame) -> DataFrame:
     )
 
 
+#: Daily rows beside the same station's value of the day before, which meets them shifted by a day.
+PREVIOUS_DAY = """
+SELECT /*+ MERGE(shifted) */ station, date, latitude, longitude, elevation, dayofyear(date) AS day, tmax, yesterday_tmax
+FROM {days}
+JOIN (SELECT station, date_add(date, 1) AS date, tmax AS yesterday_tmax FROM {days}) AS shifted USING (station, date)
+"""
+
+
 def previous_day_features(df: DataFrame) -> DataFrame:
     """Each daily maximum with the same station's value from exactly one day earlier.
 
-    An equi-join on (station, date) against the table shifted by one day; a
-    day after a gap finds no partner and is dropped, and repeated rows
+    A day after a gap finds no partner and is dropped, and repeated rows
     multiply.  Adds ``day`` (day of year).  Both sides are the whole table,
     so the join is a sort-merge join rather than a broadcast guessed from
     the compressed file size.
     """
-    yesterday = df.select(
-        "station", F.date_add("date", 1).alias("date"), F.col("tmax").alias("yesterday_tmax")
-    )
-    return df.hint("merge").join(yesterday, ["station", "date"]).select(
-        "station",
-        "date",
-        "latitude",
-        "longitude",
-        "elevation",
-        F.dayofyear("date").alias("day"),
-        "tmax",
-        "yesterday_tmax",
-    )
+    return df.sparkSession.sql(PREVIOUS_DAY, days=df)
 
 
 def approx_median_tmax(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -288,7 +283,8 @@ def dry_spells(obs: DataFrame) -> DataFrame:
         readings.groupBy("station", "date")
         .agg(F.max("value").alias("wettest"))
         .where(F.col("wettest") == 0)
-        .select("station", F.to_date("date", "yyyyMMdd").alias("day"))
+        .select("station", F.try_to_date("date", "yyyyMMdd").alias("day"))
+        .where(F.col("day").isNotNull())
     )
     dry = dry.withColumn("month", F.trunc("day", "month"))
     in_month = Window.partitionBy("station", "month").orderBy("day")

@@ -110,11 +110,11 @@ def colour_mlp_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.predict_words(model, samples)
 
 
-def colour_prediction_grid(spark: SparkSession, tables_dir: str, lum: float = 70.0,
-                           resolution: int = 256) -> DataFrame:
-    """The RGB forest's predictions over a LAB slice at luminance ``lum``."""
-    _, _, model = _fit(spark, tables_dir, "rgb", "forest")
-    return ml.prediction_grid(spark, model, lum, resolution)
+def colour_prediction_grid(spark: SparkSession, tables_dir: str, lum: float = 70.0, resolution: int = 256,
+                           space: str = "rgb", model: str = "forest") -> DataFrame:
+    """A classifier's predictions over a LAB slice at luminance ``lum`` (default: the RGB forest's)."""
+    samples, _, fitted = _fit(spark, tables_dir, space, model)
+    return ml.prediction_grid(fitted, samples, lum, resolution)
 
 
 def colour_model_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:

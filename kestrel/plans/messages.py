@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.functions.messages import DECIMAL_NUMBER
 from kestrel.operators import messages as ops
-from kestrel.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from kestrel.sources.tables import load_table
 
 _NUM = DECIMAL_NUMBER.strip("^$")
@@ -126,10 +125,9 @@ def call_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.call_records(_calls(spark, tables_dir))
 
 
-def calls_per_origin_tower(spark: SparkSession, tables_dir: str,
-                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def calls_per_origin_tower(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls and distinct customers per originating cell tower (unknown origins under null)."""
-    towers, _ = broadcast_if_small(load_table(spark, tables_dir, "cell_towers"), max_broadcast_rows)
+    towers = load_table(spark, tables_dir, "cell_towers")
     return ops.calls_per_origin_tower(call_records(spark, tables_dir), towers)
 
 
@@ -144,10 +142,9 @@ def approx_distinct_callers_per_day(spark: SparkSession, tables_dir: str) -> Dat
     return ops.approx_callers_per_day(call_records(spark, tables_dir))
 
 
-def tower_pair_calls(spark: SparkSession, tables_dir: str,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def tower_pair_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls and call seconds between origin and destination cell towers (unknown ends under null)."""
-    towers, _ = broadcast_if_small(load_table(spark, tables_dir, "cell_towers"), max_broadcast_rows)
+    towers = load_table(spark, tables_dir, "cell_towers")
     return ops.tower_pair_calls(call_records(spark, tables_dir), towers)
 
 

@@ -21,7 +21,7 @@ from kestrel.operators import logs as log_ops
 from kestrel.operators import messages as msg_ops
 from kestrel.operators import pageviews as page_ops
 from kestrel.session import scratch_path
-from kestrel.streaming.runner import latest_rows, run_append, run_changelog
+from kestrel.streaming.runner import latest_rows, path_exists, run_changelog, run_split
 from kestrel.streaming.sources import stream_table
 
 
@@ -37,6 +37,13 @@ def _changelog(spark, stream: DataFrame, keys, name, output, checkpoint, trigger
     return latest_rows(spark, changes, keys, stream.schema)
 
 
+def _appended(spark: SparkSession, folder: str, stream: DataFrame) -> DataFrame:
+    """All rows that micro-batches have written to a folder; none if no batch has run."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.parquet(folder).select(*stream.columns)
+
+
 def _messages(spark, tables_dir, name, messages):
     source = messages if messages is not None else stream_table(spark, tables_dir, name)
     return source.select("partition", "offset", "value")
@@ -82,9 +89,8 @@ def stream_points(spark: SparkSession, tables_dir: str, output: str | None = Non
     """Decoded points of every message as they arrive; malformed messages go to ``output/quarantine``."""
     source = _messages(spark, tables_dir, "xy_messages", messages)
     out, cp = _folders(spark, "points", output, checkpoint)
-    run_append(msg_ops.stream_points(source), f"{out}/points", f"{cp}/points", trigger, timeout)
-    run_append(msg_ops.malformed_points(source), f"{out}/quarantine", f"{cp}/quarantine", trigger, timeout)
-    return spark.read.parquet(f"{out}/points")
+    run_split(source, {f"{out}/points": msg_ops.stream_points, f"{out}/quarantine": msg_ops.malformed_points}, cp, trigger, timeout)
+    return _appended(spark, f"{out}/points", msg_ops.stream_points(source))
 
 
 def call_record_stream_job(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -94,9 +100,8 @@ def call_record_stream_job(spark: SparkSession, tables_dir: str, output: str | N
     """Typed call records from each message as it arrives; invalid lines go to ``output/quarantine``."""
     source = _messages(spark, tables_dir, "call_messages", messages)
     out, cp = _folders(spark, "call-records", output, checkpoint)
-    run_append(msg_ops.call_records(source), f"{out}/records", f"{cp}/records", trigger, timeout)
-    run_append(msg_ops.invalid_call_lines(source), f"{out}/quarantine", f"{cp}/quarantine", trigger, timeout)
-    return spark.read.parquet(f"{out}/records")
+    run_split(source, {f"{out}/records": msg_ops.call_records, f"{out}/quarantine": msg_ops.invalid_call_lines}, cp, trigger, timeout)
+    return _appended(spark, f"{out}/records", msg_ops.call_records(source))
 
 
 def call_seconds_per_customer_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -112,26 +117,10 @@ def call_seconds_per_customer_stream(spark: SparkSession, tables_dir: str, outpu
 def calls_per_hour_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                           checkpoint: str | None = None, trigger: dict | None = None,
                           timeout: float | None = None,
-        messages: DataFrame | None = None, watermark: str | None = None) -> DataFrame:
-    """Calls per starting clock hour.
-
-    Without ``watermark`` (the default) every record counts however late it
-    arrives, and the state keeps one row per hour seen.  With a watermark
-    such as ``"2 hours"`` the state of hours older than the watermark is
-    dropped and records arriving later than that are ignored: bounded state
-    in exchange for very late data.
-    """
+        messages: DataFrame | None = None) -> DataFrame:
+    """Calls per starting clock hour; every record counts however late it arrives."""
     source = _messages(spark, tables_dir, "call_messages", messages)
-    records = msg_ops.call_records(source)
-    if watermark:
-        # Watermarks need an instant: read the zone-free start as UTC, so hour windows stay
-        # aligned to wall-clock hours whatever the session time zone.
-        epoch = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("start"))
-        timed = records.withColumn("event_time", F.timestamp_seconds(epoch)).withWatermark("event_time", watermark)
-        hourly = timed.groupBy(F.window("event_time", "1 hour"), hour_start(F.col("start")).alias("window_start"))
-        running = hourly.agg(F.count(F.lit(1)).alias("calls")).select("window_start", "calls")
-    else:
-        running = records.groupBy(hour_start(F.col("start")).alias("window_start")).agg(
-            F.count(F.lit(1)).alias("calls")
-        )
+    running = msg_ops.call_records(source).groupBy(hour_start(F.col("start")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("calls")
+    )
     return _changelog(spark, running, ["window_start"], "calls-per-hour", output, checkpoint, trigger, timeout)

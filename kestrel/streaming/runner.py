@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,29 @@ def run_changelog(
     return _start(writer, trigger, timeout)
 
 
+def run_split(
+    df: DataFrame,
+    outputs: Mapping[str, Callable[[DataFrame], DataFrame]],
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    timeout: float | None = None,
+) -> StreamingQuery:
+    """Write several results of each micro-batch, reading the source once.
+
+    ``outputs`` maps a folder to the function that makes its rows from a
+    micro-batch.  As in :func:`run_changelog` every micro-batch has a folder of
+    its own, which a replay overwrites.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        for folder, rows in outputs.items():
+            rows(batch).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_COL}={batch_id}")
+        batch.unpersist()
+
+    return _start(df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), trigger, timeout)
+
+
 def run_append(
     df: DataFrame,
     output_dir: str,

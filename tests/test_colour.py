@@ -95,7 +95,7 @@ def test_classifier_beats_majority_and_survives_reload(spark, sample_split, tmp_
 def test_prediction_grid_shape(spark, sample_split):
     _, train, _ = sample_split
     fitted = ml.fit_classifier(train, "rgb", "forest")
-    grid = ml.prediction_grid(spark, fitted, 70, 8)
+    grid = ml.prediction_grid(fitted, train, 70, 8)
     got = rows(grid)
     assert len(got) == 64
     assert {r[0] for r in got} == {-100 + 200 * j / 7 for j in range(8)}
@@ -125,7 +125,7 @@ def _python_lab_to_rgb(lum, a, b):
 
 def test_prediction_grid_rgb_matches_a_plain_inverse(spark, sample_split):
     _, train, _ = sample_split
-    grid = rows(ml.prediction_grid(spark, ml.fit_classifier(train, "rgb", "forest"), 70, 16))
+    grid = rows(ml.prediction_grid(ml.fit_classifier(train, "rgb", "forest"), train, 70, 16))
     for a, b, r, g, bb, _, _ in grid:
         assert (r, g, bb) == _python_lab_to_rgb(70.0, a, b)
 

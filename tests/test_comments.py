@@ -139,3 +139,10 @@ def test_json_encodings(spark):
     df = spark.createDataFrame([("askscience", 12.5, "al")], "subreddit string, average double, author string")
     assert [r.value for r in encode_json(df, "object", ["subreddit", "average"]).collect()] == ['{"askscience":12.5}']
     assert [r.value for r in encode_json(df, "array", ["average", "author"]).collect()] == ['[12.5,"al"]']
+
+
+def test_odd_parents_and_creation_times(spark):
+    data = [("a", "t1_a", None, "t3_x", "99999999999999999"), ("b", "t1_b", "t3_x", "t3_x", "86400"), ("c", "t1_c", "t1_a", "t3_x", "x")]
+    df = spark.createDataFrame(data, "id string, name string, parent_id string, link_id string, created_utc string")
+    assert {r.id: r.depth for r in ops.reply_depth(df).collect()} == {"a": None, "b": 1, "c": None}
+    assert [str(r[0]) for r in df.select(ops.epoch_day()).collect()] == ["None", "1970-01-02", "None"]

@@ -57,3 +57,15 @@ def test_regression_metrics_edge_cases(spark):
     assert rows(regression_metrics(const)) == [(2, None, 1.0)]
     empty = spark.createDataFrame([], "tmax double, prediction double")
     assert rows(regression_metrics(empty)) == [(0, None, None)]
+
+
+def test_stations_without_site_values_are_trained_and_forecast(spark):
+    import datetime as dt
+
+    day = lambda i: dt.date(2031, 1, 1) + dt.timedelta(days=i)
+    site = {"A": (45.0, -120.0, 100.0), "B": (None, -110.0, None)}
+    data = [(s, day(i), *site[s], float(i % 7)) for s in site for i in range(60)]
+    raw = spark.createDataFrame(data, "station string, date date, latitude float, longitude float, elevation float, tmax float")
+    model, validation = ml.train_forecaster(raw, max_iter=2)
+    assert {r.station for r in ml.forecast_next_day(model, raw).collect()} == {"A", "B"}
+    assert ml.score_pairs(model, validation).count() == validation.count()

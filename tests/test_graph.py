@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from kestrel.operators import graph as ops
 from tests.conftest import rows
 
-LINES = ["1: 3 5", "2: 4", "3: 2 5", "4: 3", "5:", "6: 1  5", "no colon here", "", "7: 7"]
+# From 10 two ways lead to 40 and on to 60; 40 leads back to 10, 50 leads nowhere, and 70 is not reached.
+LINES = ["10: 20 30", "20: 40", "30: 50  40", "40: 60 10", "50:", "without colon", "", "60: 60", "70: 50"]
 
 
 def _lines(spark, values):
@@ -19,36 +20,36 @@ def _lines(spark, values):
 
 def test_parse_adjacency(spark):
     edges = sorted(rows(ops.parse_adjacency(_lines(spark, LINES))))
-    assert edges == [("1", "3"), ("1", "5"), ("2", "4"), ("3", "2"), ("3", "5"), ("4", "3"), ("6", "1"), ("6", "5"),
-                     ("7", "7")]
+    assert edges == [("10", "20"), ("10", "30"), ("20", "40"), ("30", "40"), ("30", "50"), ("40", "10"), ("40", "60"),
+                     ("60", "60"), ("70", "50")]
 
 
 def test_distances_path_and_trace(spark):
     edges = ops.parse_adjacency(_lines(spark, LINES))
-    dist = ops.hop_distances(edges, "1")
+    dist = ops.hop_distances(edges, "10")
     assert sorted(rows(dist), key=str) == sorted(
-        [("1", None, 0), ("3", "1", 1), ("5", "1", 1), ("2", "3", 2), ("4", "2", 3)], key=str
+        [("10", None, 0), ("20", "10", 1), ("30", "10", 1), ("40", "20", 2), ("40", "30", 2), ("50", "30", 2), ("60", "40", 3)], key=str
     )
-    assert rows(ops.shortest_path(dist, "1", "4")) == [(0, "1"), (1, "3"), (2, "2"), (3, "4")]
+    assert rows(ops.shortest_path(dist, "10", "60")) == [(0, "10"), (1, "20"), (2, "40"), (3, "60")]
     trace = rows(ops.search_trace(dist, 6))
-    assert len(trace) == 1 * 6 + 2 * 6 + 1 * 5 + 1 * 4
-    assert sorted(rows(ops.reachable_count_by_hop(dist))) == [(0, 1), (1, 2), (2, 1), (3, 1)]
+    assert len(trace) == 1 * 6 + 2 * 6 + 3 * 5 + 1 * 4
+    assert sorted(rows(ops.reachable_count_by_hop(dist))) == [(0, 1), (1, 2), (2, 2), (3, 1)]
 
 
 def test_stop_after_round_reaching_target_and_rounds_written(spark):
     edges = ops.parse_adjacency(_lines(spark, LINES))
     seen = []
-    dist = ops.hop_distances(edges, "1", target="3", on_round=lambda i, known: seen.append((i, known.count())))
+    dist = ops.hop_distances(edges, "10", target="30", on_round=lambda i, known: seen.append((i, known.count())))
     assert seen == [(0, 3)]
     assert max(r[2] for r in rows(dist)) == 1
 
 
 def test_unreachable_target_and_source_equal_target(spark):
     edges = ops.parse_adjacency(_lines(spark, LINES))
-    dist = ops.hop_distances(edges, "1", target="6")
-    assert rows(ops.shortest_path(dist, "1", "6")) == []
-    same = ops.hop_distances(edges, "2", target="2")
-    assert rows(ops.shortest_path(same, "2", "2")) == [(0, "2")]
+    dist = ops.hop_distances(edges, "10", target="70")
+    assert rows(ops.shortest_path(dist, "10", "70")) == []
+    same = ops.hop_distances(edges, "20", target="20")
+    assert rows(ops.shortest_path(same, "20", "20")) == [(0, "20")]
 
 
 def test_equal_paths_pick_the_smallest_predecessor_and_hop_limit(spark):
@@ -64,11 +65,11 @@ def test_equal_paths_pick_the_smallest_predecessor_and_hop_limit(spark):
 
 
 def test_node_degrees(spark):
-    got = {r[0]: r[1:] for r in rows(ops.node_degrees(_lines(spark, LINES + ["8: 9 9"])))}
-    assert got["5"] == (0, 3, True)
-    assert got["7"] == (1, 1, True)
-    assert got["9"] == (0, 1, False)
-    assert got["8"] == (1, 0, True)
+    got = {r[0]: r[1:] for r in rows(ops.node_degrees(_lines(spark, LINES + ["80: 90 90"])))}
+    assert got["50"] == (0, 2, True)
+    assert got["60"] == (1, 2, True)
+    assert got["90"] == (0, 1, False)
+    assert got["80"] == (1, 0, True)
 
 
 def _bfs(edges, source, max_hops):

@@ -152,7 +152,7 @@ def test_message_stream_jobs_over_captured_topic_files(spark, tmp_path):
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     main(["stream_regression", folder, out, cp, "--format", "parquet", "--timeout", "8", "--interval", "1 second"], spark)
     sums_schema = _parse_datatype_string(
-        "sumx double, sumy double, sumxy double, sumx2 double, n bigint, minx double, maxx double")
+        "sumx double, sumy double, sumxy double, sumx2 double, n bigint, slope double, intercept double")
     got = latest_rows(spark, out, [], sums_schema).first()
     assert got["n"] == 3 and got["sumxy"] == batch_regression(msgs).first()["sumxy"]
 

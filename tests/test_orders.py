@@ -51,10 +51,6 @@ def test_key_filter_reaches_both_scans(spark, sf001):
     assert plan.count("PushedFilters: [In(") >= 2 or "In(o_orderkey" in plan and "In(l_orderkey" in plan
 
 
-def test_orders_side_is_broadcast_only_under_its_row_bound(tables):
-    small = ops.denormalize_orders(*tables)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    large = ops.denormalize_orders(*tables, max_broadcast_rows=1)
-    plan = large._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan
-    assert sorted(rows(large.select("o_orderkey", "part_names"))) == sorted(rows(small.select("o_orderkey", "part_names")))
+def test_orders_meet_their_parts_in_a_merge_join(tables):
+    plan = ops.denormalize_orders(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [o_orderkey" in plan

@@ -104,16 +104,25 @@ def test_call_records_stream_and_hourly_counts(spark, tmp_path):
     assert hours == [(dt.datetime(2031, 1, 14, 17), 1), (dt.datetime(2031, 1, 14, 18), 1)]
 
 
-def test_calls_per_hour_with_a_watermark_counts_on_time_records(spark, tmp_path):
-    folder = str(tmp_path / "tables")
-    # Made-up call records for the test, all within the watermark.
-    payload = "".join(
-        f"C{i:09d}, 20310114 1{h}0000, 20310114 1{h}0500, 1|2, 3|4, 1, 2, 0, 0\n" for i, h in enumerate([7, 7, 8])
-    )
-    spark.createDataFrame([("calls", 0, 0, dt.datetime(2031, 2, 1), None, payload.encode())], MSG).write.parquet(
-        f"{folder}/call_messages.parquet")
-    got = sorted(rows(streams.calls_per_hour_stream(spark, folder, watermark="2 hours")))
-    assert got == [(dt.datetime(2031, 1, 14, 17), 2), (dt.datetime(2031, 1, 14, 18), 1)]
+def test_bytes_that_are_not_text_are_set_aside_and_good_lines_survive(spark, tmp_path):
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    # Deliberately corrupted payloads for the test.
+    record = b"AAAAAAAA00, 20310114 174939, 20310114 175541, 1|2, 3|4, 111, 222, 1, 0\n"
+    message = lambda offset, value: ("topic", 0, offset, dt.datetime(2031, 2, 1), None, value)
+    spark.createDataFrame([message(0, b"1 2"), message(1, b"\xff 3")], MSG).write.parquet(f"{folder}/xy_messages.parquet")
+    spark.createDataFrame([message(0, b"\xff\xfe, 2031\n" + record)], MSG).write.parquet(f"{folder}/call_messages.parquet")
+    for _ in range(2):  # a restart repeats nothing
+        assert rows(streams.stream_points(spark, folder, output=f"{out}/xy")) == [(0, 0, 1.0, 2.0)]
+        assert [bytes(r.value) for r in spark.read.parquet(f"{out}/xy/quarantine").collect()] == [b"\xff 3"]
+        assert [r.customer_id for r in streams.call_record_stream_job(spark, folder, output=f"{out}/calls").collect()] == ["AAAAAAAA00"]
+        assert spark.read.parquet(f"{out}/calls/quarantine").count() == 1
+
+
+def test_regression_of_epoch_seconds(spark):
+    line = ops.batch_regression(_messages(spark, [f"{1_900_000_000 + i} {4 * i}" for i in range(3)])).first()
+    assert line.slope == pytest.approx(4.0)
+    two = ops.batch_regression(_messages(spark, ["1000000000 1", "1000000001 2"])).first()
+    assert two.slope == pytest.approx(1.0)
 
 
 def test_generic_runner_writes_any_file_sink(spark, tmp_path):

@@ -82,3 +82,13 @@ _ALPHABET = st.sampled_from(list("abcXYZ019 _-'\".,!?\t") + ["é", "ß", " ", "
 def test_word_count_matches_python(spark, lines):
     got = dict(rows(word_count(_lines(spark, lines))))
     assert got == dict(_python_word_counts(lines))
+
+
+def test_words_are_lower_cased_one_by_one(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.functions.text import normalized_words
+
+    # A capital sigma at the end of a word becomes a final sigma.
+    df = spark.createDataFrame([("ΟΔΟΣ.Α",)], "value string")
+    assert df.select(normalized_words(F.col("value"))).first()[0] == ["οδος", "α"]
