@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Text handed to one call of the per-batch function; a longer single text is handed over alone.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_500_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -156,5 +156,7 @@ def with_columns(
                     made[n] if isinstance(made[n], pa.Array) else pa.array(made[n]) for n in names
                 ]
                 yield pa.RecordBatch.from_arrays(columns, kept + names)
+            # Workers live on between tasks; give back what the batch needed.
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
