@@ -194,7 +194,7 @@ def encode_texts(docs: DataFrame, rank_lines: bytes, text: str = "text", keep: l
     """
     ranks = docs.sparkSession.sparkContext.broadcast(rank_lines)
     encode = lambda texts: {"token_ids": _table(ranks.value).encode(texts.to_pylist())}
-    return with_columns(docs, encode, "token_ids array<int>", text, keep)
+    return with_columns(docs, encode, "token_ids array<int>", text, keep, finish=lambda: _table.cache_clear())
 
 
 @lru_cache(maxsize=1)

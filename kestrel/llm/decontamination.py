@@ -64,7 +64,7 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS, item: str
 
 @lru_cache(maxsize=1)
 def _automaton(windows: tuple[tuple[bytes, str], ...]) -> ahocorasick.Automaton:
-    """Built once per Python worker and reused for all of its batches."""
+    """Built once per task and reused for all of its batches."""
     owners: dict[bytes, set[str]] = defaultdict(set)
     for window, item_id in windows:
         owners[window].add(item_id)
@@ -135,7 +135,7 @@ def find_contamination(
     blocks = max(1, math.ceil(total / max_automaton_bytes))
 
     def scanned(block: tuple[tuple[bytes, str], ...], columns: list[str] | None) -> DataFrame:
-        return with_columns(docs, lambda t: _scan(t, block), _FIELDS, text, columns)
+        return with_columns(docs, lambda t: _scan(t, block), _FIELDS, text, columns, finish=lambda: _automaton.cache_clear())
 
     def collected(block: int) -> tuple[tuple[bytes, str], ...]:
         rows = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).collect()

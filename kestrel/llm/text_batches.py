@@ -134,12 +134,15 @@ def with_columns(
     fields: str,
     text: str = "text",
     keep: Sequence[str] | None = None,
+    finish: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from batches of the text (or array) column.
 
     ``fields`` declares them (``"n_words long, ..."``).  A column of ``df`` with
     the name of a new one is replaced; ``keep`` names the other columns to
-    return (default: all).  The work is done where the rows are, without a shuffle.
+    return (default: all).  ``finish`` is called at the end of each task, to let
+    go of what ``compute`` remembers.  The work is done where the rows are,
+    without a shuffle.
     """
     new = StructType.fromDDL(fields)
     kept = [c for c in (df.columns if keep is None else keep) if c not in new.names]
@@ -158,5 +161,7 @@ def with_columns(
                 yield pa.RecordBatch.from_arrays(columns, kept + names)
             # Workers live on between tasks; give back what the batch needed.
             pa.default_memory_pool().release_unused()
+        if finish:
+            finish()
 
     return source.mapInArrow(run, schema)
