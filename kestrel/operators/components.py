@@ -39,3 +39,10 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
         turn += 1
     smallest = known.groupBy("at").agg(F.min("node").alias("component"))
     return known.join(smallest, "at").select("node", "component")
+
+
+def node_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, component, nodes): every node's component and its size; a node without links is alone in its own."""
+    placed = nodes.join(connected_components(edges), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("nodes"))
+    return placed.join(sizes, "component").select("node", "component", "nodes")

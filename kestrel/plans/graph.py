@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as ops
+from kestrel.operators.components import node_components
 from kestrel.sources.tables import load_table
 
 MAX_HOPS = 6
@@ -152,3 +153,9 @@ def shortest_path_job(spark: SparkSession, tables_dir: str, source: str | None =
 def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-degree, in-degree and line ownership of every node named in the list."""
     return ops.node_degrees(_lines(spark, tables_dir))
+
+
+def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected part of every node, ignoring the direction of links, named by its smallest node id."""
+    lines = _lines(spark, tables_dir)
+    return node_components(ops.parse_adjacency(lines), ops.node_degrees(lines).select("node"))

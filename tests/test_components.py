@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from kestrel.operators.components import connected_components
 
 
@@ -35,3 +37,13 @@ def test_components_of_random_graphs_chains_and_stars(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
+def test_links_of_the_test_tables(spark, sf001):
+    from kestrel.operators.graph import parse_adjacency
+    from kestrel.plans.graph import link_components, node_degrees
+
+    edges = [tuple(r) for r in parse_adjacency(spark.read.parquet(f"{sf001}/graph_links.parquet")).collect()]
+    expected, got = plain_components(edges), link_components(spark, sf001).collect()
+    assert {r.node: r.component for r in got} == {r.node: expected.get(r.node, r.node) for r in node_degrees(spark, sf001).collect()}
+    assert sum(1 / r.nodes for r in got) == pytest.approx(len({r.component for r in got}))
