@@ -40,10 +40,15 @@ _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _FIELDS = "n_words long, hit_words array<int>, item_ids array<string>, spans array<struct<start:int, end:int>>"
 
 
-def normalise(text: bytes) -> str:
-    """Words joined and framed by blanks, with one character per UTF-8 byte; a single blank if there are none."""
-    words = text.translate(_NORMALISED).split()
-    return f" {b' '.join(words).decode('latin-1')} " if words else " "
+def normalised_words(text: bytes) -> list[bytes]:
+    """Lower-case words of a UTF-8 text."""
+    # Splitting bytes knows only ASCII white space, so no letter with the byte 0x85 or 0xA0 is cut apart.
+    return text.translate(_NORMALISED).split()
+
+
+def framed(words: list[bytes]) -> bytes:
+    """Words joined and framed by blanks; a single blank if there are none."""
+    return b" %b " % b" ".join(words) if words else b" "
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS, item: str = "item_id", text: str = "text") -> DataFrame:
@@ -52,9 +57,9 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS, item: str
     def cut(texts: pa.Array) -> dict[str, object]:
         out = []
         for raw in texts.cast(pa.binary()).to_pylist():
-            words = normalise(raw or b"").split()
+            words = normalised_words(raw or b"")
             starts = range(max(1, len(words) - size + 1)) if words else ()
-            out.append(sorted({f" {' '.join(words[i : i + size])} ".encode("latin-1") for i in starts}))
+            out.append(sorted({framed(words[i : i + size]) for i in starts}))
         return {"windows": pa.array(out, pa.list_(pa.binary()))}
 
     items = benchmark.select(F.col(f"`{item}`").cast("string").alias("item_id"), F.col(f"`{text}`").alias("text"))
@@ -88,13 +93,15 @@ def _scan(texts: pa.Array, windows: tuple[tuple[bytes, str], ...]) -> dict[str,
     automaton = _automaton(windows) if windows else None
     counts, hits, items, spans = [], [], [], []
     for raw in texts.cast(pa.binary()).to_pylist():
-        plain = normalise(raw or b"")
-        counts.append(max(0, plain.count(" ") - 1))
-        found = list(automaton.iter(plain)) if automaton else []
+        words = normalised_words(raw or b"")
+        plain = framed(words)
+        counts.append(len(words))
+        # The automaton takes text: one character per byte.
+        found = list(automaton.iter(plain.decode("latin-1"))) if automaton else []
         hit: set[int] = set()
         ids: set[str] = set()
         if found:
-            blanks = np.flatnonzero(np.frombuffer(plain.encode("latin-1"), dtype=np.uint8) == 0x20)
+            blanks = np.flatnonzero(np.frombuffer(plain, dtype=np.uint8) == 0x20)
             for last, (end, (size, owners)) in zip(np.searchsorted(blanks, [end for end, _ in found]).tolist(), found):
                 hit.update(range(last - size, last))
                 ids |= owners

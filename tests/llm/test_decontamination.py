@@ -57,6 +57,14 @@ def test_hits_match_a_plain_search(spark, automaton_bytes):
         assert covered == [words[i] for i in r.hit_words]
 
 
+def test_words_with_any_letter_are_found(spark):
+    items = [(1, "il va à la gare à midi et revient à la maison"), (2, "Рыба хочет воды"), (3, "Ångström")]
+    docs = spark.createDataFrame([(i, f"x {text}, y") for i, text in items] + [(4, "il va la gare midi")], "doc_id long, text string")
+    got = find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.hit_words, r.item_ids) for r in got} == {r.doc_id: plain_search(r.text, items) for r in got}
+    assert {r.doc_id: r.item_ids for r in got} == {1: ["1"], 2: ["2"], 3: ["3"], 4: []}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     no_items = spark.createDataFrame([], "item_id long, text string")
