@@ -23,13 +23,15 @@ from kestrel.sources.tables import load_table
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """All columns in one, beside id and text, so that no column of an operator can clash with them."""
-    return docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("document"), "doc_id", "text")
+    """All columns but the text in one, beside id and text, so that no column of an operator can clash with them."""
+    return docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("document"), "doc_id", "text")
 
 
-def _unpacked(packed: DataFrame, docs: DataFrame, text: str | None = None) -> DataFrame:
+def _unpacked(packed: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
     """The columns of ``docs`` again, with the text (and its length) taken from another column if given."""
-    changed = {"text": F.col(text), "n_chars": F.char_length(text).cast(dict(docs.dtypes).get("n_chars", "long"))} if text else {}
+    changed = {"text": F.col(text)}
+    if text != "text":
+        changed["n_chars"] = F.char_length(text).cast(dict(docs.dtypes).get("n_chars", "long"))
     return packed.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
@@ -54,7 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a test question or answer."""
-    found = find_contamination(_packed(docs), load_table(spark, tables_dir, "benchmark"), keep=["document"])
+    found = find_contamination(_packed(docs), load_table(spark, tables_dir, "benchmark"), keep=["document", "text"])
     return _unpacked(found.where("size(item_ids) = 0"), docs)
 
 

@@ -7,7 +7,8 @@ from a match back to its place in the original text.
 
 A benchmark is small next to the documents, but that is measured, not assumed:
 if its windows exceed ``max_automaton_bytes`` they are dealt into several
-automata, built and used one after the other, and the findings are merged.
+automata, built and used one after the other, and every row carries its findings
+from one to the next.
 """
 
 from __future__ import annotations
@@ -15,17 +16,18 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.text_batches import with_columns
-from kestrel.session import scratch_path
+from kestrel.session import ScratchTables
 from kestrel.sources.tables import load_table
 
 WINDOW_WORDS = 10
@@ -37,6 +39,7 @@ _NORMALISED = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() el
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
+_FOUND = ("n_words", "hit_words", "item_ids", "spans")
 _FIELDS = "n_words long, hit_words array<int>, item_ids array<string>, spans array<struct<start:int, end:int>>"
 
 
@@ -89,17 +92,17 @@ def _word_spans(text: bytes, hits: list[int]) -> Iterator[dict[str, int]]:
         yield {"start": start, "end": start + len(text[places[run[0]][0] : places[run[-1]][1]].decode())}
 
 
-def _scan(texts: pa.Array, windows: tuple[tuple[bytes, str], ...]) -> dict[str, object]:
+def _scan(texts: pa.Array, windows: tuple[tuple[bytes, str], ...], earlier: Iterable[tuple[list[int], list[str]]]) -> dict[str, object]:
+    """Findings of each text, joined with its hit words and items of ``earlier`` scans."""
     automaton = _automaton(windows) if windows else None
     counts, hits, items, spans = [], [], [], []
-    for raw in texts.cast(pa.binary()).to_pylist():
+    for raw, (hit_before, ids_before) in zip(texts.cast(pa.binary()).to_pylist(), earlier):
         words = normalised_words(raw or b"")
         plain = framed(words)
         counts.append(len(words))
         # The automaton takes text: one character per byte.
         found = list(automaton.iter(plain.decode("latin-1"))) if automaton else []
-        hit: set[int] = set()
-        ids: set[str] = set()
+        hit, ids = set(hit_before), set(ids_before)
         if found:
             blanks = np.flatnonzero(np.frombuffer(plain, dtype=np.uint8) == 0x20)
             for last, (end, (size, owners)) in zip(np.searchsorted(blanks, [end for end, _ in found]).tolist(), found):
@@ -114,53 +117,50 @@ def _scan(texts: pa.Array, windows: tuple[tuple[bytes, str], ...]) -> dict[str,
     }
 
 
-def _merged_spans(spans: Column) -> Column:
-    """Join overlapping ranges of a sorted array."""
-    last = lambda a: F.element_at(a, -1)
-    joined = lambda a, s: F.struct(last(a)["start"].alias("start"), F.greatest(last(a)["end"], s["end"]).alias("end"))
-    return F.aggregate(
-        spans, F.array().cast("array<struct<start:int, end:int>>"),
-        lambda a, s: F.when(F.size(a) == 0, F.array(s))
-        .when(last(a)["end"] < s["start"], F.concat(a, F.array(s)))
-        .otherwise(F.concat(F.slice(a, 1, F.size(a) - 1), F.array(joined(a, s)))),
-    )
-
-
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: list[str] | None = None,
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", keep: list[str] | None = None,
     size: int = WINDOW_WORDS, max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
 ) -> DataFrame:
     """Add each document's word count, hit words, the items found (sorted ids) and the hit spans.
 
     A document word is hit if it lies in an occurrence of any window of an
     item.  Null or empty texts, and any text against an empty benchmark, have
-    no hits.  ``doc_id`` must identify the text; it matters only if the
-    benchmark needs several automata.  Repeated rows are reported alike.
+    no hits.  Repeated rows are reported alike.
     """
     windows = benchmark_windows(benchmark, size)
     total = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 0
     blocks = max(1, math.ceil(total / max_automaton_bytes))
 
-    def scanned(block: tuple[tuple[bytes, str], ...], columns: list[str] | None) -> DataFrame:
-        return with_columns(docs, lambda t: _scan(t, block), _FIELDS, text, columns, finish=lambda: _automaton.cache_clear())
-
     def collected(block: int) -> tuple[tuple[bytes, str], ...]:
         rows = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block).collect()
         return tuple(sorted((bytes(r.window), r.item_id) for r in rows))
 
+    def scanned(rows: DataFrame, block: int, source: str, columns: list[str]) -> DataFrame:
+        own = collected(block)
+
+        def scan(values: pa.Array) -> dict[str, object]:
+            if not pa.types.is_struct(values.type):
+                return _scan(values, own, repeat(((), ())))
+            texts, *earlier = values.flatten()
+            return _scan(texts, own, zip(*(e.to_pylist() for e in earlier)))
+
+        return with_columns(rows, scan, _FIELDS, source, columns, finish=lambda: _automaton.cache_clear())
+
+    kept = docs.columns if keep is None else keep
     if blocks == 1:
-        return scanned(collected(0), keep)
-    folder = scratch_path(docs.sparkSession, "contamination")
-    for block in range(blocks):
-        scanned(collected(block), [doc_id]).where("size(item_ids) > 0").write.parquet(f"{folder}/block={block}")
-    found = docs.sparkSession.read.parquet(folder)
-    merged = found.groupBy(F.col(doc_id).alias("__id")).agg(
-        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(f"__{c}") for c in ("hit_words", "item_ids", "spans")]
-    ).withColumn("__spans", _merged_spans("__spans"))
-    plain = scanned((), keep)
-    return plain.join(merged, plain[doc_id].eqNullSafe(merged["__id"]), "left").select(
-        *[F.coalesce(f"__{c}", c).alias(c) if c in ("hit_words", "item_ids", "spans") else f"`{c}`" for c in plain.columns]
-    )
+        return scanned(docs, 0, text, kept)
+    # The text travels with its row, once: as a column to return or as one of its own.
+    kept = [c for c in kept if c not in _FOUND]
+    carried = text if text in kept else "__scanned"
+    rows = docs.select(*[f"`{c}`" for c in kept], *([] if text in kept else [F.col(f"`{text}`").alias(carried)]))
+    columns, source = rows.columns, carried
+    scratch = ScratchTables(docs.sparkSession, "contamination")
+    for block in range(blocks - 1):
+        stored = scratch.store(scanned(rows, block, source, columns), f"block-{block}")
+        if block:
+            scratch.drop(f"block-{block - 1}")
+        rows, source = stored.withColumn("__found", F.struct(f"`{carried}`", "hit_words", "item_ids")), "__found"
+    return scanned(rows, blocks - 1, source, kept)
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

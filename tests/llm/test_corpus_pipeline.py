@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 
@@ -40,6 +41,18 @@ def test_stages(spark, documents, tmp_path):
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
 
 
+def test_leaks_of_a_large_benchmark(spark, documents, tmp_path, monkeypatch):
+    """Several automata find what one finds, also in documents without an id."""
+    rows, item = documents
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    unnamed = [(None, *rows[i][1:]) for i in (0, 3)]
+    docs = spark.createDataFrame(rows + unnamed, COLUMNS)
+    monkeypatch.setattr(corpus_pipeline, "find_contamination", partial(corpus_pipeline.find_contamination, max_automaton_bytes=100))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    assert sorted(kept.collect(), key=str) == sorted((r for r in docs.collect() if item not in (r.text or "")), key=str)
+
+
 def test_run_over_the_test_tables(spark, data_root):
     result = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids"]

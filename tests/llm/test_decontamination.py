@@ -57,6 +57,14 @@ def test_hits_match_a_plain_search(spark, automaton_bytes):
         assert covered == [words[i] for i in r.hit_words]
 
 
+def test_spans_do_not_depend_on_the_number_of_automata(spark):
+    rows, items = made_up_tables()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string").drop("kept")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    one, several = (find_contamination(docs, benchmark, keep=["doc_id"], max_automaton_bytes=size).collect() for size in (4_000_000, 300))
+    assert sorted(one) == sorted(several)
+
+
 def test_words_with_any_letter_are_found(spark):
     items = [(1, "il va à la gare à midi et revient à la maison"), (2, "Рыба хочет воды"), (3, "Ångström")]
     docs = spark.createDataFrame([(i, f"x {text}, y") for i, text in items] + [(4, "il va la gare midi")], "doc_id long, text string")
