@@ -55,8 +55,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a test question or answer."""
-    found = find_contamination(_packed(docs), load_table(spark, tables_dir, "benchmark"), keep=["document", "text"])
+    """Drop documents that hold ten consecutive words of a test question or answer.
+
+    Shorter answers, such as a single name, also stand in documents that never saw the test.
+    """
+    benchmark = load_table(spark, tables_dir, "benchmark")
+    found = find_contamination(_packed(docs), benchmark, keep=["document", "text"], short_items=False)
     return _unpacked(found.where("size(item_ids) = 0"), docs)
 
 

@@ -54,14 +54,16 @@ def framed(words: list[bytes]) -> bytes:
     return b" %b " % b" ".join(words) if words else b" "
 
 
-def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS, item: str = "item_id", text: str = "text") -> DataFrame:
-    """(item_id, window): every ``size`` consecutive words of an item; an item of fewer words is one window."""
+def benchmark_windows(
+    benchmark: DataFrame, size: int = WINDOW_WORDS, item: str = "item_id", text: str = "text", short_items: bool = True
+) -> DataFrame:
+    """(item_id, window): every ``size`` consecutive words of an item; an item of fewer words is one window, or none."""
 
     def cut(texts: pa.Array) -> dict[str, object]:
         out = []
         for raw in texts.cast(pa.binary()).to_pylist():
             words = normalised_words(raw or b"")
-            starts = range(max(1, len(words) - size + 1)) if words else ()
+            starts = range(max(1 if words and short_items else 0, len(words) - size + 1))
             out.append(sorted({framed(words[i : i + size]) for i in starts}))
         return {"windows": pa.array(out, pa.list_(pa.binary()))}
 
@@ -119,15 +121,16 @@ def _scan(texts: pa.Array, windows: tuple[tuple[bytes, str], ...], earlier: Iter
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", keep: list[str] | None = None,
-    size: int = WINDOW_WORDS, max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
+    size: int = WINDOW_WORDS, max_automaton_bytes: int = MAX_AUTOMATON_BYTES, short_items: bool = True,
 ) -> DataFrame:
     """Add each document's word count, hit words, the items found (sorted ids) and the hit spans.
 
     A document word is hit if it lies in an occurrence of any window of an
     item.  Null or empty texts, and any text against an empty benchmark, have
-    no hits.  Repeated rows are reported alike.
+    no hits.  Repeated rows are reported alike.  An item of fewer than ``size``
+    words is looked for as a whole, or not at all without ``short_items``.
     """
-    windows = benchmark_windows(benchmark, size)
+    windows = benchmark_windows(benchmark, size, short_items=short_items)
     total = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 0
     blocks = max(1, math.ceil(total / max_automaton_bytes))
 

@@ -53,6 +53,14 @@ def test_leaks_of_a_large_benchmark(spark, documents, tmp_path, monkeypatch):
     assert sorted(kept.collect(), key=str) == sorted((r for r in docs.collect() if item not in (r.text or "")), key=str)
 
 
+def test_short_answers_drop_no_documents(spark, documents, tmp_path):
+    rows, item = documents
+    items = [(1, item), (2, rows[0][1].split()[5]), (3, " ".join(rows[0][1].split()[:9]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 5, 6, 7, 8, 9, 10]
+
+
 def test_run_over_the_test_tables(spark, data_root):
     result = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids"]
