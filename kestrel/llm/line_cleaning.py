@@ -31,7 +31,12 @@ MIN_MENU_ENTRIES = 4
 
 _SYMBOLS = byte_table(b"#*$%&|<>")
 _SYMBOL_RUN = re.compile(rb"([#*$%&!?=~_^+<>\\/])\1+(?=\s|$)")
-_MENU_BREAK = re.compile(rb"\s*(?:[|>/]|\xc2\xbb|\xc2\xb7|\xe2\x80\xa2|\xe2\x80\xba)\s*")
+#: A slash separates entries only between blanks; elsewhere it belongs to a word, a date or a path.
+_MENU_BREAK = re.compile(rb"[|>]|(?<=\s)/(?=\s)|\xc2\xbb|\xc2\xb7|\xe2\x80\xa2|\xe2\x80\xba")
+#: URLs, and paths that are absolute or have two slashes or more.
+_ADDRESS = re.compile(
+    rb"(?<!\S)(?:\S*://\S*|[<(\[]?www\.\S+|(?:[A-Za-z]:|~|\.\.?)?[/\\][^\s/|>][^\s|>]*|[^\s/|>]+/[^\s/|>]+/[^\s|>]*)"
+)
 _MENU_ENTRY = re.compile(
     rb"home|about( us)?|contact( us)?|log ?in|log ?out|sign (in|up|out)|register|search|menu|site ?map|"
     rb"next|previous|prev|back|top|help|faq|news|blog|shop|cart|products|services|privacy( policy)?|terms( of use)?",
@@ -50,12 +55,19 @@ _FIELDS = (
 )
 
 
+def _menu_entries(line: bytes) -> list[bytes]:
+    """The parts of a line between menu separators, without URLs and paths."""
+    if not _MENU_BREAK.search(line):
+        return [line]
+    return [e for part in _MENU_BREAK.split(_ADDRESS.sub(b"", line)) if (e := part.strip())]
+
+
 def failed_rule(line: bytes) -> str | None:
     """Name of the first rule that a line (UTF-8) fails, or None; lines without words pass."""
     runs = len(_SYMBOL_RUN.findall(line))
     if runs and runs > MAX_SYMBOL_RUN_SHARE * len(line.split()):
         return "punctuation"
-    entries = [e for e in _MENU_BREAK.split(line.strip()) if e]
+    entries = _menu_entries(line)
     if len(entries) > 1:
         if 2 * sum(bool(_MENU_ENTRY.fullmatch(e)) for e in entries) > len(entries):
             return "navigation"

@@ -32,6 +32,24 @@ def test_each_rule_names_bad_lines_and_spares_prose():
         assert failed_rule(line) is None
 
 
+def test_links_and_paths_are_no_menus():
+    for line in (
+        b"See https://www.example.org/news/2020/report for details.",
+        b"<https://example.org/a> <https://example.org/b> <https://example.org/c> <https://example.org/d>",
+        b"https://example.org/w?titles=Rain|Snow|Hail|Fog|Wind", b"/usr/share/doc/kestrel/examples/first.txt",
+        b"C:/data/2020/05/rain.csv and src/main/python/rain.py", b"On 03/04/2020 he/she paid.",
+    ):
+        assert failed_rule(line) is None
+    assert failed_rule(b"Home / News / Contact") == failed_rule(b"shoes / hats / coats / gloves") == "navigation"
+    assert failed_rule(b"x" * 300_000 + b" | " + b"a/" * 100_000 + b" " * 100_000 + b"y") is None
+
+
+def test_documents_of_links_are_kept(spark):
+    text = "\n".join(f"Report{i} on rain{i}: https://www.example.org/news/{i}/report" for i in range(30))
+    judged = judge_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert judged.kept and judged.cleaned_text == text
+
+
 def test_measures_match_their_definitions(spark):
     texts = [
         None, "", " \n\t ", "one", "a b c a b c a", "x\ny\nx\n\nx \nz", "straße naïve \U0001f600 #*$%&|<>",
