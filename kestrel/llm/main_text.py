@@ -3,7 +3,7 @@
 A page becomes a tree of its block elements.  Every block of text passes
 points for its length and commas to the elements around it, and an element's
 points are discounted by the share of its text that is links.  The best
-element is the article; siblings that read like it are kept as well.  Parts
+element is the article; headings and text beside it are kept as well.  Parts
 that name themselves as something else (navigation, forms, adverts, reader
 comments) neither score nor appear.
 """
@@ -28,7 +28,7 @@ BLOCK_TAGS = frozenset(
 )
 #: Elements whose content is never article text.
 OTHER_TAGS = frozenset(
-    "aside audio button canvas dialog footer form head header iframe menu nav noscript object script select style svg "
+    "aside audio button canvas dialog footer head header iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
 #: Words in a class or id that mark a part as something other than the article.
@@ -40,8 +40,11 @@ OTHER_NAMES = frozenset(
 )
 #: A start tag in a key closes an open element of its values.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Share of the best element's points from which a sibling is kept too.
+#: Share of the best element's points from which a sibling is kept even if much of it is links.
 SIBLING_SHARE = 0.2
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: Shorter blocks, such as the labels of a form, are no prose.
+MIN_PROSE_CHARS = 40
 
 _NAME_PART = re.compile(r"[a-z]+")
 _COMMA = re.compile(r"[,،、，;]")
@@ -135,6 +138,19 @@ class PageTree(HTMLParser):
                 self.blocks[-1].link_chars += len(data)
 
 
+def _without_forms(elements: list[Element], blocks: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """Leave out the blocks of every form, except of one around most of the page's prose."""
+    prose = [0] * len(elements)
+    for at, text, link_chars in blocks:
+        if len(text) - link_chars >= MIN_PROSE_CHARS:
+            prose[at] += len(text) - link_chars
+    for i in range(len(elements) - 1, 0, -1):
+        prose[elements[i].parent] += prose[i]
+    for i, element in enumerate(elements[1:], 1):
+        element.other = element.other or elements[element.parent].other or element.tag == "form" and 2 * prose[i] <= prose[0]
+    return [b for b in blocks if not elements[b[0]].other]
+
+
 def _score(elements: list[Element], blocks: list[tuple[int, str, int]]) -> None:
     """Pass each block's points up: whole to the element that holds it, half to the next, a third beyond."""
     for at, text, link_chars in blocks:
@@ -163,6 +179,7 @@ def extract_text(html: str | None) -> str:
     tree = PageTree(html)
     elements = tree.elements
     blocks = [(b.element, text, b.link_chars) for b in tree.blocks if (text := " ".join("".join(b.text).split()))]
+    blocks = _without_forms(elements, blocks)
     if not blocks:
         return ""
     _score(elements, blocks)
@@ -176,8 +193,8 @@ def extract_text(html: str | None) -> str:
     kept = [False] * len(elements)
     parent, least = elements[best].parent, SIBLING_SHARE * elements[best].points
     for i, element in enumerate(elements):
-        prose = element.tag == "p" and element.chars > 80 and 4 * element.link_chars < element.chars
-        sibling = element.parent == parent and elements[best].tag != "article" and (element.points > least or prose)
+        reads_on = element.tag in HEADINGS or 4 * element.link_chars < element.chars or element.points > least
+        sibling = element.parent == parent and elements[best].tag != "article" and reads_on
         kept[i] = i == best or i > 0 and (kept[element.parent] or sibling)
     return "\n\n".join(text for at, text, _ in blocks if kept[at])
 

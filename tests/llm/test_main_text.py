@@ -26,6 +26,10 @@ SECOND = "Nobody was hurt, said the mayor, but the old bridge will stay closed u
          ["a & b <c> éé &am d e", FIRST]),
         (f"<article><p><b>Bold start.<br><p>{FIRST}</p><ul><li>one<li>two</ul><p>x</article><footer>end", ["Bold start.", FIRST, "one", "two", "x"]),
         (f"<article><section><p>{FIRST}</p></section><section><p>short</p></section></article>", [FIRST, "short"]),
+        (f"<body><h1>Flood</h1><div>{f'<p>{FIRST}</p>' * 9}</div><h2><a href=#end>After</a></h2><div><p>Short end.</p></div>"
+         "<div><a>One</a> <a>Two</a></div>", ["Flood", *[FIRST] * 9, "After", "Short end."]),
+        (f"<body><form id=page><div><p>{FIRST}</p><p>{SECOND}</p></div></form><form>Your mail <input></form>", [FIRST, SECOND]),
+        (f"<form><article><p>{FIRST}</p><form-like></article></form>", [FIRST]), ("<form>Name <input> Password <input></form>", []),
         (f"<article>{'<div>' * 20_000}<p>{FIRST}</p>", [FIRST]),
         (f"<article><p>{'long, ' * 50_000}</p></article>", [("long, " * 50_000).strip()]),
     ],
