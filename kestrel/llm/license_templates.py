@@ -3,6 +3,8 @@
 Words in angle brackets stand for any text.
 """
 
+import re
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -33,6 +35,32 @@ later version. This program is distributed in the hope that it will be useful, b
 the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
 details."""
 
+GPL_2 = GPL.replace("version 3", "version 2")
+LGPL = GPL.replace("General Public", "Lesser General Public")
+LGPL_2_1 = LGPL.replace("program", "library").replace("version 3", "version 2.1")
+AGPL = GPL.replace("General Public", "Affero General Public")
+
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+BSD_2 = _BSD.format("")
+BSD_3 = _BSD.format("""3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission. """)
+
+
+def _bulleted(text: str) -> str:
+    """The same clauses without their numbers."""
+    return re.sub(r"\b\d\. ", "* ", text)
+
+
 MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
@@ -42,7 +70,12 @@ CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} Internatio
 TEMPLATES = (
     ("Apache-2.0", APACHE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("AGPL-3.0", AGPL),
+    ("BSD-2-Clause", BSD_2),
+    ("BSD-2-Clause", _bulleted(BSD_2)),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", BSD_3),
+    ("BSD-3-Clause", _bulleted(BSD_3)),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("CC-BY-4.0", CREATIVE_COMMONS.format("Attribution 4.0")),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -51,10 +84,13 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", CREATIVE_COMMONS.format("Attribution-ShareAlike 4.0")),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("GPL-2.0", GPL_2),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", GPL),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("ISC", ISC),
+    ("LGPL-2.1", LGPL_2_1),
+    ("LGPL-3.0", LGPL),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MIT", MIT),
     ("MIT", "Released under the MIT License."),

@@ -27,6 +27,10 @@ from kestrel.sources.tables import load_table
 MAX_CHANGED_SHARE = 0.15
 #: Lines without a word of a notice that a block may run across.
 MAX_GAP_LINES = 2
+#: Words without a hint that may stand at either end of a notice, or between two blocks of one.
+MAX_PLAIN_WORDS = 40
+#: Blocks that one notice may be cut into.
+MAX_PARTS = 4
 
 _HINTS = ("licen", "copyright", "permission", "warrant", "redistribut", "spdx")
 _HINT = re.compile(r"licen[sc]e|copyright|permission|warrant|liab|redistribut|software|damages|spdx", re.IGNORECASE)
@@ -59,6 +63,61 @@ def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _edge_lines(lines: list[str]) -> list[int]:
+    """Lengths to which a block can grow over the next lines of its paragraph, the longest first."""
+    sizes, size, words = [0], 0, 0
+    for line in lines:
+        found = len(_TOKEN.findall(line))
+        words += found
+        if not found or words > MAX_PLAIN_WORDS:
+            break
+        size += len(line) + 1
+        sizes.append(size)
+    return sizes[::-1]
+
+
+def _changes(match: dict[str, object] | None) -> float:
+    return len(match["missing"]) + len(match["added"]) if match else float("inf")
+
+
+def notices(known: TemplateSet, text: str) -> Iterator[tuple[int, int, dict[str, object] | None]]:
+    """(start, end, match) of every notice or unconfirmed block.
+
+    A block that does not match word for word is tried again with the lines
+    around it and with the blocks after it, as a notice has lines without a hint.
+    """
+    blocks, i, floor = list(candidate_blocks(text)), 0, 0
+    while i < len(blocks):
+        start, end = max(blocks[i][0], floor), blocks[i][1]
+        best, after = (start, end, known.match(text[start:end])), i + 1
+        # No edge is longer than this many characters, unless its words are.
+        reach = 40 * MAX_PLAIN_WORDS
+        before = _edge_lines(text[max(floor, start - reach) : max(start - 1, 0)].split("\n")[::-1]) if start > floor else [0]
+        for j in range(i, min(i + MAX_PARTS, len(blocks))):
+            if not _changes(best[2]) or j > i and len(_TOKEN.findall(text[blocks[j - 1][1] : blocks[j][0]])) > MAX_PLAIN_WORDS:
+                break
+            stop = blocks[j][1]
+            behind = _edge_lines(text[stop + 1 : stop + reach].split("\n"))
+            first, last = max(start - before[0], 0), min(stop + behind[0], len(text))
+            match = known.match(text[first:last])
+            if _changes(match) >= _changes(best[2]):
+                continue
+            # Give back the lines that the notice does not need.
+            for size in before[1:]:
+                if _changes(known.match(text[start - size : last])) > _changes(match):
+                    break
+                first = start - size
+            for size in behind[1:]:
+                if _changes(known.match(text[first : stop + size])) > _changes(match):
+                    break
+                last = stop + size
+            best, after = (first, last, known.match(text[first:last])), j + 1
+        yield best
+        floor, i = best[1], after
+        while i < len(blocks) and blocks[i][1] <= floor:
+            i += 1
+
+
 class TemplateSet:
     """Compressors primed with one template each."""
 
@@ -131,9 +190,9 @@ def find_licenses(
         known, out = _prepared(templates), []
         for text in texts.to_pylist():
             low = text.lower() if text else ""
-            blocks = candidate_blocks(text) if any(h in low for h in _HINTS) else ()
+            found = notices(known, text) if any(h in low for h in _HINTS) else ()
             unknown = {"license": None, "saved": None, "missing": [], "added": []}
-            out.append([{"start": s, "end": e} | (known.match(text[s:e]) or unknown) for s, e in blocks])
+            out.append([{"start": s, "end": e} | (match or unknown) for s, e, match in found])
         return {"notices": pa.array(out, pa.list_(_NOTICE))}
 
     return with_columns(docs, scan, _FIELDS, text, keep)

@@ -7,7 +7,7 @@ import textwrap
 import pytest
 
 from kestrel.llm.license_templates import GPL, MIT, TEMPLATES
-from kestrel.llm.licenses import TemplateSet, document_licenses, find_licenses
+from kestrel.llm.licenses import TemplateSet, document_licenses, find_licenses, notices
 
 KNOWN = TemplateSet(TEMPLATES)
 
@@ -18,6 +18,15 @@ def test_every_template_is_closest_to_itself(name, text):
     assert (found["license"], found["missing"], found["added"]) == (name, [], [])
 
 
+@pytest.mark.parametrize("width", [60, 72, 78])
+@pytest.mark.parametrize("name, text", TEMPLATES)
+def test_every_template_is_found_in_wrapped_lines(name, text, width):
+    parts = text.replace(" This program is distributed", "\n\nThis program is distributed").split("\n\n")
+    wrapped = "\n\n".join(textwrap.fill(" ".join(p.split()), width, break_on_hyphens=False) for p in parts)
+    found = list(notices(KNOWN, f"Some prose.\n\n{wrapped}\n\nMore prose."))
+    assert [(m and m["license"], m and m["missing"] + m["added"]) for _, _, m in found] == [(name, [])]
+
+
 def test_small_changes_are_reported_and_large_ones_rejected():
     changed = KNOWN.match("Copyright 2031 A. Person\n" + MIT.replace("free of charge", "free of any charge").replace("sublicense, ", ""))
     assert (changed["license"], changed["missing"], changed["added"]) == ("MIT", ["sublicense"], ["any"])
