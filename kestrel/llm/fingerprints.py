@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kestrel.session import ScratchTables
 from kestrel.sources.tables import load_table
 
 #: Bits of a fingerprint: two 64-bit words.
@@ -97,20 +96,12 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3)
     return found.select(F.col("aid").alias("id"), F.col("bid").alias("other"), distance.cast("int").alias("distance")).distinct()
 
 
-def next_ids(ids: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """(id, next) for distinct ids: the next smaller one, and for the smallest the greatest.
-
-    The ids are dealt out by ranges, so each task orders a part of them; only
-    the first id of every part is ordered in one task.
-    """
-    parts = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = scratch.store(ids.repartitionByRange(parts, "id").withColumn("part", F.spark_partition_id()), "id-parts")
-    heads = dealt.groupBy("part").agg(F.max("id").alias("head"), F.lit(0).alias("one"))
-    in_order = Window.partitionBy("one").orderBy("part")
-    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = heads.select("part", F.coalesce(F.lag("head").over(in_order), F.last("head").over(everywhere)).alias("before"))
-    below = F.lead("id").over(Window.partitionBy("part").orderBy(F.desc("id")))
-    return dealt.withColumn("below", below).join(F.broadcast(heads), "part").select("id", F.coalesce("below", "before").alias("next"))
+def _range_ends(docs: DataFrame) -> list[int]:
+    """The greatest id of each of some ranges that hold about as many documents, one for each shuffle partition."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.array(*[F.lit(i / parts) for i in range(1, parts + 1)])
+    found = docs.agg(F.percentile_approx("id", shares, 10 * parts).alias("ends"), F.max("id").alias("last")).first()
+    return sorted({*(found.ends or ()), found.last} - {None}) or [0]
 
 
 def edit_sensitivity(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -123,32 +114,38 @@ def edit_sensitivity(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     ``near_next``, the share of bits equal to the edited text's and to the next
     document's.
 
-    A null text counts as empty.  Rows that share an id, or have none, count as
-    one document with the greatest of their texts; the one without an id has no
-    next document and is next to none.
+    Ids are integers.  A null text counts as empty.  Rows that share an id follow
+    each other in the order of their texts, and rows without one come last.
+
+    The texts are shuffled once, by ranges of ids.  The greatest id of a range
+    is the next document of the range above, so its text goes there too.
     """
-    scratch = ScratchTables(docs.sparkSession, "fingerprints")
-    docs = docs.select(F.col(f"`{doc_id}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    texts = docs.groupBy("id").agg(F.max("text").alias("text"))
-    order = scratch.store(next_ids(docs.select("id").where("id is not null").distinct(), scratch), "order")
-    taken = (
-        texts.select(F.col("id").alias("next"), F.col("text").alias("next_text"))
-        .join(order.hint("merge"), "next").select("id", "next_text")
+    docs = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    ends = _range_ends(docs)
+    listed = "cast(split('" + ",".join(map(str, ends)) + "', ',') as array<bigint>)"
+    # Ranges that end below the id, counted by halving steps.
+    steps = ", ".join(str(1 << i) for i in range(len(ends).bit_length() - 1, -1, -1))
+    place = f"aggregate(array({steps}), 0, (n, s) -> IF(n + s <= {len(ends)} AND try_element_at({listed}, n + s) < id, n + s, n))"
+    own, above = "struct(false as again, place as part)", f"struct(true as again, (place + 1) % {len(ends)} as part)"
+    dealt = docs.withColumn("place", F.expr(place)).select(
+        "id", "text", F.expr(f"inline(IF(try_element_at({listed}, place + 1) <=> id, array({own}, {above}), array({own})))")
+    )
+    in_order = Window.partitionBy("part").orderBy("again", F.desc("id"), "text")
+    neighbours = dealt.select(
+        "part", "again", "id", "text", F.row_number().over(in_order).alias("at"), F.lead("text", 1, "").over(in_order).alias("following"),
+        F.char_length("text").cast("long").alias("n_chars"),
     )
-    joined = texts.join(taken.hint("merge"), "id", "left").withColumn("n_chars", F.char_length("text").cast("long"))
-    edited = F.expr("concat(substring(text, 1, int(n_chars - n_chars div 2)), substring(coalesce(next_text, ''), 1, int(n_chars div 2)))")
-    versions = (
-        joined.select("id", "n_chars", "text", edited.alias("edited"))
-        .select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.posexplode(F.array("text", "edited")).alias("version", "text"))
+    edited = F.expr("concat(substring(text, 1, int(n_chars - n_chars div 2)), substring(following, 1, int(n_chars div 2)))")
+    row = ["part", "at", "again", "id", "n_chars", "edited_sha256"]
+    versions = neighbours.withColumn("edited", edited).withColumn("edited_sha256", F.sha2("edited", 256)).select(
+        *row, F.posexplode(F.array("text", "edited")).alias("version", "text")
     )
-    found = add_fingerprints(versions, "text", ["id", "n_chars", "edited_sha256", "version"])
     pick = lambda version, word: F.max(F.when(F.col("version") == version, F.col(word)))
-    both = found.groupBy("id", "n_chars", "edited_sha256").agg(
+    both = add_fingerprints(versions, "text", [*row, "version"]).groupBy(*row).agg(
         pick(0, "f0").alias("f0"), pick(0, "f1").alias("f1"), pick(1, "f0").alias("e0"), pick(1, "f1").alias("e1")
     )
-    both = scratch.store(both, "fingerprints")
-    following = both.select(F.col("id").alias("next"), F.col("f0").alias("n0"), F.col("f1").alias("n1")).join(order.hint("merge"), "next")
-    return both.join(following.drop("next").hint("merge"), "id", "left").select(
+    following = Window.partitionBy("part").orderBy("at")
+    return both.withColumns({"n0": F.lead("f0").over(following), "n1": F.lead("f1").over(following)}).where("not again").select(
         F.col("id").alias(doc_id), "n_chars", "edited_sha256", as_text("f0", "f1").alias("fingerprint"),
         as_text("e0", "e1").alias("edited_fingerprint"), likeness("f", "e").alias("near_edited"), likeness("f", "n").alias("near_next"),
     )

@@ -85,8 +85,12 @@ def test_odd_tables(spark):
     assert edit_sensitivity(spark.createDataFrame([], schema)).count() == 0
     alone = edit_sensitivity(spark.createDataFrame([(1, "abcd")], schema)).first()
     assert alone.edited_sha256 == hashlib.sha256(b"abab").hexdigest() and alone.near_next == 1
-    rows = edit_sensitivity(spark.createDataFrame([(1, "b"), (1, "a"), (1, "b"), (None, "c"), (None, "d"), (2, "ee")], schema)).collect()
-    assert sorted((r.doc_id or 0, r.n_chars, r.near_next is None) for r in rows) == [(0, 1, True), (1, 1, False), (2, 2, False)]
+    # Order: 2, then the texts of 1, then those without an id (the empty text first), then 2 again.
+    rows = [(2, "ee"), (1, "aa"), (1, "bb"), (1, "bb"), (None, "cc"), (None, None)]
+    got = edit_sensitivity(spark.createDataFrame(rows[::-1], schema)).collect()
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    want = [(2, digest("ea")), (1, digest("ab")), (1, digest("bb")), (1, digest("b")), (None, digest("")), (None, digest("ce"))]
+    assert sorted((r.doc_id or 0, r.edited_sha256) for r in got) == sorted((i or 0, h) for i, h in want)
 
 
 def test_half_replaced_documents_stay_closer_than_other_documents(spark, data_root):
