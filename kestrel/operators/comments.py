@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.text import normalized_words
+from kestrel.operators.relational import count_pairs
 from kestrel.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, checkpointed
 
 
@@ -229,3 +231,50 @@ def reply_depth(df: DataFrame) -> DataFrame:
         "id", "link_id",
         F.when(F.col("done") & ~F.col("broken"), F.col("hops")).cast("int").alias("depth"),
     )
+
+
+def subreddit_overlap(df: DataFrame) -> DataFrame:
+    """(subreddit_a, subreddit_b, shared_authors, jaccard) of every two subreddits with an author in common.
+
+    Null and ``[deleted]`` authors are left out.  Each author's subreddits form
+    one set, in which all pairs are counted; the sets of very active authors are
+    split (see :func:`kestrel.operators.relational.count_pairs`).
+    """
+    members = df.where("author is not null and author <> '[deleted]' and subreddit is not null").select("subreddit", "author").distinct()
+    sets = members.groupBy("author").agg(F.array_sort(F.collect_set("subreddit")).alias("subreddits"))
+    shared = count_pairs(sets, "subreddits", ("subreddit_a", "subreddit_b"))
+    sizes = members.groupBy("subreddit").agg(F.count(F.lit(1)).alias("authors"))
+    side = lambda name, authors: sizes.select(F.col("subreddit").alias(name), F.col("authors").alias(authors))
+    joined = shared.join(side("subreddit_a", "in_a"), "subreddit_a").join(side("subreddit_b", "in_b"), "subreddit_b")
+    return joined.select(
+        "subreddit_a", "subreddit_b", F.col("n").alias("shared_authors"), (F.col("n") / (F.col("in_a") + F.col("in_b") - F.col("n"))).alias("jaccard")
+    )
+
+
+def subreddit_keywords(df: DataFrame, k: int = 10, tolerance: float = 1e-9) -> DataFrame:
+    """(subreddit, word, count, weight, rank): the ``k`` words that set each subreddit apart, ties kept.
+
+    A word's weight is its count times ``ln(N / n)``, where ``n`` of the ``N``
+    subreddits with any word use it; a word that all use weighs nothing.  The rank
+    of a word is one more than the number of words that weigh more by over
+    ``tolerance``, relatively, so that rounding never parts equal words.
+    Rows with equal ids are copies; null and ``[deleted]`` bodies have no words.
+    """
+    comments = distinct_comments(df, ["id", "subreddit", "body"]).where("body is not null and body <> '[deleted]'")
+    words = comments.select("subreddit", F.explode(normalized_words(F.col("body"))).alias("word"))
+    counts = checkpointed(words.groupBy("subreddit", "word").agg(F.count(F.lit(1)).alias("count")))
+    groups = counts.select("subreddit").distinct().count()
+    users = counts.groupBy("word").agg(F.count(F.lit(1)).alias("users"))
+    weighed = counts.join(users, "word").withColumn("weight", F.col("count") * F.log(F.lit(float(groups)) / F.col("users")))
+    # On a logarithmic scale a relative difference is a plain one.  Words of no weight come after all others.
+    steps = 1000 / tolerance
+    weighed = weighed.withColumn("place", F.when(F.col("weight") > 0, F.round(-F.log("weight") * steps)).otherwise(F.lit(1e6 * steps)).cast("long"))
+
+    def best(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        heavier = Window.partitionBy(*groups).orderBy("place").rangeBetween(Window.unboundedPreceding, -1000)
+        return rows.withColumn("rank", (F.count(F.lit(1)).over(heavier) + 1).cast("int")).where(F.col("rank") <= k)
+
+    # A word among the best of its subreddit is among the best of any part of it.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = best(best(weighed, "subreddit", F.pmod(F.xxhash64("word"), F.lit(parts))), "subreddit")
+    return chosen.select("subreddit", "word", "count", "weight", "rank")

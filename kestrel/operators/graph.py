@@ -1,4 +1,4 @@
-"""Breadth-first search over a directed, unweighted graph held as an edge table."""
+"""Searches and ranks over a directed, unweighted graph held as an edge table."""
 
 from __future__ import annotations
 
@@ -7,7 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import checkpointed
+from kestrel.operators.relational import merge_minimum
+from kestrel.session import ScratchTables, broadcast_or_merge, checkpointed
+
+#: Edges of one node that are kept together; a node with more has them spread over several partitions.
+SLICE_EDGES = 100_000
 
 
 def parse_adjacency(lines: DataFrame, text: str = "value", distinct: bool = True) -> DataFrame:
@@ -51,6 +55,33 @@ def node_degrees(lines: DataFrame, text: str = "value") -> DataFrame:
     )
 
 
+class OutgoingEdges:
+    """The edges of a graph, dealt out by their tails and held ready for one search round after the other.
+
+    The edges of a hub are cut into slices of about ``slice_edges``, each dealt
+    out by itself.  Whoever follows them sends one copy of the hub to every
+    slice, so no task has to hold all edges of a node.  Repeated edges count once.
+    """
+
+    def __init__(self, edges: DataFrame, slice_edges: int = SLICE_EDGES):
+        partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > slice_edges)
+        self.hubs = broadcast_or_merge(checkpointed(sizes.select("src", F.ceil(F.col("n") / slice_edges).cast("int").alias("slices"))))
+        placed = edges.select("src", "dst").join(self.hubs, "src", "left")
+        place = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("slices")), F.lit(0)).cast("int")
+        # Equal edges meet in one partition, so removing them needs no second shuffle.
+        self.edges = placed.select("src", place.alias("slice"), "dst").repartition(partitions, "src", "slice").distinct().cache()
+
+    def follow(self, frontier: DataFrame, node: str = "node") -> DataFrame:
+        """Every row of ``frontier`` with each edge (``src``, ``dst``) that leaves its node."""
+        sliced = frontier.withColumn("src", F.col(node)).join(self.hubs, "src", "left")
+        copies = sliced.withColumn("slice", F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)))
+        return copies.drop("slices").join(self.edges, ["src", "slice"]).drop("slice")
+
+    def release(self) -> None:
+        self.edges.unpersist()
+
+
 def hop_distances(
     edges: DataFrame,
     source: str,
@@ -62,7 +93,7 @@ def hop_distances(
 
     Every predecessor at the minimum distance is kept; the source has
     distance 0 and a null predecessor.  Repeated edges count once.  The
-    edges are hash-partitioned by ``src`` once and cached (the cache keeps
+    edges are dealt out by their tails once and cached (the cache keeps
     the partitioning, and a lost block is rebuilt from the short parse
     lineage), so each round shuffles only the frontier.  Each round's
     candidates are cached before the anti join that removes nodes already
@@ -77,9 +108,7 @@ def hop_distances(
     with every row known so far.
     """
     spark = edges.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Hash-partitioned by src, deduplicating inside each partition needs no second shuffle.
-    by_src = edges.select("src", "dst").repartition(partitions, "src").distinct().cache()
+    outgoing = OutgoingEdges(edges)
     known = checkpointed(
         spark.createDataFrame([(source, None, 0)], "node string, predecessor string, distance int")
     )
@@ -89,7 +118,7 @@ def hop_distances(
         if reached_target:
             break
         candidates = (
-            frontier.join(by_src, frontier["node"] == by_src["src"])
+            outgoing.follow(frontier)
             .select(F.col("dst").alias("node"), F.col("src").alias("predecessor"), F.lit(hop).alias("distance"))
             .cache()
         )
@@ -111,7 +140,7 @@ def hop_distances(
         if on_round:
             on_round(hop - 1, known)
         reached_target = bool(hits)
-    by_src.unpersist()
+    outgoing.release()
     return known
 
 
@@ -151,3 +180,62 @@ def reachable_count_by_hop(distances: DataFrame) -> DataFrame:
     """(distance, nodes): distinct nodes first reached at each distance."""
     return distances.groupBy("distance").agg(F.countDistinct("node").alias("nodes"))
 
+
+def nearest_sources(edges: DataFrame, sources: DataFrame, max_hops: int = 6) -> DataFrame:
+    """(node, source, distance): for every node within ``max_hops`` of a source, its nearest sources.
+
+    The search spreads from all sources at once.  Sources at the same smallest
+    distance from a node each have a row; a source is its own nearest.
+    ``sources`` has one column, ``node``; repeated ones count once.
+    """
+    outgoing = OutgoingEdges(edges)
+    known = checkpointed(sources.select("node", F.col("node").alias("source"), F.lit(0).alias("distance")).distinct())
+    for hop in range(1, max_hops + 1):
+        frontier = known.where(F.col("distance") == hop - 1).select("node", "source")
+        if frontier.isEmpty():
+            break
+        reached = outgoing.follow(frontier).select(F.col("dst").alias("node"), "source", F.lit(hop).alias("distance"))
+        known = checkpointed(merge_minimum(known, reached, ["node"], "distance"))
+    outgoing.release()
+    return known
+
+
+def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+    """(node, rank): the share of weight that flows to each node, within ``tolerance`` of the exact solution.
+
+    Each node passes ``damping`` of its rank on in equal parts along its edges,
+    or to all nodes if it has none; the rest is dealt out evenly.  ``nodes`` has
+    one column, ``node``, with every node once.
+
+    A round shrinks the total distance to the solution at least by ``damping``,
+    so what is left after a round is at most ``damping / (1 - damping)`` times
+    its change.  No rank is below ``(1 - damping) / nodes``.  The rounds stop when
+    the first is less than ``tolerance`` of the second: then every single rank
+    is near enough, however small.
+    """
+    total = nodes.count()
+    if total == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    scratch = ScratchTables(edges.sparkSession, "page-rank")
+    outgoing = OutgoingEdges(edges)
+    degrees = outgoing.edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    ranks = scratch.store(
+        nodes.join(degrees, nodes["node"] == degrees["src"], "left").select("node", "degree", F.lit(1.0 / total).alias("rank"), F.lit(0.0).alias("change")),
+        "round-0",
+    )
+    stuck = F.sum(F.when(F.col("degree").isNull(), F.col("rank")))
+    at_ends, change, turn = ranks.agg(stuck).first()[0] or 0.0, 1.0, 0
+    while change * damping / (1 - damping) > tolerance * (1 - damping) / total:
+        shares = ranks.where("degree is not null").select("node", (F.col("rank") / F.col("degree")).alias("share"))
+        flow = outgoing.follow(shares).groupBy("dst").agg(F.sum("share").alias("inflow"))
+        everywhere = (1 - damping) / total + damping * at_ends / total
+        new = F.lit(everywhere) + damping * F.coalesce("inflow", F.lit(0.0))
+        moved = ranks.join(flow, ranks["node"] == flow["dst"], "left").select(
+            "node", "degree", new.alias("rank"), F.abs(new - F.col("rank")).alias("change")
+        )
+        turn += 1
+        ranks = scratch.store(moved, f"round-{turn}")
+        scratch.drop(f"round-{turn - 1}")
+        at_ends, change = (x or 0.0 for x in ranks.agg(stuck, F.sum("change")).first())
+    outgoing.release()
+    return ranks.select("node", "rank")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.logs import hour_start, is_log_line, parsed_log_columns
 from kestrel.operators.relational import top_ranked
+from kestrel.session import checkpointed
 
 
 def parse_access_log(lines: DataFrame, text: str = "value", replace_quotes: bool = False) -> DataFrame:
@@ -175,3 +176,30 @@ def host_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.sum("requests").cast("bigint").alias("requests"),
         F.sum("bytes").cast("bigint").alias("bytes"),
     ).drop("session")
+
+
+def path_transitions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(from_path, to_path, transitions, hosts): how often a host asked for one path right after another.
+
+    A host's requests are ordered by time, and within a second by path; one
+    follows another if at most ``gap_minutes`` lie between them.  Requests with no
+    valid time are left out.
+
+    Time is cut into blocks as long as the gap, and each (host, block) is ordered
+    by itself, so a busy host is spread over many tasks.  What follows the last
+    request of a block is the first one of the next block, or nothing.  Equal
+    requests are counted before they are ordered.
+    """
+    seconds = gap_minutes * 60
+    epoch = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("datetime"))
+    requests = logs.where("datetime is not null").groupBy("host", epoch.alias("second"), "path").agg(F.count(F.lit(1)).alias("n"))
+    requests = checkpointed(requests.withColumn("block", F.floor(F.col("second") / seconds)))
+    firsts = requests.groupBy("host", (F.col("block") - 1).alias("block")).agg(F.min(F.struct("second", "path")).alias("later"))
+    in_order = Window.partitionBy("host", "block").orderBy("second", "path")
+    placed = requests.withColumn("next", F.lead(F.struct("second", "path")).over(in_order))
+    at_end = placed.where("next is null").drop("next").join(firsts, ["host", "block"]).withColumnRenamed("later", "next")
+    followed = placed.where("next is not null").unionByName(at_end).where(F.col("next.second") - F.col("second") <= seconds)
+    again = requests.where("n > 1").select("host", F.col("path").alias("from_path"), F.col("path").alias("to_path"), (F.col("n") - 1).alias("n"))
+    steps = followed.select("host", F.col("path").alias("from_path"), F.col("next.path").alias("to_path"), F.lit(1).cast("long").alias("n"))
+    by_host = steps.unionByName(again).groupBy("from_path", "to_path", "host").agg(F.sum("n").alias("n"))
+    return by_host.groupBy("from_path", "to_path").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("hosts"))

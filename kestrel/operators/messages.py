@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.logs import hour_start
 from kestrel.functions.messages import CALL_FIELDS, call_record_columns, payload_text, point_fields, repaired_text
+from kestrel.session import checkpointed
 
 
 def _point_cols(messages: DataFrame) -> DataFrame:
@@ -132,3 +134,51 @@ def customer_call_partners(records: DataFrame) -> DataFrame:
     """(customer_id, calls, receivers, seconds): calls, distinct receivers and total call seconds per customer."""
     calls, seconds = call_seconds()
     return records.groupBy("customer_id").agg(calls, F.countDistinct("receiver").alias("receivers"), seconds)
+
+
+def tower_ids(towers: DataFrame, place: str, name: str) -> DataFrame:
+    """(place, name): the smallest tower id at each place."""
+    return towers.groupBy(F.col("nodeId").alias(place)).agg(F.min("CellTower_Id").alias(name))
+
+
+def peak_concurrent_calls(messages: DataFrame, towers: DataFrame) -> DataFrame:
+    """(origin, CellTower_Id, peak_calls, peak_start): the most calls of each origin in progress at once.
+
+    A call is in progress from its start up to, but not at, its end; records that
+    do not end after their start never are.  ``peak_start`` is when the peak was
+    first reached.  A message that was delivered again counts once.
+
+    Starts and ends are summed by second, then by hour.  Running sums over the
+    hours say how many calls each hour begins with, and every hour is then swept
+    by itself, so a busy origin is spread over many tasks.
+    """
+    once = messages.dropDuplicates(["topic", "partition", "offset"])
+    calls = call_records(once).where(F.col("end") > F.col("start"))
+    event = lambda time, change: F.struct(F.col(time).alias("time"), F.lit(change).alias("change"))
+    events = calls.select("origin", F.explode(F.array(event("start", 1), event("end", -1))).alias("e")).select("origin", "e.*")
+    changes = checkpointed(
+        events.groupBy("origin", "time").agg(F.sum("change").alias("change")).withColumn("hour", hour_start(F.col("time")))
+    )
+    before = Window.partitionBy("origin").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = changes.groupBy("origin", "hour").agg(F.sum("change").alias("net"))
+    hours = hours.select("origin", "hour", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("open"))
+    so_far = Window.partitionBy("origin", "hour").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.withColumn("within", F.sum("change").over(so_far)).join(hours, ["origin", "hour"])
+    # The greatest number, and of its times the earliest.
+    peaks = running.groupBy("origin", (F.col("open") + F.col("within")).alias("calls")).agg(F.min("time").alias("time"))
+    peaks = peaks.groupBy("origin").agg(F.max_by(F.struct("calls", "time"), "calls").alias("peak"))
+    return peaks.join(tower_ids(towers, "origin", "CellTower_Id"), "origin", "left").select(
+        "origin", "CellTower_Id", F.col("peak.calls").alias("peak_calls"), F.col("peak.time").alias("peak_start")
+    )
+
+
+def archived_calls(messages: DataFrame, towers: DataFrame) -> DataFrame:
+    """(day, customer_id, start, seconds, origin_tower, destination_tower, caller, receiver) of every call record."""
+    seconds = F.timestamp_diff("SECOND", F.col("start"), F.col("end"))
+    joined = (
+        call_records(messages).join(tower_ids(towers, "origin", "origin_tower"), "origin", "left")
+        .join(tower_ids(towers, "destination", "destination_tower"), "destination", "left")
+    )
+    return joined.select(
+        F.to_date("start").alias("day"), "customer_id", "start", seconds.alias("seconds"), "origin_tower", "destination_tower", "caller", "receiver"
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.formatting import order_line
+from kestrel.operators.relational import count_pairs
 
 Keys = Iterable[int] | DataFrame | None
 
@@ -97,3 +98,18 @@ def part_name_order_counts(denormalized: DataFrame) -> DataFrame:
         .groupBy("part_name")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
+
+
+def parts_bought_together(denormalized: DataFrame) -> DataFrame:
+    """(part_a, part_b, orders, lift) of every two part names that some order lists together.
+
+    ``lift`` is the number of orders with both names over the number to expect
+    if the names were spread over all orders by chance.
+    """
+    total = denormalized.count()
+    pairs = count_pairs(denormalized, "part_names", ("part_a", "part_b"))
+    counts = part_name_order_counts(denormalized)
+    side = lambda name, orders: counts.select(F.col("part_name").alias(name), F.col("orders").alias(orders))
+    joined = pairs.join(side("part_a", "with_a"), "part_a").join(side("part_b", "with_b"), "part_b")
+    lift = F.col("n") * F.lit(float(total)) / (F.col("with_a").cast("double") * F.col("with_b"))
+    return joined.select("part_a", "part_b", F.col("n").alias("orders"), lift.alias("lift"))

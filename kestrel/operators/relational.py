@@ -97,3 +97,25 @@ def upsert(
     cond = _null_safe_keys("stored", "incoming", keys)
     kept = base.alias("stored").hint("merge").join(latest.select(*keys).alias("incoming"), cond, "left_anti")
     return kept.select(*base.columns).unionByName(latest.select(*base.columns))
+
+
+def count_pairs(sets: DataFrame, items: str, names: tuple[str, str] = ("a", "b"), block: int = 200) -> DataFrame:
+    """(a, b, n): in how many rows two items occur together, ``a`` before ``b``.
+
+    ``items`` is an array column of distinct items in ascending order.  A set of
+    ``k`` items has ``k * (k - 1) / 2`` pairs, so a set longer than ``block`` is cut
+    into blocks, and its pairs of blocks are dealt out over the cluster before
+    they are expanded.  Counts are combined before they are shuffled.
+    """
+    left, right = names
+    rows = sets.select(F.col(items).alias("items"))
+    short = rows.where(F.size("items").between(2, block)).select(F.col("items").alias("x"), F.col("items").alias("y"))
+    last = f"cast((size(items) - 1) div {block} as int)"
+    places = f"flatten(transform(sequence(0, {last}), i -> transform(sequence(i, {last}), j -> struct(i, j))))"
+    part = lambda place: F.expr(f"slice(items, at.{place} * {block} + 1, {block})")
+    long = rows.where(F.size("items") > block).withColumn("at", F.explode(F.expr(places))).select(part("i").alias("x"), part("j").alias("y"))
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = long.repartition(partitions, F.xxhash64(F.get("x", F.lit(0)), F.get("y", F.lit(0))))
+    pairs = short.unionByName(spread).select(F.explode("x").alias(left), "y")
+    pairs = pairs.select(left, F.explode(F.expr(f"filter(y, other -> other > `{left}`)")).alias(right))
+    return pairs.groupBy(left, right).agg(F.count(F.lit(1)).alias("n"))

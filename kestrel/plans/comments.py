@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.formatting import json_array
 from kestrel.operators import comments as ops
+from kestrel.plans.text import WORD_SEPARATORS
 from kestrel.sources.files import write_csv, write_json, write_lines
 from kestrel.sources.tables import load_table
 
@@ -31,6 +32,36 @@ WHERE c.score IS NOT NULL
 ORDER BY relative_score DESC
 """
 
+SUBREDDIT_OVERLAP_SQL = """
+WITH members AS (SELECT DISTINCT subreddit, author FROM comments WHERE author <> '[deleted]'),
+sizes AS (SELECT subreddit, count(*) AS authors FROM members GROUP BY 1),
+shared AS (
+    SELECT a.subreddit AS subreddit_a, b.subreddit AS subreddit_b, count(*)::BIGINT AS shared_authors
+    FROM members a JOIN members b ON a.author = b.author AND a.subreddit < b.subreddit GROUP BY 1, 2
+)
+SELECT s.*, shared_authors / (a.authors + b.authors - shared_authors) AS jaccard
+FROM shared s JOIN sizes a ON a.subreddit = subreddit_a JOIN sizes b ON b.subreddit = subreddit_b
+"""
+
+SUBREDDIT_KEYWORDS_SQL = rf"""
+WITH words AS (
+    SELECT subreddit, unnest(regexp_split_to_array(lower(body), '{WORD_SEPARATORS}')) AS word
+    FROM (SELECT DISTINCT ON (id) subreddit, body FROM comments) WHERE body <> '[deleted]'
+),
+counts AS (SELECT subreddit, word, count(*)::BIGINT AS count FROM words WHERE word <> '' GROUP BY 1, 2),
+users AS (SELECT word, count(*) AS users FROM counts GROUP BY 1),
+weighed AS (
+    SELECT subreddit, word, count, count * ln((SELECT count(DISTINCT subreddit) FROM counts)::DOUBLE / users) AS weight
+    FROM counts JOIN users USING (word)
+),
+placed AS (SELECT *, CASE WHEN weight > 0 THEN -ln(weight) ELSE 1e9 END AS place FROM weighed)
+SELECT subreddit, word, count, weight, rank FROM (
+    SELECT *, (1 + count(*) OVER (
+        PARTITION BY subreddit ORDER BY place RANGE BETWEEN UNBOUNDED PRECEDING AND 1e-9::DOUBLE PRECEDING
+    ))::INTEGER AS rank FROM placed
+) WHERE rank <= 10
+"""
+
 AUTHOR_SCORE_SUMMARY_SQL = """
 WITH u AS (SELECT DISTINCT ON (id) id, author, score, subreddit FROM comments)
 SELECT author, count(*)::BIGINT AS comments, avg(score)::DOUBLE AS average_score,
@@ -158,3 +189,16 @@ def comment_reply_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subreddit_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct comments per subreddit and UTC hour of day, to see when each community is active."""
     return ops.hourly_activity(_comments(spark, tables_dir, ["id", "subreddit", "created_utc"]))
+
+
+def subreddit_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Common authors and their similarity for every two subreddits that share any."""
+    return ops.subreddit_overlap(_comments(spark, tables_dir, ["subreddit", "author"]))
+
+
+def subreddit_keywords_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The ten words that set each subreddit's comments apart from the others'; written as JSON to ``output``."""
+    result = ops.subreddit_keywords(_comments(spark, tables_dir, ["id", "subreddit", "body"]))
+    if output:
+        write_json(result, output)
+    return result

@@ -7,14 +7,18 @@ defined for any adjacency list.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as ops
 from kestrel.operators.components import node_components
+from kestrel.sources.files import write_csv
 from kestrel.sources.tables import load_table
 
 MAX_HOPS = 6
+NEAR_SOURCES = tuple(str(i) for i in range(1, 21))
 
 _EDGES = """
 WITH RECURSIVE edges AS (
@@ -62,6 +66,27 @@ back(step, node, prev) AS (
 SELECT step::INTEGER AS step, node FROM back ORDER BY step
 """
 
+NEAREST_SOURCES_SQL = """
+WITH RECURSIVE edges AS (
+    SELECT DISTINCT src, dst FROM (
+        SELECT trim(split_part(value, ':', 1), ' ') AS src,
+               unnest(string_split(substr(value, strpos(value, ':') + 1), ' ')) AS dst
+        FROM graph_links WHERE contains(value, ':')
+    ) WHERE dst <> ''
+),
+nodes AS (
+    SELECT src AS node FROM edges UNION SELECT dst FROM edges
+    UNION SELECT trim(split_part(value, ':', 1), ' ') FROM graph_links WHERE contains(value, ':')
+),
+walk(node, source, distance) AS (
+    SELECT node, node, 0 FROM nodes WHERE node IN (SELECT i::VARCHAR FROM range(1, 21) AS t(i))
+    UNION
+    SELECT e.dst, w.source, w.distance + 1 FROM walk w JOIN edges e ON e.src = w.node WHERE w.distance < 6
+)
+SELECT DISTINCT node, source, distance::INTEGER AS distance FROM walk
+QUALIFY distance = min(distance) OVER (PARTITION BY node)
+"""
+
 NODE_DEGREES_SQL = """
 WITH edges AS (
     SELECT DISTINCT src, dst FROM (
@@ -155,6 +180,26 @@ def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.node_degrees(_lines(spark, tables_dir))
 
 
+def nearest_sources(spark: SparkSession, tables_dir: str, sources: Iterable[str] = NEAR_SOURCES,
+                    max_hops: int = MAX_HOPS) -> DataFrame:
+    """For every node near one of the sources, the nearest of them (all that tie) and its distance.
+
+    Sources that the list does not name are ignored.
+    """
+    lines = _lines(spark, tables_dir)
+    named = ops.node_degrees(lines).select("node").where(F.col("node").isin(sorted(set(sources))))
+    return ops.nearest_sources(_edges(spark, tables_dir), named, max_hops)
+
+
+def page_rank_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The rank of every node, highest first; written as CSV to ``output`` when given."""
+    nodes = ops.node_degrees(_lines(spark, tables_dir)).select("node")
+    ranks = ops.page_rank(_edges(spark, tables_dir), nodes).orderBy(F.desc("rank"), "node")
+    if output:
+        write_csv(ranks, output)
+    return ranks
+
+
 def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected part of every node, ignoring the direction of links, named by its smallest node id."""
     lines = _lines(spark, tables_dir)

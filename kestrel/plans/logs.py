@@ -53,6 +53,15 @@ SELECT day, path, requests, rank FROM (
 ) WHERE rank <= 10
 """
 
+PATH_TRANSITIONS_SQL = _PARSED + """,
+steps AS (
+    SELECT host, path AS from_path, lead(path) OVER w AS to_path, lead(datetime) OVER w - datetime AS gap
+    FROM parsed WHERE datetime IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY datetime, path)
+)
+SELECT from_path, to_path, count(*)::BIGINT AS transitions, count(DISTINCT host)::BIGINT AS hosts
+FROM steps WHERE gap <= INTERVAL 30 MINUTE GROUP BY 1, 2
+"""
+
 HOST_SESSIONS_SQL = _PARSED + """,
 timed AS (
     SELECT host, datetime, bytes,
@@ -171,3 +180,8 @@ def host_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -
 def path_requests_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and bytes per path and HTTP status class."""
     return ops.path_status(_lines(spark, tables_dir))
+
+
+def path_transitions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """How often visitors go from one path straight to another, and how many of them do."""
+    return ops.path_transitions(_requests(spark, tables_dir), gap_minutes)

@@ -62,6 +62,26 @@ valid AS (
 )
 """
 
+_ONCE = _RECORDS.replace("FROM call_messages", 'FROM (SELECT DISTINCT ON (topic, "partition", "offset") value FROM call_messages)')
+
+PEAK_CONCURRENT_CALLS_SQL = _ONCE + """,
+events AS (
+    SELECT origin, "start" AS time, 1 AS change FROM valid WHERE "end" > "start"
+    UNION ALL SELECT origin, "end", -1 FROM valid WHERE "end" > "start"
+),
+changes AS (SELECT origin, time, sum(change) AS change FROM events GROUP BY 1, 2),
+running AS (SELECT origin, time, sum(change) OVER (PARTITION BY origin ORDER BY time) AS calls FROM changes),
+peaks AS (SELECT DISTINCT ON (origin) origin, calls::BIGINT AS peak_calls, time AS peak_start FROM running ORDER BY origin, calls DESC, time)
+SELECT origin, (SELECT min(CellTower_Id) FROM cell_towers WHERE nodeId = origin) AS CellTower_Id, peak_calls, peak_start FROM peaks
+"""
+
+CALL_ARCHIVE_SQL = _ONCE + """,
+towers AS (SELECT nodeId, min(CellTower_Id) AS id FROM cell_towers GROUP BY 1)
+SELECT CAST("start" AS DATE) AS day, customer_id, "start", (epoch("end") - epoch("start"))::BIGINT AS seconds,
+       o.id AS origin_tower, d.id AS destination_tower, caller, receiver
+FROM valid LEFT JOIN towers o ON o.nodeId = origin LEFT JOIN towers d ON d.nodeId = destination
+"""
+
 CALL_RECORDS_SQL = _RECORDS + """
 SELECT * FROM valid
 """
@@ -151,3 +171,9 @@ def tower_pair_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_call_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: calls, distinct receivers called and total call seconds."""
     return ops.customer_call_partners(call_records(spark, tables_dir))
+
+
+def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most calls in progress at once for each call origin, and when that was first reached."""
+    messages = load_table(spark, tables_dir, "call_messages", ["topic", "partition", "offset", "value"])
+    return ops.peak_concurrent_calls(messages, load_table(spark, tables_dir, "cell_towers"))

@@ -38,6 +38,20 @@ GROUP BY part_name
 """
 
 
+PARTS_BOUGHT_TOGETHER_SQL = _NAMES + """,
+stored AS (SELECT names.* FROM orders o JOIN names ON o.o_orderkey = names.orderkey),
+listed AS (SELECT row_number() OVER () AS basket, part_names FROM stored),
+items AS (SELECT basket, unnest(part_names) AS name FROM listed),
+counts AS (SELECT name, count(*) AS orders FROM items GROUP BY 1),
+pairs AS (
+    SELECT a.name AS part_a, b.name AS part_b, count(*)::BIGINT AS orders
+    FROM items a JOIN items b ON a.basket = b.basket AND a.name < b.name GROUP BY 1, 2
+)
+SELECT p.*, p.orders * (SELECT count(*) FROM stored)::DOUBLE / (a.orders::DOUBLE * b.orders) AS lift
+FROM pairs p JOIN counts a ON a.name = part_a JOIN counts b ON b.name = part_b
+"""
+
+
 def _tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
     orders = load_table(spark, tables_dir, "orders")
     lineitem = load_table(spark, tables_dir, "lineitem", ["l_orderkey", "l_partkey"])
@@ -92,3 +106,15 @@ def part_name_order_counts(spark: SparkSession, tables_dir: str, table: str | No
         table = scratch_path(spark, "denormalized-orders")
         denormalize_orders_job(spark, tables_dir, table)
     return ops.part_name_order_counts(read_table(spark, table))
+
+
+def parts_bought_together(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Orders and lift of every two part names ordered together, read from the denormalized orders table.
+
+    Without ``table`` the denormalized table is first written to a fresh
+    folder in the shared checkpoint folder.
+    """
+    if table is None:
+        table = scratch_path(spark, "denormalized-orders")
+        denormalize_orders_job(spark, tables_dir, table)
+    return ops.parts_bought_together(read_table(spark, table).select("part_names"))

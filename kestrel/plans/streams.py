@@ -20,8 +20,9 @@ from kestrel.functions.logs import hour_start
 from kestrel.operators import logs as log_ops
 from kestrel.operators import messages as msg_ops
 from kestrel.operators import pageviews as page_ops
-from kestrel.session import scratch_path
-from kestrel.streaming.runner import latest_rows, path_exists, run_changelog, run_split
+from kestrel.session import broadcast_or_merge, scratch_path
+from kestrel.sources.tables import load_table
+from kestrel.streaming.runner import latest_rows, path_exists, run_archive, run_changelog, run_split
 from kestrel.streaming.sources import stream_table
 
 
@@ -124,3 +125,24 @@ def calls_per_hour_stream(spark: SparkSession, tables_dir: str, output: str | No
         F.count(F.lit(1)).alias("calls")
     )
     return _changelog(spark, running, ["window_start"], "calls-per-hour", output, checkpoint, trigger, timeout)
+
+
+def call_archive_stream_job(spark: SparkSession, tables_dir: str, output: str | None = None,
+                            checkpoint: str | None = None, trigger: dict | None = None,
+                            timeout: float | None = None, messages: DataFrame | None = None) -> DataFrame:
+    """An archive of all calls, with tower ids and length, in one folder per day.
+
+    Every message is taken once, also if it is delivered again much later or
+    after a restart.  Lines that are no records go to ``output/quarantine``.
+    """
+    source = messages if messages is not None else stream_table(spark, tables_dir, "call_messages")
+    source = source.select("topic", "partition", "offset", "value")
+    towers = broadcast_or_merge(load_table(spark, tables_dir, "cell_towers"))
+    out, cp = _folders(spark, "call-archive", output, checkpoint)
+    archive = lambda batch: msg_ops.archived_calls(batch, towers)
+    run_archive(source, {f"{out}/calls": archive, f"{out}/quarantine": msg_ops.invalid_call_lines}, f"{out}/seen", cp, "day", trigger, timeout)
+    empty = archive(spark.createDataFrame([], source.schema))
+    if not path_exists(spark, f"{out}/calls"):
+        return empty
+    stored = spark.read.schema(empty.schema).parquet(f"{out}/calls")
+    return stored.select(*empty.columns)

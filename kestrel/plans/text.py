@@ -10,12 +10,12 @@ from kestrel.sources.files import write_lines
 from kestrel.sources.tables import load_table
 
 # ASCII whitespace and ASCII punctuation, as a DuckDB (RE2) character class.
-_SEPARATORS = r"[\x09-\x0d\x20-\x2f\x3a-\x40\x5b-\x60\x7b-\x7e]+"
+WORD_SEPARATORS = r"[\x09-\x0d\x20-\x2f\x3a-\x40\x5b-\x60\x7b-\x7e]+"
 _WHITESPACE = r"[\x09-\x0d\x20]+"
 
 WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS count
-FROM (SELECT unnest(regexp_split_to_array(lower(value), '{_SEPARATORS}')) AS word FROM text_lines)
+FROM (SELECT unnest(regexp_split_to_array(lower(value), '{WORD_SEPARATORS}')) AS word FROM text_lines)
 WHERE word <> ''
 GROUP BY word
 ORDER BY word

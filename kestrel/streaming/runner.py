@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -138,3 +138,51 @@ def latest_rows(spark: SparkSession, output_dir: str, keys: Sequence[str], schem
     grouped = changes.groupBy(*keys) if keys else changes.groupBy()
     result = grouped.agg(latest).select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
     return result.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def run_archive(
+    df: DataFrame,
+    outputs: Mapping[str, Callable[[DataFrame], DataFrame]],
+    seen_dir: str,
+    checkpoint_dir: str,
+    partition_by: str | None = None,
+    trigger: dict | None = None,
+    timeout: float | None = None,
+) -> StreamingQuery:
+    """As :func:`run_split`, taking every message once however late it is delivered again.
+
+    A message is known by its ``topic``, ``partition`` and ``offset``.  What has
+    been taken is kept as a table of offset ranges in ``seen_dir``, a few rows for
+    each micro-batch, and only ranges that reach into the offsets at hand are
+    read.  So nothing grows in memory, and a restart knows all earlier messages.
+
+    With ``partition_by`` the rows lie in one folder for each of its values, and
+    below in one for each micro-batch, which a replay overwrites.
+    """
+    keys, topic = ["topic", "partition", "offset"], ["topic", "partition"]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.dropDuplicates(keys).persist()
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        if low is None:
+            batch.unpersist()
+            return
+        new = batch
+        if path_exists(spark, seen_dir):
+            seen = spark.read.option("basePath", seen_dir).parquet(seen_dir)
+            near = seen.where((F.col(BATCH_COL) != batch_id) & (F.col("first") <= high) & (F.col("last") >= low)).select(*topic, "first", "last")
+            covers = [batch[c].eqNullSafe(near[c]) for c in topic] + [batch["offset"].between(near["first"], near["last"])]
+            new = batch.join(near, covers, "left_anti").persist()
+        for folder, rows in outputs.items():
+            made = rows(new).withColumn(BATCH_COL, F.lit(batch_id))
+            writer = made.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*([partition_by] if partition_by in made.columns else []), BATCH_COL).parquet(folder)
+        # Neighbouring offsets share what is left when their place in the order is taken off.
+        run = F.col("offset") - F.row_number().over(Window.partitionBy(*topic).orderBy("offset"))
+        ranges = new.select(*topic, "offset", run.alias("run")).groupBy(*topic, "run").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+        ranges.drop("run").write.mode("overwrite").parquet(f"{seen_dir.rstrip('/')}/{BATCH_COL}={batch_id}")
+        new.unpersist()
+        batch.unpersist()
+
+    return _start(df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), trigger, timeout)

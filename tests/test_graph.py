@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import deque
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kestrel.operators import graph as ops
 from tests.conftest import rows
@@ -101,3 +103,68 @@ def test_hop_distances_match_plain_bfs(spark, pairs):
     source = min(s for s, _ in edges)
     got = set(rows(ops.hop_distances(df, source, max_hops=3)))
     assert got == _bfs(edges, source, 3)
+
+
+def _made_up_links(seed, nodes=60, hub_links=50):
+    rng = random.Random(seed)
+    lines = [f"{i}: {' '.join(str(rng.randrange(nodes)) for _ in range(rng.choice([0, 1, 2, 5])))}" for i in range(nodes)]
+    return [*lines, "0: " + " ".join(str(rng.randrange(nodes)) for _ in range(hub_links)), "900: 901", "902:"]
+
+
+def _distances(edges, source, hops):
+    found, queue = {source: 0}, deque([source])
+    while queue:
+        node = queue.popleft()
+        for dst in edges.get(node, ()):
+            if dst not in found and found[node] < hops:
+                found[dst] = found[node] + 1
+                queue.append(dst)
+    return found
+
+
+def test_nearest_sources_keep_all_ties(spark):
+    edges_df = ops.parse_adjacency(_lines(spark, _made_up_links(5)))
+    edges = {}
+    for src, dst in rows(edges_df):
+        edges.setdefault(src, []).append(dst)
+    sources = ["1", "2", "3", "900"]
+    want = set()
+    by_source = {s: _distances(edges, s, 3) for s in sources}
+    for node in {n for found in by_source.values() for n in found}:
+        least = min(found.get(node, 99) for found in by_source.values())
+        want |= {(node, s, least) for s, found in by_source.items() if found.get(node) == least}
+    got = rows(ops.nearest_sources(edges_df, spark.createDataFrame([(s,) for s in [*sources, "1"]], "node string"), 3))
+    assert set(got) == want and len(got) == len(want)
+
+
+def test_page_rank_is_near_the_exact_solution(spark):
+    lines = _lines(spark, _made_up_links(6))
+    edges = {}
+    for src, dst in rows(ops.parse_adjacency(lines)):
+        edges.setdefault(src, []).append(dst)
+    nodes = [r[0] for r in rows(ops.node_degrees(lines))]
+    exact = {n: 1 / len(nodes) for n in nodes}
+    for _ in range(300):
+        ends = sum(r for n, r in exact.items() if n not in edges)
+        new = {n: (0.15 + 0.85 * ends) / len(nodes) for n in nodes}
+        for src, dsts in edges.items():
+            for dst in dsts:
+                new[dst] += 0.85 * exact[src] / len(dsts)
+        exact = new
+    got = dict(rows(ops.page_rank(ops.parse_adjacency(lines, distinct=False), ops.node_degrees(lines).select("node"))))
+    assert got.keys() == exact.keys() and abs(sum(got.values()) - 1) < 0.01
+    assert all(abs(got[n] - r) <= 0.01 * r for n, r in exact.items())
+
+
+def test_no_nodes_no_ranks(spark):
+    lines = _lines(spark, ["", "no colon"])
+    assert rows(ops.page_rank(ops.parse_adjacency(lines), ops.node_degrees(lines).select("node"))) == []
+
+
+def test_edges_of_a_hub_span_several_partitions(spark):
+    edges = spark.createDataFrame([("hub", str(i)) for i in range(1000)] + [("a", "b"), ("a", "b")], "src string, dst string")
+    outgoing = ops.OutgoingEdges(edges, slice_edges=100)
+    spread = outgoing.edges.where("src = 'hub'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(spread) > 3 and sum(r["count"] for r in spread) == 1000
+    followed = rows(outgoing.follow(spark.createDataFrame([("hub",), ("a",), ("z",)], "node string")).select("node", "dst"))
+    assert sorted(followed) == sorted([("hub", str(i)) for i in range(1000)] + [("a", "b")])

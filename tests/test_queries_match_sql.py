@@ -62,6 +62,13 @@ CASES = [
     (graph.hop_distances, graph.HOP_DISTANCES_SQL),
     (graph.search_trace, graph.SEARCH_TRACE_SQL),
     (graph.reachable_count_by_hop, graph.REACHABLE_COUNT_BY_HOP_SQL),
+    (graph.nearest_sources, graph.NEAREST_SOURCES_SQL),
+    (messages.peak_concurrent_calls, messages.PEAK_CONCURRENT_CALLS_SQL),
+    (streams.call_archive_stream_job, messages.CALL_ARCHIVE_SQL),
+    (logs.path_transitions, logs.PATH_TRANSITIONS_SQL),
+    (comments.subreddit_overlap, comments.SUBREDDIT_OVERLAP_SQL),
+    (comments.subreddit_keywords_job, comments.SUBREDDIT_KEYWORDS_SQL),
+    (orders.parts_bought_together, orders.PARTS_BOUGHT_TOGETHER_SQL),
     (graph.node_degrees, graph.NODE_DEGREES_SQL),
     (orders.order_parts_report_job, orders.ORDER_PARTS_REPORT_SQL),
     (orders.denormalize_orders_job, orders.DENORMALIZE_ORDERS_SQL),
