@@ -200,18 +200,19 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, max_hops: int = 6) ->
     return known
 
 
-def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
     """(node, rank): the share of weight that flows to each node, within ``tolerance`` of the exact solution.
 
     Each node passes ``damping`` of its rank on in equal parts along its edges,
     or to all nodes if it has none; the rest is dealt out evenly.  ``nodes`` has
     one column, ``node``, with every node once.
 
-    A round shrinks the total distance to the solution at least by ``damping``,
-    so what is left after a round is at most ``damping / (1 - damping)`` times
-    its change.  No rank is below ``(1 - damping) / nodes``.  The rounds stop when
-    the first is less than ``tolerance`` of the second: then every single rank
-    is near enough, however small.
+    The exact ranks are the sum of what arrives after 0, 1, 2, ... steps, and each
+    round adds one of these terms.  If a term is between ``low`` and ``high`` times
+    the one before for every node, so is every later one, since only positive
+    amounts are added up.  So all terms still to come make up between
+    ``low / (1 - low)`` and ``high / (1 - high)`` times the latest.  Their middle is
+    added once half the difference is within the tolerance for every node.
     """
     total = nodes.count()
     if total == 0:
@@ -219,23 +220,30 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, toleran
     scratch = ScratchTables(edges.sparkSession, "page-rank")
     outgoing = OutgoingEdges(edges)
     degrees = outgoing.edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
-    ranks = scratch.store(
-        nodes.join(degrees, nodes["node"] == degrees["src"], "left").select("node", "degree", F.lit(1.0 / total).alias("rank"), F.lit(0.0).alias("change")),
-        "round-0",
-    )
-    stuck = F.sum(F.when(F.col("degree").isNull(), F.col("rank")))
-    at_ends, change, turn = ranks.agg(stuck).first()[0] or 0.0, 1.0, 0
-    while change * damping / (1 - damping) > tolerance * (1 - damping) / total:
-        shares = ranks.where("degree is not null").select("node", (F.col("rank") / F.col("degree")).alias("share"))
-        flow = outgoing.follow(shares).groupBy("dst").agg(F.sum("share").alias("inflow"))
-        everywhere = (1 - damping) / total + damping * at_ends / total
-        new = F.lit(everywhere) + damping * F.coalesce("inflow", F.lit(0.0))
-        moved = ranks.join(flow, ranks["node"] == flow["dst"], "left").select(
-            "node", "degree", new.alias("rank"), F.abs(new - F.col("rank")).alias("change")
-        )
+    even = F.lit((1 - damping) / total)
+    ranks = nodes.join(degrees, nodes["node"] == degrees["src"], "left").select("node", "degree", even.alias("rank"), even.alias("term"), F.lit(0.0).alias("growth"))
+    ranks, turn = scratch.store(ranks, "round-0"), 0
+    at_ends = F.coalesce(F.sum(F.when(F.col("degree").isNull(), F.col("term"))), F.lit(0.0))
+    stuck = ranks.agg(at_ends).first()[0]
+    while True:
+        shares = ranks.where("degree is not null").select("node", (F.col("term") / F.col("degree")).alias("inflow"))
+        flow = outgoing.follow(shares).select(F.col("dst").alias("node"), "inflow")
+        # One aggregate adds up what flows in and brings each node's own row along.
+        arrived = ranks.select("node", F.lit(0.0).alias("inflow"), "degree", "rank", "term").unionByName(flow, allowMissingColumns=True)
+        arrived = arrived.groupBy("node").agg(F.sum("inflow").alias("inflow"), *[F.max(c).alias(c) for c in ("degree", "rank", "term")])
+        arrived = arrived.withColumn("new", damping * (F.col("inflow") + stuck / total))
         turn += 1
-        ranks = scratch.store(moved, f"round-{turn}")
+        ranks = scratch.store(
+            arrived.select(
+                "node", "degree", (F.col("rank") + F.col("new")).alias("rank"), F.col("new").alias("term"),
+                F.when(F.col("term") > 0, F.col("new") / F.col("term")).alias("growth"),
+            ),
+            f"round-{turn}",
+        )
         scratch.drop(f"round-{turn - 1}")
-        at_ends, change = (x or 0.0 for x in ranks.agg(stuck, F.sum("change")).first())
+        stuck, low, high, latest = ranks.agg(at_ends, F.min("growth"), F.max("growth"), F.max(F.col("term") / F.col("rank"))).first()
+        least, most = low / (1 - low), high / (1 - high) if high < 1 else float("inf")
+        if latest * (most - least) / 2 <= tolerance:
+            break
     outgoing.release()
-    return ranks.select("node", "rank")
+    return ranks.select("node", (F.col("rank") + F.col("term") * F.lit((least + most) / 2)).alias("rank"))
