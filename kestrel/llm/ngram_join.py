@@ -14,6 +14,8 @@ are compared.
 - A large group of near copies is not compared pair by pair.  Its members are
   first compared with a few hubs.  What these links join needs no further
   comparison; all pairs left between different components are compared.
+- A pair is dropped unread if too few shingles are left after the first that both
+  share, or if the signatures of the sets differ too much.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ BUCKETS = 1 << 18
 HUB_CHOICES = 8
 #: Words of 64 bits in a set's signature.
 SIGNATURE_WORDS = 32
+#: Words it is folded into where it travels with every shingle.
+FOLDED_WORDS = 8
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +132,8 @@ def with_prefixes(docs: DataFrame, counts: np.ndarray, text: str, keep: list[str
         ends = np.concatenate([[0], np.cumsum(lengths)])
         tokens = shingles[chosen].view(np.int64)
         digest = lambda values, borders: [xxhash.xxh3_128_digest(values[a:b].tobytes()) for a, b in zip(borders[:-1], borders[1:])]
-        prefix = pa.StructArray.from_arrays([pa.array(tokens), pa.array(frequency[chosen] > common)], ["token", "common"])
+        place = np.arange(len(chosen), dtype=np.int32) - np.repeat(ends[:-1], lengths).astype(np.int32)
+        prefix = pa.StructArray.from_arrays([pa.array(tokens), pa.array(place), pa.array(frequency[chosen] > common)], ["token", "at", "common"])
         return {
             "n_shingles": sizes, "signature": pa.array(list(signatures(shingles, first)), pa.list_(pa.int64())),
             "set_key": pa.array(digest(shingles, first), pa.binary()),
@@ -136,12 +141,17 @@ def with_prefixes(docs: DataFrame, counts: np.ndarray, text: str, keep: list[str
             "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), prefix),
         }
 
-    fields = "n_shingles long, signature array<long>, set_key binary, prefix_key binary, prefix array<struct<token:long, common:boolean>>"
+    fields = "n_shingles long, signature array<long>, set_key binary, prefix_key binary, prefix array<struct<token:long, at:int, common:boolean>>"
     return with_columns(docs, sort_sets, fields, text, keep)
 
 
-def _similar_sizes(a: str, b: str, similarity: int) -> str:
-    return f"100 * least({a}, {b}) >= {similarity} * greatest({a}, {b})"
+def _enough_left(n: str, i: str, m: str, j: str, similarity: int) -> str:
+    """Whether sets of sizes n and m can be similar enough if the first shingle they share is at places i and j.
+
+    All shared shingles then stand from there on.  A similar pair passes at its
+    first shared shingle, so it is not lost when it fails at later ones.
+    """
+    return f"{100 + similarity} * least({n} - {i}, {m} - {j}) >= {similarity} * ({n} + {m})"
 
 
 def _may_be_similar(n: str, m: str, x: list[str], y: list[str], similarity: int) -> str:
@@ -201,12 +211,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = scratch.store(classes.join(groups, ["prefix_key", "n"]).select("class", "group", "n", "signature"), "members")
 
     # Prefix shingles that more than one group has.  Rare ones are few enough to be looked at side by side.
-    postings = prefixes.select("id", F.explode("prefix").alias("p")).select("id", "p.token", "p.common")
+    postings = prefixes.select("id", F.explode("prefix").alias("p")).select("id", "p.*")
     beside = Window.partitionBy("token", F.when(F.col("common"), F.col("id"))).orderBy("id")
-    repeated = postings.select("id", "token", "common", F.lag("id").over(beside).alias("p"), F.lead("id").over(beside).alias("q"))
+    repeated = postings.select("id", "token", "at", "common", F.lag("id").over(beside).alias("p"), F.lead("id").over(beside).alias("q"))
     leaders = members.where("class = group").select(F.col("group").alias("id"), "n")
     postings = scratch.store(
-        repeated.where("common or p is not null or q is not null").join(leaders, "id").select("id", "n", "token"), "postings"
+        repeated.where("common or p is not null or q is not null").join(leaders, "id").select("id", "n", "token", "at"), "postings"
     )
     # Members of a group share all of its prefix, so the group itself counts as one more common shingle.
     crowds = members.groupBy("group").agg(F.count("*").alias("c")).where("c > 1").select("group")
@@ -214,9 +224,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # First comparisons: members with the first of their group, groups with a few hubs per crowd.
     choice = F.pmod("token", F.lit(HUB_CHOICES))
-    hubs = postings.groupBy("token").agg(F.min(F.struct(F.xxhash64("id", choice).alias("h"), "id", "n")).alias("hub"))
+    hubs = postings.groupBy("token").agg(F.min(F.struct(F.xxhash64("id", choice).alias("h"), "id", "n", "at")).alias("hub"))
     to_hubs = (
-        postings.join(hubs, "token").where("id <> hub.id").where(_similar_sizes("n", "hub.n", similarity))
+        postings.join(hubs, "token").where("id <> hub.id").where(_enough_left("n", "at", "hub.n", "hub.at", similarity))
         .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"))
     )
     in_group = members.where("class <> group").select(F.col("class").alias("a"), F.col("group").alias("b"))
@@ -224,26 +234,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # All comparisons left: between components that share a shingle, each member of one with each of the other.
     joined = connected_components(links, "a", "b")
-    # Every other word of a signature folded into one: still a bound, and short enough to travel with each shingle.
-    folded = [F.expr(" ^ ".join(f"signature[{i}]" for i in range(k, SIGNATURE_WORDS, 2))).alias(f"s{k}") for k in (0, 1)]
+    # Several words of a signature folded into one: still a bound, and short enough to travel with each shingle.
+    s, t = [f"s{k}" for k in range(FOLDED_WORDS)], [f"t{k}" for k in range(FOLDED_WORDS)]
+    folded = [F.expr(" ^ ".join(f"signature[{i}]" for i in range(k, SIGNATURE_WORDS, FOLDED_WORDS))).alias(name) for k, name in enumerate(s)]
+    columns = ["token", "at", "class", "n", "component", *s]
     place = members.join(joined, members["class"] == joined["node"], "left").select(
         "class", "group", "n", F.coalesce("component", "class").alias("component"), *folded
     )
-    by_token = postings.select("token", F.col("id").alias("group")).join(place, "group").drop("group")
-    by_group = place.join(crowds, "group").select(F.xxhash64("group").alias("token"), "class", "n", "component", "s0", "s1")
-    listed = by_token.unionByName(by_group)
+    by_token = postings.select("token", "at", F.col("id").alias("group")).join(place, "group")
+    by_group = place.join(crowds, "group").withColumns({"token": F.xxhash64("group"), "at": F.lit(0)})
+    listed = by_token.select(*columns).unionByName(by_group.select(*columns))
     mixed = listed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("token")
-    listed = scratch.store(listed.join(mixed, "token").select("token", "class", "n", "component", "s0", "s1"), "unjoined")
-    left = listed.toDF("token", "a", "n", "component", "s0", "s1")
-    right = listed.toDF("token", "b", "m", "other", "t0", "t1")
+    listed = scratch.store(listed.join(mixed, "token").select(*columns), "unjoined")
+    left, right = listed.toDF("token", "i", "a", "n", "component", *s), listed.toDF("token", "j", "b", "m", "other", *t)
     between = (
         # All of this is part of the join condition, so only likely pairs leave the join.
-        left.join(right, "token").where("component < other").where(_similar_sizes("n", "m", similarity))
-        .where(_may_be_similar("n", "m", ["s0", "s1"], ["t0", "t1"], similarity))
-        .select("a", "b").distinct()
+        left.join(right, "token").where("component < other").where(_enough_left("n", "i", "m", "j", similarity))
+        .where(_may_be_similar("n", "m", s, t, similarity)).select("a", "b").distinct()
     )
-    more = compare.linked(between, "more-links")
-    final = connected_components(links.unionByName(more), "a", "b")
+    links = links.unionByName(compare.linked(between, "more-links"))
+    final = connected_components(links, "a", "b")
     labels = scratch.store(
         classes.select("set_key", "class").join(final.withColumnRenamed("node", "class"), "class", "left")
         .select("set_key", F.coalesce("component", "class").alias("component")), "labels",
