@@ -28,9 +28,12 @@ MAX_REMOVED_SHARE = 0.5
 MAX_SYMBOL_RUN_SHARE = 0.3
 #: A line of at least so many entries of two words or fewer (their separators count as words) is a menu.
 MIN_MENU_ENTRIES = 4
+#: A line is boilerplate if phrases of that kind make up this share of it.
+MIN_BOILERPLATE_SHARE = 0.2
 
 _SYMBOLS = byte_table(b"#*$%&|<>")
-_SYMBOL_RUN = re.compile(rb"([#*$%&!?=~_^+<>\\/])\1+(?=\s|$)")
+#: Found only from its first symbol on, so that a long ruler is read once.
+_SYMBOL_RUN = re.compile(rb"([#*$%&!?=~_^+<>\\/])(?<!\1\1)\1++(?=\s|$)")
 #: A slash separates entries only between blanks; elsewhere it belongs to a word, a date or a path.
 _MENU_BREAK = re.compile(rb"[|>]|(?<=\s)/(?=\s)|\xc2\xbb|\xc2\xb7|\xe2\x80\xa2|\xe2\x80\xba")
 #: URLs, and paths that are absolute or have two slashes or more.
@@ -74,8 +77,8 @@ def failed_rule(line: bytes) -> str | None:
         # Rows of a table open with a bar; a row of links does not.
         if len(entries) >= MIN_MENU_ENTRIES and not line.startswith(b"|") and len(line.split()) <= 3 * len(entries):
             return "navigation"
-    # A long line is prose that may well mention a policy.
-    if len(line) < 400 and _BOILERPLATE.search(line):
+    # Prose may well mention a policy.
+    if sum(len(m[0]) for m in _BOILERPLATE.finditer(line)) >= MIN_BOILERPLATE_SHARE * len(line.strip()) > 0:
         return "boilerplate"
     return None
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 from kestrel.llm.line_cleaning import document_quality, failed_rule, judge_lines
@@ -85,3 +86,17 @@ def test_good_documents_are_kept_and_bad_ones_go(spark, data_root):
     good, bad = judged.where("quality = 1"), judged.where("quality = 0")
     assert good.where("kept").count() > 0.99 * good.count()
     assert bad.where("kept").count() < 0.2 * bad.count()
+
+
+def test_long_rulers_are_read_once():
+    started = time.process_time()
+    for line in (b"=" * 1_000_000 + b"x", b"=" * 1_000_000, b"=-" * 500_000):
+        failed_rule(line)
+    assert time.process_time() - started < 5
+    assert failed_rule(b"=" * 40) == "punctuation" and failed_rule(b"=" * 40 + b"x") is None
+
+
+def test_prose_may_mention_a_policy():
+    assert failed_rule(b"The court held that the privacy policy was void and ordered a new trial.") is None
+    assert failed_rule(b"Read our privacy policy and terms of use.") == "boilerplate"
+    assert failed_rule("© 2020 Müller. All rights reserved.".encode()) == "boilerplate"
