@@ -147,9 +147,11 @@ def _log_correlation(spark, ns):
 
 
 @job("load_logs", IN, (("target",), {"nargs": "?", "default": None}), FMT, OPT,
-     (("--truncate",), {"action": "store_true"}), (("--partitions",), {"type": int, "default": None}))
+     (("--truncate",), {"action": "store_true"}), (("--replace-quotes",), {"action": "store_true"}),
+     (("--partitions",), {"type": int, "default": None}))
 def _load_logs(spark, ns):
-    logs.store_logs(read_lines(spark, ns.input, ns.partitions), ns.target, ns.format, _options(ns), ns.truncate)
+    lines = read_lines(spark, ns.input, ns.partitions)
+    logs.store_logs(lines, ns.target, ns.format, _options(ns), ns.truncate, replace_quotes=ns.replace_quotes)
 
 
 @job("stored_log_correlation", (("table",), {"nargs": "?", "default": None}), FMT, OPT)

@@ -125,15 +125,16 @@ def store_logs(
     options: dict | None = None,
     truncate: bool = False,
     text: str = "value",
+    replace_quotes: bool = False,
 ) -> None:
     """Parse log lines, give each request a unique id and write them to a table keyed by (host, id).
 
     Rows are appended by default; ``truncate`` replaces the contents of the
-    named target only.
+    named target only.  With ``replace_quotes`` an apostrophe in a path becomes ``_``.
     """
     from kestrel.sources.tables import write_table
 
-    rows = with_request_ids(parse_access_log(lines, text))
+    rows = with_request_ids(parse_access_log(lines, text, replace_quotes))
     write_table(keyed_layout(rows), target, fmt, options, mode="overwrite" if truncate else "append")
 
 

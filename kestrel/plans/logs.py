@@ -145,16 +145,18 @@ def load_logs_job(
     fmt: str = "parquet",
     options: dict | None = None,
     truncate: bool = False,
+    replace_quotes: bool = False,
 ) -> DataFrame:
     """Parsed requests with a unique id each, stored keyed by (host, id).
 
-    With ``target`` the rows are appended to that table (or replace it when
-    ``truncate`` is set; only the named target is touched).  The returned
-    frame is the stored table when a target is given, else the rows to store.
+    The rows are appended to the table ``target`` (or replace it when
+    ``truncate`` is set; only the named target is touched), without a target to a
+    fresh one in the shared checkpoint folder.  With ``replace_quotes``
+    apostrophes in paths become ``_``.  Returns the stored table.
     """
     if target is None and not options:
-        return ops.with_request_ids(_requests(spark, tables_dir))
-    ops.store_logs(_lines(spark, tables_dir), target, fmt, options, truncate)
+        target = scratch_path(spark, "stored-logs")
+    ops.store_logs(_lines(spark, tables_dir), target, fmt, options, truncate, replace_quotes=replace_quotes)
     return read_table(spark, target, fmt, options)
 
 

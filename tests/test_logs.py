@@ -148,3 +148,10 @@ def test_log_grammar_matches_python(spark, pieces):
     )
     df = spark.createDataFrame([(line,)], "value string")
     assert (ops.parse_access_log(df).count() == 1) == bool(python_re.fullmatch(line))
+
+
+def test_stored_paths_may_have_their_quotes_replaced(spark, tmp_path):
+    lines = spark.createDataFrame([("""h - - [01/Apr/2031:00:00:00 +0000] "GET /it's HTTP/1.0" 200 5""",)], "value string")
+    for replace, path in ((False, "/it's"), (True, "/it_s")):
+        ops.store_logs(lines, str(tmp_path / "logs"), truncate=True, replace_quotes=replace)
+        assert [r.path for r in spark.read.parquet(str(tmp_path / "logs")).collect()] == [path]
