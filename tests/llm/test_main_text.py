@@ -30,6 +30,17 @@ SECOND = "Nobody was hurt, said the mayor, but the old bridge will stay closed u
          "<div><a>One</a> <a>Two</a></div>", ["Flood", *[FIRST] * 9, "After", "Short end."]),
         (f"<body><form id=page><div><p>{FIRST}</p><p>{SECOND}</p></div></form><form>Your mail <input></form>", [FIRST, SECOND]),
         (f"<form><article><p>{FIRST}</p><form-like></article></form>", [FIRST]), ("<form>Name <input> Password <input></form>", []),
+        *[(f"<body><div class='{name}'><p>{FIRST}</p></div><p>{SECOND}</p>", [FIRST, SECOND])
+          for name in ("ad-free", "share-price", "alert-history", "notice-period", "page-with-sidebar")],
+        *[(f"<body><div><p>{FIRST}</p><p>{SECOND}</p><div class='{name}'><p>{SECOND} {FIRST * 9}</p></div></div>", [FIRST, SECOND])
+          for name in ("commentlist", "user-comments-list", "commentList", "comment-body", "sidebar-left", "related-posts", "ad_slot_2")],
+        (f"<div class='newsletter'><h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p></div>", ["Flood", FIRST, SECOND]),
+        (f"<main><article><p>{FIRST}</p></article><article><p>{SECOND}</p></article></main>", [FIRST, SECOND]),
+        (f"<article><p>{FIRST}</p><ul><li><a>Home</a><li><a>News</a><li><a>About us</a></ul><p><a>Anna</a>, <a>Bo</a> and <a>Cy</a> saw it.</p>"
+         f"<p>{SECOND}<span class=advert>Buy <span>now</span> or never!</span> End.</p></article>", [FIRST, "Anna, Bo and Cy saw it.", f"{SECOND} End."]),
+        (f"<article><p><span class=ad>Buy!<p>{FIRST}</p><pre>x <span class=comment># one</span></pre></article>", [FIRST, "x # one"]),
+        (f"<article><header class=entry-header><h1>Flood</h1><p>By A. Person</p></header><p>{FIRST}</p></article>", ["Flood", FIRST]),
+        (f"<p>{FIRST}" + "<a " * 100_000, [FIRST]), (f"<p>{FIRST}</p>a < b <!-- " + "<!--" * 100_000, [FIRST, "a < b"]),
         (f"<article>{'<div>' * 20_000}<p>{FIRST}</p>", [FIRST]),
         (f"<article><p>{'long, ' * 50_000}</p></article>", [("long, " * 50_000).strip()]),
     ],
