@@ -10,7 +10,7 @@ differing words are reported.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -35,6 +35,9 @@ MAX_PARTS = 4
 _HINTS = ("licen", "copyright", "permission", "warrant", "redistribut", "spdx")
 _HINT = re.compile(r"licen[sc]e|copyright|permission|warrant|liab|redistribut|software|damages|spdx", re.IGNORECASE)
 _TOKEN = re.compile(r"\w+(?:[.-]\w+)*")
+_OWNER = re.compile(r"\W*copyright\s+(?:\(c\)|©|[0-9])", re.IGNORECASE)
+#: First words of a template that show where a notice begins.
+OPENING_WORDS = 3
 #: Verbs that notices use alike, and words that carry no meaning.
 _SAME = {"released": "licensed", "distributed": "licensed", "available": "licensed", "licenced": "licensed", "licence": "license"}
 _EMPTY = frozenset("a an and is the this work version v".split())
@@ -46,21 +49,27 @@ def notice_words(text: str) -> list[str]:
     return [w for w in words if w not in _EMPTY]
 
 
-def candidate_blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Ranges of lines that may hold a notice, joined across short gaps."""
+def candidate_blocks(text: str, openings: Set[tuple[str, ...]] = frozenset()) -> Iterator[tuple[int, int, bool]]:
+    """Ranges of lines that may hold a notice, joined across short gaps, and whether each has the opening words of one.
+
+    A second opening, or the owner named before it, starts the next block.
+    """
     start = end = None
+    opened = False
     at = gap = 0
     for line in text.split("\n"):
         if _HINT.search(line):
-            if start is not None and gap > MAX_GAP_LINES:
-                yield start, end
-                start = None
+            opens = tuple(notice_words(line)[:OPENING_WORDS]) in openings
+            if start is not None and (gap > MAX_GAP_LINES or opened and (opens or _OWNER.match(line))):
+                yield start, end, opened
+                start, opened = None, False
             start, end, gap = at if start is None else start, at + len(line), 0
+            opened |= opens
         else:
             gap += 1
         at += len(line) + 1
     if start is not None:
-        yield start, end
+        yield start, end, opened
 
 
 def _edge_lines(lines: list[str]) -> list[int]:
@@ -86,7 +95,7 @@ def notices(known: TemplateSet, text: str) -> Iterator[tuple[int, int, dict[str,
     A block that does not match word for word is tried again with the lines
     around it and with the blocks after it, as a notice has lines without a hint.
     """
-    blocks, i, floor = list(candidate_blocks(text)), 0, 0
+    blocks, i, floor = list(candidate_blocks(text, known.openings)), 0, 0
     while i < len(blocks):
         start, end = max(blocks[i][0], floor), blocks[i][1]
         best, after = (start, end, known.match(text[start:end])), i + 1
@@ -94,10 +103,13 @@ def notices(known: TemplateSet, text: str) -> Iterator[tuple[int, int, dict[str,
         reach = 40 * MAX_PLAIN_WORDS
         before = _edge_lines(text[max(floor, start - reach) : max(start - 1, 0)].split("\n")[::-1]) if start > floor else [0]
         for j in range(i, min(i + MAX_PARTS, len(blocks))):
+            if j > i and blocks[j][2] and any(opened for _, _, opened in blocks[i:j]):
+                break
             if not _changes(best[2]) or j > i and len(_TOKEN.findall(text[blocks[j - 1][1] : blocks[j][0]])) > MAX_PLAIN_WORDS:
                 break
             stop = blocks[j][1]
-            behind = _edge_lines(text[stop + 1 : stop + reach].split("\n"))
+            border = blocks[j + 1][0] if j + 1 < len(blocks) else len(text)
+            behind = _edge_lines(text[stop + 1 : min(stop + reach, border)].split("\n"))
             first, last = max(start - before[0], 0), min(stop + behind[0], len(text))
             match = known.match(text[first:last])
             if _changes(match) >= _changes(best[2]):
@@ -123,6 +135,7 @@ class TemplateSet:
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.templates = [(name, notice_words(text)) for name, text in templates]
+        self.openings = {tuple(words[:OPENING_WORDS]) for _, words in self.templates}
         self.alone = zstandard.ZstdCompressor(level=3)
         raw = (zstandard.ZstdCompressionDict(" ".join(w).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, w in self.templates)
         self.primed = [zstandard.ZstdCompressor(level=3, dict_data=d) for d in raw]

@@ -27,6 +27,16 @@ def test_every_template_is_found_in_wrapped_lines(name, text, width):
     assert [(m and m["license"], m and m["missing"] + m["added"]) for _, _, m in found] == [(name, [])]
 
 
+@pytest.mark.parametrize("gap", ["\n", "\n\n", "\n\n---\n\n", "\n\nCopyright (c) 2031 A. Person\n\n"])
+def test_neighbouring_notices_are_told_apart(gap):
+    changed = MIT.replace("free of charge", "free of any charge")
+    for names in (["MIT", "BSD-3-Clause", "MIT"], ["MIT", "MIT"], ["BSD-3-Clause", "MIT", "BSD-3-Clause"]):
+        longest = {n: max((t for name, t in TEMPLATES if name == n), key=len) for n in names}
+        for mit in (MIT, changed):
+            text = gap.join(textwrap.fill(mit if n == "MIT" else longest[n], 72) for n in names)
+            assert [m and m["license"] for _, _, m in notices(KNOWN, text)] == names
+
+
 def test_small_changes_are_reported_and_large_ones_rejected():
     changed = KNOWN.match("Copyright 2031 A. Person\n" + MIT.replace("free of charge", "free of any charge").replace("sublicense, ", ""))
     assert (changed["license"], changed["missing"], changed["added"]) == ("MIT", ["sublicense"], ["any"])
