@@ -16,9 +16,11 @@ from __future__ import annotations
 import random
 import re
 import string
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +88,12 @@ def _in_order(span: Span) -> tuple[int, int]:
 FIELD_KINDS = ("email", "phone", "secret")
 #: Longest span in tokens (runs of letters and digits, or single symbols).
 MAX_SPAN_TOKENS = 14
+#: A span of blanks and digits with more digits than this is a row of numbers, no phone number.
+MAX_SPACED_DIGITS = 15
+#: A word this long may be a key even with a single digit.
+MIN_KEY_CHARS = 16
+#: Spans scored in one go.
+SCORED_TOGETHER = 2_000
 TRAINING_LINES = 1_500
 FEATURES = 1 << 14
 
@@ -107,17 +115,24 @@ def _feature(name: str) -> int:
 _feature = lru_cache(maxsize=100_000)(_feature)
 
 
-def candidate_spans(text: str) -> tuple[list[tuple[int, int]], list[tuple[int, int, list[int]]]]:
-    """Tokens of a region, and (first token, end token, features) of every span that may be personal data."""
-    tokens = [m.span() for m in _TOKEN.finditer(text)]
-    out = []
-    for i, (start, first_end) in enumerate(tokens):
+def token_places(text: str) -> tuple[array, array]:
+    """Where each token of a text starts and ends."""
+    starts, ends = array("q"), array("q")
+    for m in _TOKEN.finditer(text):
+        starts.append(m.start())
+        ends.append(m.end())
+    return starts, ends
+
+
+def candidate_spans(text: str, starts: array, ends: array) -> Iterator[tuple[int, int, list[int]]]:
+    """(first token, end token, features) of every span that may be personal data, by first token."""
+    for i, start in enumerate(starts):
         if not (text[start].isalnum() or text[start] in "(") or start and text[start - 1] in "+@.-_":
             continue
-        before = [text[s:e].lower() for s, e in tokens[max(0, i - 3) : i]]
+        before = [text[s:e].lower() for s, e in zip(starts[max(0, i - 3) : i], ends[max(0, i - 3) : i])]
         words = [w for w in before if w.isalpha()]
-        for j in range(i, min(len(tokens), i + MAX_SPAN_TOKENS)):
-            end = tokens[j][1]
+        for j in range(i, min(len(starts), i + MAX_SPAN_TOKENS)):
+            end = ends[j]
             span = text[start:end]
             if end - start > 200 or "\n" in span:
                 break
@@ -126,7 +141,9 @@ def candidate_spans(text: str) -> tuple[list[tuple[int, int]], list[tuple[int, i
                 continue
             n_digits = len(digits_of(span))
             spelled = "(at)" in span or "[at]" in span
-            if not spelled and n_digits < 2:
+            if not spelled and n_digits > MAX_SPACED_DIGITS and " " in span and not _RUNS[0].search(span):
+                break
+            if not spelled and n_digits < 2 and not (n_digits and end - start >= MIN_KEY_CHARS and span.isalnum()):
                 continue
             shape = _RUNS[1].sub("9", _RUNS[0].sub("a", span))
             mixed = "mixed" if span.isalnum() and 0 < n_digits < len(span) else "plain"
@@ -136,8 +153,7 @@ def candidate_spans(text: str) -> tuple[list[tuple[int, int]], list[tuple[int, i
                 f"marks {''.join(sorted({c for c in span if not c.isalnum()}))}", f"next {text[end : end + 1].strip()}",
                 f"sign {before[-1] if before and not before[-1].isalnum() else ''} {mixed}",
             )
-            out.append((i, j + 1, [_feature(n) for n in names]))
-    return tokens, out
+            yield i, j + 1, [_feature(n) for n in names]
 
 
 class SpanField:
@@ -172,13 +188,14 @@ class SpanField:
         squares = np.full_like(self.weights, 1e-6)
         prepared = []
         for text, labels in lines:
-            tokens, spans = candidate_spans(text)
+            starts, ends = token_places(text)
+            spans = list(candidate_spans(text, starts, ends))
             if spans:
                 gold = np.zeros((len(spans), len(FIELD_KINDS)))
-                place = {(tokens[i][0], tokens[j - 1][1]): k for k, (i, j, _) in enumerate(spans)}
+                place = {(starts[i], ends[j - 1]): k for k, (i, j, _) in enumerate(spans)}
                 for kind, start, end in labels:
                     gold[place[start, end], FIELD_KINDS.index(kind)] = 1
-                prepared.append((len(tokens), spans, gold))
+                prepared.append((len(starts), spans, gold))
         for _ in range(rounds):
             for n, spans, gold in prepared:
                 step = gold - self.marginals(n, spans)
@@ -192,28 +209,37 @@ class SpanField:
         return self
 
     def best_spans(self, text: str) -> list[Span]:
-        """The most probable cut of a region, as the spans in it."""
-        tokens, spans = candidate_spans(text)
-        if not spans:
-            return []
-        scores = self.scores(spans)
-        kinds, values = scores.argmax(axis=1), scores.max(axis=1)
-        ending: dict[int, list[int]] = {}
-        for k, (_, j, _) in enumerate(spans):
-            if values[k] > 0:
-                ending.setdefault(j, []).append(k)
-        best, chosen = [0.0], [-1]
-        for j in range(1, len(tokens) + 1):
-            value, span = max([(best[j - 1], -1), *((best[spans[k][0]] + values[k], k) for k in ending.get(j, ()))])
-            best.append(value)
-            chosen.append(span)
-        out, j = [], len(tokens)
+        """The most probable cut of a region, as the spans in it.
+
+        Spans are scored in small lots and only the best way to each token is
+        kept, so a region of any length needs a few numbers per token.
+        """
+        starts, ends = token_places(text)
+        n = len(starts)
+        # Best score of the tokens before each place; the span that ends there (its first token, or -1) and its kind.
+        best, first, kind = array("d", [0.0]) * (n + 1), array("q", [-1]) * (n + 1), bytearray(n + 1)
+        reached = 0
+        candidates = candidate_spans(text, starts, ends)
+        while lot := list(islice(candidates, SCORED_TOGETHER)):
+            scores = self.scores(lot)
+            for (i, j, _), value, k in zip(lot, scores.max(axis=1).tolist(), scores.argmax(axis=1).tolist()):
+                if value <= 0:
+                    continue
+                while reached < i:
+                    reached += 1
+                    if best[reached - 1] > best[reached]:
+                        best[reached], first[reached] = best[reached - 1], -1
+                if best[i] + value >= best[j]:
+                    best[j], first[j], kind[j] = best[i] + value, i, k
+        while reached < n:
+            reached += 1
+            if best[reached - 1] > best[reached]:
+                best[reached], first[reached] = best[reached - 1], -1
+        out, j = [], n
         while j:
-            k = chosen[j]
-            if k >= 0:
-                i, end, _ = spans[k]
-                out.append((FIELD_KINDS[kinds[k]], tokens[i][0], tokens[end - 1][1]))
-            j = spans[k][0] if k >= 0 else j - 1
+            if first[j] >= 0:
+                out.append((FIELD_KINDS[kind[j]], starts[first[j]], ends[j - 1]))
+            j = first[j] if first[j] >= 0 else j - 1
         return out[::-1]
 
 
@@ -230,6 +256,11 @@ def template_lines(count: int, seed: int) -> list[tuple[str, list[Span]]]:
         ("phone", lambda: (rng.choice(["phone ", "call ", "tel. ", "mobile: "]), f"0{digits(3)} {digits(3)} {digits(4)}")),
         ("email", lambda: ("", f"{word()}{at()}{word()}{dot()}{rng.choice(['com', 'org', 'net'])}")),
         ("secret", lambda: (rng.choice(['token = "', 'secret: ', 'api_key="', "password = ", 'TOKEN = "', "key = '"]), code())),
+        ("phone", lambda: (rng.choice(["fax ", "Fax: ", "telephone ", "cell ", "tel. "]), f"0{digits(2)} {digits(4)} {digits(4)}")),
+        ("secret", lambda: ("", f"AKIA{''.join(rng.choices(string.ascii_uppercase + '234567', k=15))}{digits(1)}")),
+        ("secret", lambda: ("", f"gh{rng.choice('pous')}_{''.join(rng.choices(string.ascii_letters + string.digits, k=34))}{digits(2)}")),
+        ("secret", lambda: ("", f"{''.join(rng.choices(string.ascii_uppercase, k=2))}{digits(2)} {' '.join(digits(4) for _ in range(4))} {digits(2)}")),
+        ("secret", lambda: (rng.choice(["SSN ", "SSN: ", "social security number "]), f"{digits(3)}-{digits(2)}-{digits(4)}")),
     ]
     harmless = [
         lambda: f"20{digits(2)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)}", lambda: f"{digits(2)}:{digits(2)}", lambda: digits(rng.randint(1, 19)),
