@@ -98,7 +98,8 @@ def _written(calls: DataFrame) -> DataFrame:
         for r in rows.to_pylist():
             schema = None if r["parameters"] is None else {p["parameter"]: (p["type"], p["required"]) for p in r["parameters"]}
             arguments, wrong = check_arguments(r["arguments"], schema)
-            errors.append(wrong + ([] if r["answered"] else ["no result"]) + ([] if r["step"] else ["circular dependency"]))
+            wrong += ["no id"] if r["call_id"] is None else [] if r["answered"] else ["no result"]
+            errors.append(wrong + ([] if r["step"] else ["circular dependency"]))
             name, call_id = (json.dumps(r[k], ensure_ascii=False) for k in ("tool", "call_id"))
             messages.append(f'{{"arguments":{arguments},"id":{call_id},"role":"call","tool":{name}}}')
         return {"errors": pa.array(errors, pa.list_(pa.string())), "message": pa.array(messages, pa.string())}
@@ -118,8 +119,10 @@ def format_conversations(turns: DataFrame, calls: DataFrame, results: DataFrame,
     Messages are ordered by turn, step, kind and call_id.  A call is kept
     whatever is wrong with it, with the faults in ``errors``.  Repeated call
     ids or results count once (the smallest row); results without a call are
-    returned with the error "no call" and null conversation.  Null fields are
-    written as JSON null.
+    returned with the error "no call" and null conversation.  Calls and
+    results without an id are all kept, with the error "no id"; such calls
+    stand in step 1, as nothing can wait for them.  Null fields are written as
+    JSON null.
     """
     as_json = lambda **fields: F.to_json(
         F.struct(*[F.col(c).alias(k) if c in ("role", "text", "call_id", "content") else F.lit(c).alias(k) for k, c in sorted(fields.items())]),
@@ -139,17 +142,17 @@ def format_conversations(turns: DataFrame, calls: DataFrame, results: DataFrame,
     parameters = tools.where("tool is not null").groupBy("tool").agg(
         F.array_sort(F.collect_set(F.when(F.col("parameter").isNotNull(), F.struct("parameter", "type", "required")))).alias("parameters")
     )
-    linked = (
-        one_call.join(call_steps(one_call), "call_id")
-        .join(answers.select("call_id", F.lit(True).alias("answered")).hint("shuffle_hash"), "call_id", "left")
-        .join(parameters, "tool", "left")
-    )
-    called = _written(linked).withColumn("kind", F.lit("1 call"))
-
-    place = one_call.join(call_steps(one_call), "call_id").select("call_id", "conv_id", "turn", "step", F.lit(True).alias("called"))
-    answered = answers.join(place.hint("shuffle_hash"), "call_id", "left").select(
+    placed = checkpointed(one_call.join(call_steps(one_call), "call_id"))
+    linked = placed.join(answers.select("call_id", F.lit(True).alias("answered")).hint("shuffle_hash"), "call_id", "left")
+    without_id = calls.where("call_id is null").select("call_id", *fields, F.lit(1).alias("step"), F.lit(False).alias("answered"))
+    called = _written(linked.unionByName(without_id).join(parameters, "tool", "left")).withColumn("kind", F.lit("1 call"))
+
+    place = placed.select("call_id", "conv_id", "turn", "step", F.lit(True).alias("called"))
+    all_answers = answers.unionByName(results.where("call_id is null").select("call_id", "content"))
+    answered = all_answers.join(place.hint("shuffle_hash"), "call_id", "left").select(
         "conv_id", "turn", "step", F.lit("2 result").alias("kind"), "call_id",
-        F.when(F.col("called"), no_errors).otherwise(F.array(F.lit("no call"))).alias("errors"),
+        F.when(F.col("called"), no_errors)
+        .otherwise(F.array(F.when(F.col("call_id").isNull(), "no id").otherwise("no call"))).alias("errors"),
         as_json(role="result", id="call_id", content="content").alias("message"),
     )
     return said.unionByName(called.select(*columns)).unionByName(answered.select(*columns))

@@ -48,7 +48,9 @@ def test_messages_are_linked_and_ordered(spark):
     assert by_call["1 call", "b"].errors == ["missing q", "no result"]
     assert by_call["1 call", "x"].errors == ["no result", "circular dependency"]
     assert by_call["1 call", "d"].errors == by_call["1 call", "e"].errors == ["unknown tool", "no result"]
-    assert by_call["2 result", "lost"].errors == ["no call"] and len(got) == len(turns) + 7 + 3
+    assert by_call["2 result", "lost"].errors == ["no call"] and len(got) == len(turns) + 8 + 4
+    without_id = sorted((r.kind, r.conv_id, r.step, r.errors) for r in got if r.kind != "0 text" and not r.call_id)
+    assert without_id == [("1 call", 1, 1, ["missing q", "no id"]), ("2 result", None, None, ["no id"])]
     for r in got:
         message = json.loads(r.message)
         assert r.message == json.dumps(message, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
