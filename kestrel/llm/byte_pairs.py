@@ -54,14 +54,16 @@ _NEWER = re.compile(f"[{NEW_LETTERS}{NEW_DIGITS}]")
 _PIECES_WITHOUT_NEWER = _split_pattern(rf"[\p{{L}}--[{NEW_LETTERS}]]", rf"[\p{{N}}--[{NEW_DIGITS}]]")
 
 #: Pieces whose ids a task remembers between batches.
-MAX_KNOWN_PIECES = 200_000
+MAX_KNOWN_PIECES = 400_000
 #: Pieces whose merges are replayed in one go; more of them leave the processor's cache.
 MERGED_TOGETHER = 4_000
 
 
 def split_pieces(text: str) -> list[str]:
     """The pieces of a text that are encoded separately."""
-    return (_PIECES_WITHOUT_NEWER if _NEWER.search(text) else _PIECES).findall(text)
+    # Looking at each different character once is much faster than searching the text.
+    newer = not text.isascii() and _NEWER.search("".join(set(text)))
+    return (_PIECES_WITHOUT_NEWER if newer else _PIECES).findall(text)
 
 
 def _read_ranks(rank_lines: bytes) -> dict[bytes, int]:
