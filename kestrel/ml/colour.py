@@ -83,7 +83,8 @@ def fit_classifier(
         k = n_labels if n_labels is not None else len(indexer.labels)
         clf = MultilayerPerceptronClassifier(layers=[3, 250, k], seed=seed, featuresCol="features", labelCol="label")
     elif model == "forest":
-        clf = RandomForestClassifier(numTrees=22, maxDepth=20, seed=seed, featuresCol="features", labelCol="label")
+        # Each row's place in each tree is kept, not looked up again from the root for every level.
+        clf = RandomForestClassifier(numTrees=22, maxDepth=20, seed=seed, featuresCol="features", labelCol="label", cacheNodeIds=True)
     else:
         raise ValueError(f"unknown model {model!r}")
     to_word = IndexToString(inputCol="prediction", outputCol="predicted_word", labels=indexer.labels)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.ml import colour as ml
 from kestrel.ml.metrics import weighted_f1
-from kestrel.ml.split import mark_split, train_validation_split
+from kestrel.ml.split import dealt_evenly, mark_split, train_validation_split
 from kestrel.sources.tables import load_table
 
 SEED = 42
@@ -95,7 +95,10 @@ def _fit(spark, tables_dir, space, model):
     samples = _samples(spark, tables_dir)
     train, validation = train_validation_split(samples, 0.75, SEED)
     n_labels = ml.count_labels(samples).first()["n"] if model == "mlp" else None
-    return samples, validation, ml.fit_classifier(train, space, model, n_labels, SEED)
+    train = dealt_evenly(train).cache()
+    fitted = ml.fit_classifier(train, space, model, n_labels, SEED)
+    train.unpersist()
+    return samples, validation, fitted
 
 
 def colour_forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
