@@ -146,11 +146,11 @@ def compare_classifiers(samples: DataFrame, seed: int = 42, fraction: float = 0.
     the same validation side.
     """
     from kestrel.ml.metrics import weighted_f1
-    from kestrel.ml.split import train_validation_split
+    from kestrel.ml.split import dealt_evenly, train_validation_split
 
     spark = samples.sparkSession
     n_labels = count_labels(samples).first()["n"]
-    train, validation = (d.cache() for d in train_validation_split(samples, fraction, seed))
+    train, validation = (dealt_evenly(d).cache() for d in train_validation_split(samples, fraction, seed))
     scores = []
     for name, space, model in MODELS:
         fitted = fit_classifier(train, space, model, n_labels, seed)
