@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.ml.split import train_validation_split
+from kestrel.ml.split import dealt_evenly, train_validation_split
 from kestrel.operators.weather import PREVIOUS_DAY
 
 FEATURES = ["site_latitude", "site_longitude", "site_elevation", "day", "yesterday_tmax"]
@@ -60,7 +60,8 @@ def train_forecaster(
         minInstancesPerNode=30,
         seed=seed,
     )
-    fitted = Pipeline(stages=[SQLTransformer(statement=FILL_SITE), assembler, gbt]).fit(train.cache())
+    train = dealt_evenly(train).cache()
+    fitted = Pipeline(stages=[SQLTransformer(statement=FILL_SITE), assembler, gbt]).fit(train)
     train.unpersist()
     return PipelineModel(stages=[previous_day_stage(), *fitted.stages]), validation
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from kestrel.ml.forecast import train_forecaster
 from kestrel.ml.split import dealt_evenly
 from kestrel.plans.colour import colour_forest_classifier
+from kestrel.sources.schemas import DAILY_TMAX_SCHEMA
 from tests.conftest import rows
 
 
@@ -34,6 +39,15 @@ def test_every_row_is_kept_and_no_part_is_large(spark):
     assert rows(dealt_evenly(one.limit(0))) == []
 
 
+def test_the_forecaster_learns_from_even_parts(spark, monkeypatch):
+    # Made-up daily maxima of 40 stations, 20,000 in all.
+    days = [dt.date(2030, 1, 1) + dt.timedelta(days=i) for i in range(500)]
+    data = [(f"S{s}", day, float(s), 0.0, 0.0, float((s + i) % 11)) for s in range(40) for i, day in enumerate(days)]
+    sizes = _parts_of_fit(monkeypatch, GBTRegressor)
+    train_forecaster(spark.createDataFrame(data, DAILY_TMAX_SCHEMA), max_iter=1)
+    assert len(sizes[0]) == 2 and max(sizes[0]) - min(sizes[0]) < 100
+
+
 def test_the_colour_forest_learns_from_even_parts(spark, monkeypatch, tmp_path):
     # Made-up samples in one file: 16,000, of which about 12,000 are for training.
     made = spark.range(16_000).selectExpr(
