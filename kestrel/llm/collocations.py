@@ -139,14 +139,21 @@ class CorpusPart:
 
     def automata(self) -> Iterator[tuple[int, bytes]]:
         """An automaton for each range of (language, first two words) with phrases here."""
-        hashes = np.concatenate(self.phrases)
-        dealt = (window_hashes(hashes[:, :3].ravel(), 3)[::3] % np.uint64(self.ranges)).astype(np.int64)
         # Words by their place in sorted order; 0 is the end of a phrase.
         in_order = sorted(self.spelling.items(), key=lambda item: item[1])
         values = np.array([0, *(value for value, _ in in_order)], dtype=np.uint64)
         labels = [b"", *(label for _, label in in_order)]
-        by_value = np.argsort(values)
-        places = by_value[np.searchsorted(values[by_value], hashes)]
+        by_value = np.argsort(values).astype(np.int32)
+        values = values[by_value]
+        # The hashes are let go batch by batch, as places take half their room.
+        places, dealt = np.empty((self.size, self.longest + 1), dtype=np.int32), np.empty(self.size, dtype=np.int32)
+        end = self.size
+        while self.phrases:
+            hashes = self.phrases.pop()
+            rows = slice(end - len(hashes), end)
+            places[rows] = by_value[np.searchsorted(values, hashes)]
+            dealt[rows] = window_hashes(hashes[:, :3].ravel(), 3)[::3] % np.uint64(self.ranges)
+            end = rows.start
         order = np.lexsort([*places.T[::-1], dealt])
         places, dealt = places[order], dealt[order]
         new = np.append(True, (places[1:] != places[:-1]).any(axis=1) | (dealt[1:] != dealt[:-1]))

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
-from kestrel.llm.collocations import collocations, language_collocations
+import numpy as np
+import pyarrow as pa
+
+from kestrel.llm.collocations import FILTER_BITS, CorpusPart, PieceWords, collocations, language_collocations
 from kestrel.llm.count_automaton import CountAutomaton, union_counts
 
 
@@ -75,3 +79,20 @@ def test_automata_add_up():
 def test_collocations_of_the_test_tables(spark, data_root):
     rows = [(r.lang, r.text) for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()]
     assert {tuple(r) for r in language_collocations(spark, f"{data_root}/sf0.01").collect()} == plain_collocations(rows)
+
+
+def test_phrases_need_little_room_on_their_way_into_automata():
+    # 300,000 made-up words, of which all phrases count.
+    rng = random.Random(3)
+    text = " ".join(rng.choices(["one", "two", "three"], k=300_000))
+    every = np.full(FILTER_BITS // 8, 255, dtype=np.uint8)
+    part = CorpusPart(ranges=3, longest=5)
+    tracemalloc.start()
+    part.add(PieceWords(pa.array([text]), pa.array(["en"])), every, every)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.reset_peak()
+    automata = [CountAutomaton.from_bytes(a) for _, a in part.automata()]
+    more = tracemalloc.get_traced_memory()[1] - held
+    tracemalloc.stop()
+    assert sum(n for phrase, n in union_counts(automata) if len(phrase) == 1) == part.size == 300_000
+    assert more < 145 * part.size  # bytes
