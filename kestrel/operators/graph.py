@@ -214,29 +214,34 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, toleran
     ``low / (1 - low)`` and ``high / (1 - high)`` times the latest.  Their middle is
     added once half the difference is within the tolerance for every node.
     """
-    total = nodes.count()
+    scratch = ScratchTables(edges.sparkSession, "page-rank")
+    # Every round sends an amount along every edge, so numbers stand for the names, and amounts have single
+    # precision: its rounding is some ten thousand times smaller than the tolerance.
+    numbered = scratch.store(nodes.select("node", F.monotonically_increasing_id().alias("id")), "nodes")
+    total = numbered.count()
     if total == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    scratch = ScratchTables(edges.sparkSession, "page-rank")
-    outgoing = OutgoingEdges(edges)
+    number = lambda end: numbered.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")).hint("merge")
+    between = edges.join(number("src"), "src").select("src_id", "dst").join(number("dst"), "dst")
+    outgoing = OutgoingEdges(scratch.store(between.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")), "edges"))
     degrees = outgoing.edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
-    even = F.lit((1 - damping) / total)
-    ranks = nodes.join(degrees, nodes["node"] == degrees["src"], "left").select("node", "degree", even.alias("rank"), even.alias("term"), F.lit(0.0).alias("growth"))
+    even = F.lit((1 - damping) / total).cast("float")
+    ranks = numbered.join(degrees, numbered["id"] == degrees["src"], "left").select("id", "degree", even.alias("rank"), even.alias("term"))
     ranks, turn = scratch.store(ranks, "round-0"), 0
     at_ends = F.coalesce(F.sum(F.when(F.col("degree").isNull(), F.col("term"))), F.lit(0.0))
     stuck = ranks.agg(at_ends).first()[0]
     while True:
-        shares = ranks.where("degree is not null").select("node", (F.col("term") / F.col("degree")).alias("inflow"))
-        flow = outgoing.follow(shares).select(F.col("dst").alias("node"), "inflow")
+        shares = ranks.where("degree is not null").select(F.col("id").alias("src"), (F.col("term") / F.col("degree")).cast("float").alias("inflow"))
+        flow = outgoing.follow(shares, "src").select(F.col("dst").alias("id"), "inflow")
         # One aggregate adds up what flows in and brings each node's own row along.
-        arrived = ranks.select("node", F.lit(0.0).alias("inflow"), "degree", "rank", "term").unionByName(flow, allowMissingColumns=True)
-        arrived = arrived.groupBy("node").agg(F.sum("inflow").alias("inflow"), *[F.max(c).alias(c) for c in ("degree", "rank", "term")])
+        arrived = ranks.select("id", F.lit(0.0).cast("float").alias("inflow"), "degree", "rank", "term").unionByName(flow, allowMissingColumns=True)
+        arrived = arrived.groupBy("id").agg(F.sum("inflow").alias("inflow"), *[F.max(c).alias(c) for c in ("degree", "rank", "term")])
         arrived = arrived.withColumn("new", damping * (F.col("inflow") + stuck / total))
         turn += 1
         ranks = scratch.store(
             arrived.select(
-                "node", "degree", (F.col("rank") + F.col("new")).alias("rank"), F.col("new").alias("term"),
-                F.when(F.col("term") > 0, F.col("new") / F.col("term")).alias("growth"),
+                "id", "degree", (F.col("rank") + F.col("new")).cast("float").alias("rank"), F.col("new").cast("float").alias("term"),
+                F.when(F.col("term") > 0, F.col("new") / F.col("term")).cast("float").alias("growth"),
             ),
             f"round-{turn}",
         )
@@ -246,4 +251,6 @@ def page_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, toleran
         if latest * (most - least) / 2 <= tolerance:
             break
     outgoing.release()
-    return ranks.select("node", (F.col("rank") + F.col("term") * F.lit((least + most) / 2)).alias("rank"))
+    scratch.drop("edges")
+    rank = (F.col("rank") + F.col("term") * F.lit((least + most) / 2)).cast("double")
+    return numbered.join(ranks.hint("merge"), "id").select("node", rank.alias("rank"))
