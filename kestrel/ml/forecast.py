@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,13 @@ FILL_SITE = "SELECT *, " + ", ".join(
     f"coalesce({c}, float({UNKNOWN_SITE})) AS site_{c}" for c in ("latitude", "longitude", "elevation")
 ) + " FROM __THIS__"
 
+#: The trees choose among this many ranges of each feature, and split no fewer pairs than these off.
+RANGES = 32
+LEAST_PAIRS = 30
+
+#: From this many training pairs on, pairs that the trees cannot tell apart are merged.
+MERGE_FROM = 100_000
+
 
 def previous_day_stage() -> SQLTransformer:
     """First stage of a saved model, which lets it accept raw daily rows."""
@@ -32,6 +39,17 @@ def labelled_pairs(raw: DataFrame) -> DataFrame:
     return pairs.where(F.col("tmax").isNotNull() & F.col("yesterday_tmax").isNotNull())
 
 
+def merge_alike(pairs: DataFrame, by: list[str]) -> DataFrame:
+    """One row for all pairs with equal ``by``: their mean tmax and, in ``pairs``, their number.
+
+    A tree for squared loss only uses the number and the sum of the values on each
+    side of a split, so it grows the same from these rows, weighted by ``pairs``.
+    """
+    # As plain integers the ranges keep their order; as they come, trees would take them for categories.
+    ranges = [F.col(c).cast("int").alias(c) for c in by]
+    return pairs.groupBy(*ranges).agg(F.avg("tmax").alias("tmax"), F.count(F.lit(1)).cast("double").alias("pairs"))
+
+
 def train_forecaster(
     raw: DataFrame,
     max_iter: int = 100,
@@ -39,16 +57,22 @@ def train_forecaster(
     step_size: float = 0.1,
     seed: int = 42,
     fraction: float = 0.75,
+    merge_from: int = MERGE_FROM,
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit gradient-boosted trees on previous-day pairs; return the model and validation pairs.
 
     Pairs are built before the seeded split, so every pair lands on exactly
     one side.  The returned model starts with the pairing stage and
     therefore scores raw daily rows.
+
+    Boosting passes over its rows hundreds of times.  With ``merge_from`` training
+    pairs or more, each feature is first cut into its ranges, at quantiles of all
+    pairs, and pairs in the same ranges become one weighted row.
     """
     pairs = labelled_pairs(raw)
     train, validation = train_validation_split(pairs, fraction, seed)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    train = train.cache()
+    n_pairs = train.count()
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol="tmax",
@@ -56,14 +80,28 @@ def train_forecaster(
         maxDepth=max_depth,
         stepSize=step_size,
         lossType="squared",
-        maxBins=32,
-        minInstancesPerNode=30,
+        maxBins=RANGES,
+        minInstancesPerNode=LEAST_PAIRS,
         seed=seed,
     )
-    train = dealt_evenly(train).cache()
-    fitted = Pipeline(stages=[SQLTransformer(statement=FILL_SITE), assembler, gbt]).fit(train)
+    fill = SQLTransformer(statement=FILL_SITE)
+    if n_pairs < max(merge_from, 2 * LEAST_PAIRS):
+        prepare, features = [fill], FEATURES
+        rows = fill.transform(dealt_evenly(train)).cache()
+    else:
+        filled, features = fill.transform(train), [f"{c}_range" for c in FEATURES]
+        ranges = QuantileDiscretizer(
+            numBuckets=RANGES, inputCols=FEATURES, outputCols=features, relativeError=0.001, handleInvalid="keep"
+        ).fit(filled)
+        prepare = [fill, ranges]
+        rows = dealt_evenly(merge_alike(ranges.transform(filled), features)).cache()
+        # The least number of pairs is now a weight; half a pair less keeps rounding out of it.
+        gbt.setParams(weightCol="pairs", minInstancesPerNode=1, minWeightFractionPerNode=(LEAST_PAIRS - 0.5) / n_pairs)
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+    fitted = Pipeline(stages=[assembler, gbt]).fit(rows)
+    rows.unpersist()
     train.unpersist()
-    return PipelineModel(stages=[previous_day_stage(), *fitted.stages]), validation
+    return PipelineModel(stages=[previous_day_stage(), *prepare, *fitted.stages]), validation
 
 
 def score_pairs(model: PipelineModel, pairs: DataFrame) -> DataFrame:

@@ -69,3 +69,22 @@ def test_stations_without_site_values_are_trained_and_forecast(spark):
     model, validation = ml.train_forecaster(raw, max_iter=2)
     assert {r.station for r in ml.forecast_next_day(model, raw).collect()} == {"A", "B"}
     assert ml.score_pairs(model, validation).count() == validation.count()
+
+
+def test_merged_pairs_grow_the_same_trees(spark, monkeypatch):
+    # Made-up daily maxima in few distinct values, so that every value has a range of its own.
+    site = {"A": (45.0, -120.0, 100.0), "B": (None, -110.0, 50.0), "C": (10.0, 5.0, None)}
+    data = [
+        (s, dt.date(2031 + y, 1, 1) + dt.timedelta(days=i), *site[s], float((i * i + y + k) % 9))
+        for k, s in enumerate(site) for y in range(40) for i in range(20)
+    ]
+    raw = spark.createDataFrame(data, "station string, date date, latitude float, longitude float, elevation float, tmax float")
+    sizes, fit = [], ml.GBTRegressor._fit
+    monkeypatch.setattr(ml.GBTRegressor, "_fit", lambda self, rows_: (sizes.append(rows_.count()), fit(self, rows_))[1])
+    plain, validation = ml.train_forecaster(raw, max_iter=10)
+    merged, _ = ml.train_forecaster(raw, max_iter=10, merge_from=0)
+    assert sizes[1] < sizes[0] / 2
+    want, got = (
+        {tuple(r[:2]): r[2] for r in rows(ml.score_pairs(m, validation).select("station", "date", "prediction"))} for m in (plain, merged)
+    )
+    assert len(want) > 400 and got == pytest.approx(want, abs=1e-6)
