@@ -88,3 +88,14 @@ def test_merged_pairs_grow_the_same_trees(spark, monkeypatch):
         {tuple(r[:2]): r[2] for r in rows(ml.score_pairs(m, validation).select("station", "date", "prediction"))} for m in (plain, merged)
     )
     assert len(want) > 400 and got == pytest.approx(want, abs=1e-6)
+
+
+def test_a_reloaded_model_of_merged_pairs_forecasts_every_station(spark, seasonal, tmp_path):
+    model, _ = ml.train_forecaster(seasonal, max_iter=3, merge_from=0)
+    ml.save_model(model, str(tmp_path / "model"))
+    # A station that training never saw, without a place, and warmer than any day in training.
+    schema = "station string, date date, latitude float, longitude float, elevation float, tmax float"
+    new = spark.createDataFrame([("new", dt.date(2031, 2, 10), None, None, None, 60.0)], schema)
+    got = rows(ml.forecast_next_day(ml.load_model(str(tmp_path / "model")), seasonal.unionByName(new)))
+    assert sorted(r[0] for r in got) == ["S0", "S1", "S2", "S3", "new"]
+    assert all(math.isfinite(r[2]) for r in got)
