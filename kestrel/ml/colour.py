@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+import pandas as pd
+from pyspark import inheritable_thread_target
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IndexToString, QuantileDiscretizer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasInputCols, HasPredictionCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.colour import (
@@ -15,10 +23,22 @@ from kestrel.functions.colour import (
     lab_to_rgb_bytes,
     select_sql,
 )
+from kestrel.ml.split import dealt_evenly
 
 RGB = ["R", "G", "B"]
 LAB = ["labL", "labA", "labB"]
 
+#: Size of the forests; their trees choose among this many ranges of each feature.
+TREES = 22
+DEPTH = 20
+RANGES = 32
+
+#: From this many training samples on, samples that a forest cannot tell apart are merged.
+MERGE_FROM = 100_000
+
+#: Merged samples that are worth a task of their own while a tree grows.
+MERGED_TASK_ROWS = 50_000
+
 
 def rgb_to_lab(df: DataFrame, input_bytes: bool = True) -> DataFrame:
     """Adds CIE LAB (D65) coordinates labL, labA, labB."""
@@ -63,6 +83,71 @@ def feature_stages(space: str) -> tuple[list, list[str]]:
     raise ValueError(f"unknown colour space {space!r}")
 
 
+class TreeVote(Transformer, HasInputCols, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Turns each tree's class probabilities into the forest's prediction: the class with the highest mean."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        first, *others = (vector_to_array(F.col(c)) for c in self.getInputCols())
+        for tree in others:
+            first = F.zip_with(first, tree, lambda a, b: a + b)
+        voted = dataset.withColumn("__votes", first)
+        best = F.array_position("__votes", F.array_max("__votes")) - 1
+        return voted.withColumn(self.getPredictionCol(), best.cast("double")).drop("__votes", *self.getInputCols())
+
+
+def bootstrap_counts(key: Column, rows: Column, trees: int, seed: int) -> Column:
+    """How often each tree draws any of ``rows`` equal rows, as an array; ``key`` tells the groups of rows apart.
+
+    A forest draws every row Poisson(1) times for each tree, so it draws n
+    equal rows Poisson(n) times in all.
+    """
+
+    @F.pandas_udf("array<double>")
+    def draw(keys: pd.Series, counts: pd.Series) -> pd.Series:
+        drawn = (np.random.default_rng([seed, k % 2**64]).poisson(n, trees) for k, n in zip(keys.tolist(), counts.tolist()))
+        return pd.Series([d.astype(float) for d in drawn])
+
+    return draw(key, rows)
+
+
+def merged_forest(train: DataFrame, cols: list[str], seed: int) -> list[Transformer]:
+    """The fitted stages of a random forest on ``cols`` and ``label`` whose work hardly grows with ``train``.
+
+    Each feature is cut into its ranges at quantiles.  Samples with equal ranges
+    and labels become one row with their number: at most ``RANGES`` cubed rows
+    for each label.  Every tree draws its own weights for these rows and
+    grows by itself, several at a time, from a few partitions: for each of
+    them, a tree counts the labels of all its nodes anew.
+    """
+    ranges = [f"{c}_range" for c in cols]
+    cut = QuantileDiscretizer(numBuckets=RANGES, inputCols=cols, outputCols=ranges, relativeError=0.001).fit(train)
+    # As plain integers the ranges keep their order; as they come, trees would take them for categories.
+    by = [F.col(c).cast("int").alias(c) for c in ranges]
+    merged = cut.transform(train).groupBy(*by, "label").agg(F.count(F.lit(1)).alias("rows"))
+    draws = bootstrap_counts(F.xxhash64(*ranges, "label"), F.col("rows"), TREES, seed)
+    assembler = VectorAssembler(inputCols=ranges, outputCol="features")
+    # A tree may draw no row of a rare label, but has to know of all labels.
+    label = F.col("label").alias("label", metadata=train.schema["label"].metadata)
+    dealt = dealt_evenly(merged.cache(), least=MERGED_TASK_ROWS)
+    rows = assembler.transform(dealt).select("features", label, draws.alias("draws")).cache()
+    rows.count()
+    merged.unpersist()
+
+    def grow(tree: int):
+        forest = RandomForestClassifier(
+            numTrees=1, maxDepth=DEPTH, maxBins=RANGES, seed=seed + tree, featureSubsetStrategy="sqrt", bootstrap=False, weightCol="drawn",
+            cacheNodeIds=True, featuresCol="features", labelCol="label", probabilityCol=f"tree_{tree}", rawPredictionCol="", predictionCol="",
+        )
+        return forest.fit(rows.withColumn("drawn", F.col("draws")[tree]).where("drawn > 0"))
+
+    with ThreadPoolExecutor(min(TREES, train.sparkSession.sparkContext.defaultParallelism)) as pool:
+        trees = list(pool.map(inheritable_thread_target(train.sparkSession)(grow), range(TREES)))
+    rows.unpersist()
+    vote = TreeVote()
+    vote.set(vote.inputCols, [t.getProbabilityCol() for t in trees])
+    return [cut, assembler, *trees, vote]
+
+
 def fit_classifier(
     train: DataFrame,
     space: str,
@@ -70,25 +155,33 @@ def fit_classifier(
     n_labels: int | None = None,
     seed: int = 42,
     label: str = "word",
+    merge_from: int = MERGE_FROM,
 ) -> PipelineModel:
     """Fit a colour classifier; the fitted pipeline maps raw rows to ``predicted_word``.
 
     ``model`` is ``mlp`` (layers [3, 250, number of labels]) or ``forest``
-    (22 trees, depth 20).  Labels are indexed by falling frequency.
+    (22 trees, depth 20).  Labels are indexed by falling frequency.  With
+    ``merge_from`` samples or more, a forest learns from merged samples.
     """
     indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="frequencyDesc").fit(train)
     stages, cols = feature_stages(space)
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
+    to_word = IndexToString(inputCol="prediction", outputCol="predicted_word", labels=indexer.labels)
     if model == "mlp":
         k = n_labels if n_labels is not None else len(indexer.labels)
         clf = MultilayerPerceptronClassifier(layers=[3, 250, k], seed=seed, featuresCol="features", labelCol="label")
+        fitted = Pipeline(stages=[*stages, indexer, assembler, clf, to_word]).fit(train)
+    elif model == "forest" and train.count() >= merge_from:
+        prepare = [*stages, indexer]
+        forest = merged_forest(PipelineModel(stages=prepare).transform(train), cols, seed)
+        fitted = PipelineModel(stages=[*prepare, *forest, to_word])
     elif model == "forest":
         # Each row's place in each tree is kept, not looked up again from the root for every level.
-        clf = RandomForestClassifier(numTrees=22, maxDepth=20, seed=seed, featuresCol="features", labelCol="label", cacheNodeIds=True)
+        clf = RandomForestClassifier(
+            numTrees=TREES, maxDepth=DEPTH, seed=seed, featuresCol="features", labelCol="label", cacheNodeIds=True)
+        fitted = Pipeline(stages=[*stages, indexer, assembler, clf, to_word]).fit(train)
     else:
         raise ValueError(f"unknown model {model!r}")
-    to_word = IndexToString(inputCol="prediction", outputCol="predicted_word", labels=indexer.labels)
-    fitted = Pipeline(stages=[*stages, indexer, assembler, clf, to_word]).fit(train)
     # A word that training never saw gets a label of its own, which no prediction meets.
     indexer.setHandleInvalid("keep")
     return fitted
@@ -146,7 +239,7 @@ def compare_classifiers(samples: DataFrame, seed: int = 42, fraction: float = 0.
     the same validation side.
     """
     from kestrel.ml.metrics import weighted_f1
-    from kestrel.ml.split import dealt_evenly, train_validation_split
+    from kestrel.ml.split import train_validation_split
 
     spark = samples.sparkSession
     n_labels = count_labels(samples).first()["n"]

@@ -92,6 +92,39 @@ def test_classifier_beats_majority_and_survives_reload(spark, sample_split, tmp_
     assert all(len(p) == 1 for p in by_rgb.values())
 
 
+@pytest.mark.parametrize("space", ["rgb", "lab"])
+def test_a_forest_learns_from_merged_samples(spark, tmp_path, monkeypatch, space):
+    from pyspark.ml import PipelineModel
+
+    # Made-up samples of 72 colours, 30 of each; one in ten is named wrongly, and one word is rare.
+    made = spark.range(2160).selectExpr(
+        "int(id % 6 * 50) AS R", "int(id div 6 % 4 * 80) AS G", "int(id div 24 % 3 * 120) AS B", "id div 72 AS copy")
+    right = "if(R > 120, 'red', if(G > 100, 'green', 'dark'))"
+    samples = made.selectExpr("R", "G", "B", f"if(copy % 10 = 3, if(R + G + B = 0, 'odd', 'dark'), {right}) AS word", "'good' AS confidence")
+    monkeypatch.setattr(ml, "TREES", 5)
+    sizes, fit = [], ml.RandomForestClassifier._fit
+    monkeypatch.setattr(ml.RandomForestClassifier, "_fit", lambda self, rows_: (sizes.append(rows_.count()), fit(self, rows_))[1])
+    fitted = ml.fit_classifier(samples, space, "forest", merge_from=0)
+    assert len(sizes) == 5 and max(sizes) <= 2 * 72
+    got = rows(ml.predict_words(fitted, samples).selectExpr("R", "G", "B", "prediction", right))
+    assert len(got) == 2160 and all(r[3] == r[4] for r in got)
+    fitted.write().overwrite().save(str(tmp_path / "model"))
+    again = ml.predict_words(PipelineModel.load(str(tmp_path / "model")), samples)
+    assert sorted(r[:4] for r in got) == sorted(rows(again.select("R", "G", "B", "prediction")))
+
+
+def test_equal_samples_are_drawn_as_often_as_one_by_one(spark):
+    drawn = spark.range(3000).select(ml.bootstrap_counts(F.col("id"), F.lit(3), 5, 42).alias("d"))
+    counts = [r[0] for r in rows(drawn.select(F.explode("d")))]
+    mean = sum(counts) / len(counts)
+    # Three rows, each drawn Poisson(1) times: mean and variance are 3, and none is drawn in exp(-3) of all cases.
+    assert mean == pytest.approx(3, abs=0.1)
+    assert sum((c - mean) ** 2 for c in counts) / len(counts) == pytest.approx(3, abs=0.25)
+    assert counts.count(0) / len(counts) == pytest.approx(math.exp(-3), abs=0.01)
+    again = spark.range(3000).repartition(3).select(ml.bootstrap_counts(F.col("id"), F.lit(3), 5, 42).alias("d"))
+    assert sorted(rows(again)) == sorted(rows(drawn))
+
+
 def test_prediction_grid_shape(spark, sample_split):
     _, train, _ = sample_split
     fitted = ml.fit_classifier(train, "rgb", "forest")
